@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shutterkeep.functions.text import words
 from shutterkeep.operators.skew import lookup
 from shutterkeep.scratch import materialize
 
@@ -13,11 +14,22 @@ from shutterkeep.scratch import materialize
 MAX_QUERIES_PER_KEY = 64
 
 
+def distinct_queries(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the term tasks that differ only in case, spacing or word order.
+
+    Returns the queries, as ``query_id`` and ``words``, and every ``task_id`` with its ``query_id``,
+    which is the id of the oldest task with those words.
+    """
+    tasks = terms.select("task_id", words("query").alias("words"))
+    queries = materialize(tasks.groupBy("words").agg(F.min("task_id").alias("query_id")))
+    return queries, lookup(tasks, queries, ["words"], "inner").drop("words")
+
+
 def join_contained(texts: DataFrame, queries: DataFrame) -> DataFrame:
-    """Pair each row of ``texts`` with every distinct ``query_words`` that its ``words`` contain.
+    """Pair each row of ``texts`` with the ``query_id`` of every query whose words it has.
 
-    Both columns are sorted arrays of distinct words; a query without words matches nothing.
-    ``texts`` is read several times.
+    Both sides hold an array of distinct ``words``, and are read several times. No two queries have
+    the same words, and one without any matches nothing.
 
     Each query is filed under its rarest word, and a text probes with each of its own. Where too
     many queries share that key, it is extended by their next rarest word, and so on. A common word
@@ -42,9 +54,10 @@ def join_contained(texts: DataFrame, queries: DataFrame) -> DataFrame:
         pending = materialize(flagged.where(goes_deeper).drop("count"))
         probes = materialize(lookup(probes, crowded, ["_key"], "left_semi"))
 
-    filed = reduce(DataFrame.unionByName, all_filed).select("_key", "query_words")
+    filed = reduce(DataFrame.unionByName, all_filed)
     candidates = lookup(reduce(DataFrame.unionByName, all_probes), filed, ["_key"], "inner")
-    return candidates.where(F.size(F.array_except("query_words", "words")) == 0).drop("_key")
+    has_all = F.size(F.array_except("_by_rarity", "words")) == 0
+    return candidates.where(has_all).drop("_key", "_by_rarity")
 
 
 def _longer_key(word: Column) -> Column:
@@ -59,14 +72,14 @@ def _extend_probes(probes: DataFrame) -> DataFrame:
 
 
 def _rarest_words_first(queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct queries with ``_by_rarity``, but for those with a word that no text has."""
+    """Each query's words as ``_by_rarity``. A query with a word that no text has is left out."""
     frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    distinct = queries.select("query_words").distinct()
+    wanted = queries.select("query_id", F.explode("words").alias("word"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return materialize(
-        lookup(
-            distinct.withColumn("word", F.explode("query_words")), frequencies, ["word"], "inner"
-        )
-        .groupBy("query_words")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("_by_rarity"))
-        .where(F.size("_by_rarity") == F.size("query_words"))
+        lookup(wanted, frequencies, ["word"])
+        .groupBy("query_id")
+        .agg(by_rarity.alias("_by_rarity"), F.every(F.isnotnull("count")).alias("possible"))
+        .where("possible")
+        .drop("possible")
     )

@@ -12,7 +12,6 @@ from shutterkeep.operators.catalog import filter_licensed
 from shutterkeep.operators.containment import join_contained
 from shutterkeep.operators.intervals import join_intervals
 from shutterkeep.operators.ordering import group_size, rows_before, with_running
-from shutterkeep.operators.skew import balanced_join
 from shutterkeep.scratch import materialize
 
 PAGE_SIZE = 500
@@ -36,13 +35,10 @@ def match_slices(catalog: DataFrame, slices: DataFrame) -> DataFrame:
     return hits.select("task_id", "photo_id", "uploaded_at")
 
 
-def match_terms(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """``task_id`` and ``photo_id`` of the licensed photos whose title has all words of a query."""
-    titles = filter_licensed(catalog).select("photo_id", "title").distinct()
-    texts = materialize(titles.select("photo_id", words("title").alias("words")))
-    queries = terms.select("task_id", words("query").alias("query_words"))
-    matches = materialize(join_contained(texts, queries).select("query_words", "photo_id"))
-    return balanced_join(matches, queries, ["query_words"]).select("task_id", "photo_id")
+def match_terms(catalog: DataFrame, queries: DataFrame) -> DataFrame:
+    """``query_id`` and ``photo_id`` of the licensed photos whose title has all words of a query."""
+    titles = filter_licensed(catalog).select("id", "photo_id", words("title").alias("words"))
+    return join_contained(materialize(titles), queries).select("query_id", "photo_id")
 
 
 def paginate_results(

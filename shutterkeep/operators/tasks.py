@@ -74,31 +74,37 @@ def keep_progress(grid: DataFrame, tasks: DataFrame, parameters: Sequence[str])
     )
 
 
-def _page_after_last() -> Column:
-    """Even a search without results takes one call."""
+def page_after_last() -> Column:
+    """Where the cursor of a finished task stands. Even a search without results takes a call."""
     return F.greatest(F.col("page_total").cast("bigint"), F.lit(1)) + 1
 
 
 def is_done() -> Column:
     """Whether a worker has fetched exactly all pages of the task."""
-    return F.col("worker").isNotNull() & (F.col("page_current") == _page_after_last())
+    return F.col("worker").isNotNull() & (F.col("page_current") == page_after_last())
 
 
-def with_task_status(tasks: DataFrame) -> DataFrame:
-    """Add ``status``, and ``resume_page`` where a worker has pages left.
-
-    A worker that gives up marks this by moving the cursor far past the total.
-    """
+def _status() -> Column:
+    """A worker that gives up marks this by moving the cursor far past the total."""
     total, current = F.col("page_total"), F.col("page_current")
-    status = (
+    return (
         F.when(F.col("worker").isNull(), "unclaimed")
         .when((total == 0) & (current == 1), "claimed")
         .when(current <= total, "unfinished")
-        .when(current <= _page_after_last(), "done")
+        .when(current <= page_after_last(), "done")
         .otherwise("abandoned")
     )
-    resume_page = F.when(status.isin("claimed", "unfinished"), current)
-    return tasks.withColumns({"status": status, "resume_page": resume_page})
+
+
+def is_open() -> Column:
+    """Whether a task still has pages to fetch."""
+    return ~_status().isin("done", "abandoned")
+
+
+def with_task_status(tasks: DataFrame) -> DataFrame:
+    """Add ``status``, and ``resume_page`` where a worker has pages left."""
+    resume_page = F.when(F.col("status").isin("claimed", "unfinished"), F.col("page_current"))
+    return tasks.withColumn("status", _status()).withColumn("resume_page", resume_page)
 
 
 def recorded_cursors(headers: DataFrame) -> DataFrame:

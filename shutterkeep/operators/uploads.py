@@ -123,12 +123,13 @@ def with_final_metadata(items: DataFrame, action: MetadataAction | str) -> DataF
 
     Uploading after a failed lookup could wipe metadata that only the archive has.
     """
-    problem = (
-        F.when(F.col("metadata").isNull(), "lookup_failed")
-        .when(F.size(missing_mandatory("metadata")) > 0, "missing_metadata")
+    lacking = F.array_intersect(missing_mandatory("own"), missing_mandatory("metadata"))
+    problem = F.coalesce(
+        F.when(F.col("metadata").isNull(), "lookup_failed"),
+        F.when(F.size(lacking) > 0, "missing_metadata"),
     )
-    merged = items.select(*ITEM, merged_metadata(action).alias("metadata"))
-    return merged.withColumn("problem", problem)
+    merged = items.withColumns({"own": F.col("metadata"), "metadata": merged_metadata(action)})
+    return merged.select(*ITEM, "metadata", problem.alias("problem"))
 
 
 def flag_first_last(due: DataFrame, no_derive: bool = False) -> DataFrame:

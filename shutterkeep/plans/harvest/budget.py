@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ceil_divide
-from shutterkeep.functions.text import words
 from shutterkeep.operators.bisection import bisect_until_fit
 from shutterkeep.operators.catalog import filter_licensed, storable_entries
-from shutterkeep.operators.containment import join_contained
+from shutterkeep.operators.containment import distinct_queries, join_contained
 from shutterkeep.operators.cover import greedy_cover
 from shutterkeep.operators.keyed import with_membership
 from shutterkeep.operators.search import PAGE_SIZE
@@ -75,24 +74,21 @@ def redundant_terms(spark: SparkSession, data_dir: str, out_dir: str | None = No
     is the broadest such search, or the oldest one with the ``same_words``.
     """
     terms = of_kind(Warehouse(spark, data_dir, out_dir).read("search_tasks"), "term")
-    tasks = materialize(terms.select("task_id", words("query").alias("words")))
-    word_sets = materialize(tasks.groupBy("words").agg(F.min("task_id").alias("oldest")))
-    queries = word_sets.withColumnRenamed("words", "query_words")
-
-    subsets = materialize(join_contained(word_sets.select("words"), queries))
+    queries, tasks = distinct_queries(terms)
+    texts = queries.withColumnRenamed("query_id", "narrow_id")
+    subsets = materialize(join_contained(texts, queries).drop("words"))
+    sizes = queries.select("query_id", F.size("words").alias("size"))
     broadest = (
-        lookup(subsets, queries, ["query_words"], "inner")
-        .groupBy("words")
-        .agg(F.min(F.struct(F.size("query_words").alias("size"), "oldest")).alias("cover"))
+        lookup(subsets, sizes, ["query_id"], "inner")
+        .groupBy("narrow_id")
+        .agg(F.min_by("query_id", F.struct("size", "query_id")).alias("covered_by"))
+        .withColumnRenamed("narrow_id", "query_id")
     )
+    same_words = F.col("covered_by") == F.col("query_id")
     return (
-        lookup(tasks, broadest, ["words"], "inner")
-        .where(F.col("cover.oldest") != F.col("task_id"))
-        .select(
-            "task_id",
-            F.col("cover.oldest").alias("covered_by"),
-            (F.col("cover.size") == F.size("words")).alias("same_words"),
-        )
+        lookup(tasks, broadest, ["query_id"], "inner")
+        .where(F.col("covered_by") != F.col("task_id"))
+        .select("task_id", "covered_by", same_words.alias("same_words"))
     )
 
 

@@ -6,7 +6,9 @@ Results come newest first, as ``position``, ``page`` and ``pages`` for pages of
 from pyspark.sql import DataFrame, SparkSession
 
 from shutterkeep.operators.catalog import filter_licensed
+from shutterkeep.operators.containment import distinct_queries
 from shutterkeep.operators.search import match_prefixes, match_slices, match_terms, paginate_results
+from shutterkeep.operators.skew import balanced_join
 from shutterkeep.operators.tasks import license_prefix_grid, of_kind
 from shutterkeep.warehouse import Warehouse
 
@@ -34,7 +36,13 @@ def search_by_slice(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def search_by_term(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Page through the licensed photos whose title has every word of each term task."""
+    """Page through the licensed photos whose title has every word of each term task.
+
+    Tasks with the same words are answered once and share the result.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    terms = of_kind(warehouse.read("search_tasks"), "term")
-    return paginate_results(match_terms(warehouse.read("photos"), terms), ["task_id"])
+    queries, tasks = distinct_queries(of_kind(warehouse.read("search_tasks"), "term"))
+    results = paginate_results(match_terms(warehouse.read("photos"), queries), ["query_id"])
+    return balanced_join(results, tasks, ["query_id"]).select(
+        "task_id", "photo_id", "position", "page", "pages"
+    )

@@ -24,6 +24,8 @@ from shutterkeep.operators.tasks import is_done, of_kind
 from shutterkeep.scratch import materialize
 from shutterkeep.warehouse import Warehouse
 
+__all__ = ["estimate_upload_time", "predict_download_failure", "predict_term_yield"]
+
 
 def estimate_upload_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -1,10 +1,36 @@
-"""Getting the little Python that runs inside tasks to the executors."""
+"""Running the little Python that does file and network I/O inside tasks."""
 
 import sys
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def map_rows(
+    rows: DataFrame,
+    work: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: str,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Stream each partition's rows through ``work``, holding one Arrow batch at a time.
+
+    Keys that ``schema`` lacks are dropped from the results, and columns without a key are null.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, batch_rows)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(map_batches, schema)

@@ -10,18 +10,17 @@ import posixpath
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from functools import cached_property
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shutterkeep.functions.urls import base_name
 from shutterkeep.scratch import materialize
-from shutterkeep.shipping import ship_with_tasks
+from shutterkeep.shipping import map_rows, ship_with_tasks
 from shutterkeep.sources.folders import Folder
 
 ship_with_tasks(__name__)
@@ -54,12 +53,17 @@ class FileTree:
         existing = self._files.get_file_info(target)
         if existing.size == len(content) and b"".join(self.chunks(path)) == content:
             return
-        pending = f"{self._root}{INCOMING}/{uuid.uuid4().hex}"
-        for file in (pending, target):
-            self._files.create_dir(posixpath.dirname(file))
-        with self._files.open_output_stream(pending, compression=None) as sink:
+        self._files.create_dir(posixpath.dirname(target))
+        with self._files.open_output_stream(self._pending, compression=None) as sink:
             sink.write(content)
-        self._files.move(pending, target)
+        self._files.move(self._pending, target)
+
+    @cached_property
+    def _pending(self) -> str:
+        """Where this task completes its files. A folder of its own avoids lock contention."""
+        folder = f"{self._root}{INCOMING}/{uuid.uuid4().hex}"
+        self._files.create_dir(folder)
+        return f"{folder}/file"
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's content, piece by piece."""
@@ -146,19 +150,17 @@ def scan_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
     ``under`` restricts the listing to one directory. Paths are relative to ``root``.
     """
     root_uri = Folder(spark, root).uri
-    schema = pa.schema({"path": pa.string(), "size": pa.int64(), "mtime": pa.int64()})
 
-    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_all(directories: Iterator[dict]) -> Iterator[dict]:
         tree = FileTree(root_uri)
-        directories = (path for batch in batches for path in batch["path"].to_pylist())
-        walks = (tree.walk(path, LISTINGS_PER_DIRECTORY) for path in directories)
-        return record_batches(chain.from_iterable(walks), schema)
+        for directory in directories:
+            yield from tree.walk(directory["path"], LISTINGS_PER_DIRECTORY)
 
     is_directory = F.col("size").isNull()
     directories = spark.range(1, numPartitions=1).select(F.lit(under.rstrip("/")).alias("path"))
     files = None
     while True:
-        found = materialize(directories.mapInArrow(list_batches, from_arrow_schema(schema)))
+        found = materialize(map_rows(directories, list_all, "path string, size long, mtime long"))
         files = found if files is None else files.unionByName(found)
         directories = found.where(is_directory).select("path")
         if directories.isEmpty():
@@ -204,11 +206,3 @@ def _md5(chunks: Iterator[bytes]) -> str:
     for chunk in chunks:
         digest.update(chunk)
     return digest.hexdigest()
-
-
-def record_batches(
-    rows: Iterator[dict], schema: pa.Schema, batch_rows: int = 10_000
-) -> Iterator[pa.RecordBatch]:
-    """Pack rows into Arrow batches without ever holding more than one batch."""
-    while batch := list(islice(rows, batch_rows)):
-        yield pa.RecordBatch.from_pylist(batch, schema)

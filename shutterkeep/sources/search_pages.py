@@ -53,7 +53,7 @@ def _page_number(text: Column) -> Column:
 
 def page_headers(pages: DataFrame) -> DataFrame:
     """Just what cursors need of each page: ``readable``, ``page`` and ``pages``."""
-    return parse_pages(pages, ["id"]).select("seq", "task_id", "readable", "page", "pages")
+    return parse_pages(pages, ["id"]).drop("fetched_at", "body", "entries")
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:

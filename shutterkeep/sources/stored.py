@@ -28,6 +28,11 @@ class StoredTable:
         self._schema = opening.schema.toNullable()
         self._keys = keys
 
+    @property
+    def uri(self) -> str:
+        """The folder that holds the loads."""
+        return self._folder.uri
+
     def read(self) -> DataFrame:
         """The table as of its last finished load."""
         loads = self._live_loads()
@@ -49,7 +54,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add rows, one per key, and return them as stored."""
         if not self._keys:
-            raise ValueError(f"{self._folder.uri} has no key to upsert by")
+            raise ValueError(f"{self.uri} has no key to upsert by")
         if len(self._live_loads()["upsert"]) >= MAX_PENDING_UPSERTS:
             self.compact()
         return self._write(rows, "upsert")
@@ -73,7 +78,7 @@ class StoredTable:
         return live
 
     def _scan(self, loads: Sequence[str]) -> DataFrame:
-        paths = [f"{self._folder.uri}/{load}" for load in loads]
+        paths = [f"{self.uri}/{load}" for load in loads]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
@@ -82,5 +87,5 @@ class StoredTable:
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
         writer = rows.withColumns(omitted).select(*typed).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.uri}/{load}")
+        writer.parquet(f"{self.uri}/{load}")
         return self._scan([load])

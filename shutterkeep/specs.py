@@ -15,10 +15,11 @@ _SHARED = _PACKAGE / "sources" / "sql"
 def sql_specs(folder: Path = _PACKAGE) -> dict[str, str]:
     """The specifications beneath a folder by job name, each as one self-contained query."""
     files = (path for path in sorted(folder.rglob("*.sql")) if path.parent != _SHARED)
-    return {path.stem: _self_contained(path.read_text(encoding="utf-8")) for path in files}
+    return {path.stem: self_contained(path.read_text(encoding="utf-8")) for path in files}
 
 
-def _self_contained(query: str) -> str:
+def self_contained(query: str) -> str:
+    """Prefix a query with the shared parts that it uses."""
     shared = [f"{name} AS (\n{text})" for name, text in _shared_parts(query).items()]
     if not shared:
         return query

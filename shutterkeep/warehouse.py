@@ -17,8 +17,10 @@ MAINTAINED = {
     "photos": ["id"],
     "source_photos": ["row_id"],
     "search_tasks": ["task_id"],
+    "search_pages": ["seq"],
     "vend_offsets": ["id"],
     "downloads": ["photo_id"],
+    "fetched_images": ["seq"],
 }
 
 
