@@ -35,6 +35,11 @@ def join_path(directory: ColumnLike, name: ColumnLike) -> Column:
     return F.concat(directory, F.lit("/"), name)
 
 
+def parent_folder(path: ColumnLike) -> Column:
+    """A path without its last slash and what follows it."""
+    return F.regexp_replace(path, r"/[^/]*\z", "")
+
+
 def mirror_directory(photo_id: ColumnLike) -> Column:
     """A photo's directory in the mirror."""
     return digit_directory(photo_id, MIRROR_ROOT, Layout.FIXED_11)

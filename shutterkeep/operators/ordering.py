@@ -1,7 +1,7 @@
 """Row numbers and running values that never put a whole table or a hot group into one task.
 
-The rows are sorted into blocks of similar size and frozen in a checkpoint. Each block is worked on
-by itself, and one summary row per block carries what the other blocks need to know about it.
+The rows are sorted into blocks of similar size and frozen in scratch. Each block is worked on by
+itself, and one summary row per block carries what the other blocks need to know about it.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,7 +31,7 @@ def assign_ids(
 ) -> DataFrame:
     """Number the rows from ``start`` without gaps. ``order`` must tell any two rows apart.
 
-    Takes one shuffle, and collects one count per block. The result is sorted by the new column,
+    Takes one shuffle, and collects one count per block. Each block is sorted by the new column,
     so a table written from it can be read by id range.
     """
     blocks = _sorted_blocks(rows, order)

@@ -45,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
-    hot = hot_buckets(rows, keys)
+    hot = {} if _will_be_broadcast(table) else hot_buckets(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     rows, table = _salt(rows, _with_key_types(table, rows, keys), keys, hot, "_salt")
@@ -63,9 +63,20 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     if hot_right:
         right, left = _salt(right, left, keys, hot_right, "_right_salt")
         salts.append("_right_salt")
+    if salts:
+        # Few rows can make many pairs, so the pieces must stay apart however small they are.
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(partitions, *keys, *salts) for side in (left, right))
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check, so that the join shuffles nothing."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def _with_key_types(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal numbers hash alike only if their types are equal too."""
     return rows.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})

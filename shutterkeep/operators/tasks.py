@@ -14,7 +14,6 @@ from shutterkeep.functions.licenses import OPEN_LICENSES
 from shutterkeep.operators.intervals import gaps_between
 from shutterkeep.operators.keyed import first_per_key
 from shutterkeep.operators.skew import lookup
-from shutterkeep.scratch import materialize
 
 CURSOR = ("worker", "page_total", "page_current")
 # The upload times to harvest, in epoch seconds: from the end of the dump up to, but without, stop.
@@ -152,8 +151,9 @@ def missing_pages(headers: DataFrame) -> DataFrame:
     """Each task's runs of unrecorded pages: ``first_page``, ``last_page`` and ``page_total``.
 
     Works from the recorded pages, so the cost does not depend on how large a total is.
+    ``headers`` is read several times.
     """
-    readable = materialize(headers.where("readable"))
+    readable = headers.where("readable")
     totals = recorded_cursors(readable).select("task_id", "page_total")
     recorded = lookup(readable.select("task_id", "page").distinct(), totals, ["task_id"], "inner")
     fences = totals.withColumn("page", F.explode(F.array(F.lit(0), F.col("page_total") + 1)))

@@ -5,6 +5,7 @@ from shutterkeep.plans.archive.audits import (
     archive_funnel,
     journal_archive_audit,
 )
+from shutterkeep.plans.archive.folders import collect_work_folders, export_journals
 from shutterkeep.plans.archive.manifests import (
     item_metadata,
     item_sizes,
@@ -31,6 +32,8 @@ __all__ = [
     "archive_client_run",
     "archive_funnel",
     "attribution_html",
+    "collect_work_folders",
+    "export_journals",
     "item_metadata",
     "item_sizes",
     "journal_archive_audit",

@@ -12,6 +12,7 @@ from shutterkeep.plans.catalog.dump import (
     dump_records,
     dump_shift_audit,
     queue_merge_catalog,
+    rebuild_original_urls,
     url_repair_audit,
 )
 from shutterkeep.plans.catalog.reconciling import (
@@ -36,6 +37,7 @@ __all__ = [
     "license_history",
     "owner_directory",
     "queue_merge_catalog",
+    "rebuild_original_urls",
     "reconcile_catalog",
     "repair_original_urls",
     "source_overlap",

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import once
+from shutterkeep.functions.text import non_empty
 from shutterkeep.functions.urls import file_name, is_scaled_copy, original_form
 from shutterkeep.operators.catalog import DETAILS, first_catalog_rows
-from shutterkeep.operators.keyed import ignored_keys
+from shutterkeep.operators.keyed import first_per_key, ignored_keys
 from shutterkeep.operators.skew import lookup
 from shutterkeep.plans.loading import enqueue, queue_table
 from shutterkeep.scratch import materialize
@@ -128,9 +129,8 @@ def url_repair_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .where(is_scaled_copy("name"))
         .select("line_no", "dump_file", "photo_id", original_form("name").alias("guess"))
     )
-    names = warehouse.read("photos").withColumn("harvested", file_name("original_url"))
     return (
-        lookup(guesses, first_catalog_rows(names, "harvested"), ["photo_id"])
+        lookup(guesses, _harvested_names(warehouse), ["photo_id"])
         .groupBy("dump_file")
         .agg(
             F.count("*").alias("repairable"),
@@ -139,3 +139,35 @@ def url_repair_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
         )
         .withColumn("confirmed_share", F.try_divide("confirmed", "comparable"))
     )
+
+
+def rebuild_original_urls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store ``rebuilt_urls``: each dump photo's original URL, built from its own secret and type.
+
+    The dump links to scaled copies but also names the original's secret and extension, so nothing
+    has to be guessed. A photo's first line that has both counts, and videos are left out.
+    ``confirmed`` tells whether the catalog has the same file name; it is null for unknown photos.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    name = F.concat("photo_id", F.lit("_"), "original_secret", F.lit("_o."), "original_extension")
+    directory = non_empty(F.regexp_extract("original_url", r"\A[^?#]*/", 0))
+    candidates = (
+        dump_photos(warehouse.read("dump_lines"))
+        .where(~F.col("is_video"))
+        .select("photo_id", "line_no", once(F.concat(directory, name)).alias("rebuilt_url"))
+        .where(F.col("rebuilt_url").isNotNull())
+    )
+    confirmed = file_name("rebuilt_url") == F.col("harvested")
+    rebuilt = (
+        first_per_key(candidates, ["photo_id"], ["line_no"])
+        .join(_harvested_names(warehouse), "photo_id", "left")
+        .select("photo_id", "rebuilt_url", confirmed.alias("confirmed"))
+    )
+    return warehouse.publish("rebuilt_urls", rebuilt)
+
+
+def _harvested_names(warehouse: Warehouse) -> DataFrame:
+    names = warehouse.read("photos").withColumn("harvested", file_name("original_url"))
+    return first_catalog_rows(names, "harvested")

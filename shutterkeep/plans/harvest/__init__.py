@@ -11,6 +11,7 @@ from shutterkeep.plans.harvest.progress import (
     missing_page_ranges,
     page_progress,
     photos_missed_by_slices,
+    reopen_incomplete_tasks,
     slice_coverage_gaps,
     task_status,
 )
@@ -50,6 +51,7 @@ __all__ = [
     "photos_missed_by_slices",
     "query_log_triage",
     "redundant_terms",
+    "reopen_incomplete_tasks",
     "search_by_license",
     "search_by_prefix",
     "search_by_slice",

@@ -14,7 +14,9 @@ from shutterkeep.operators.tasks import (
     CALLS_PER_HOUR,
     HARVEST_START,
     HARVEST_STOP,
+    fresh_cursor,
     is_done,
+    is_open,
     missing_pages,
     of_kind,
     recorded_progress,
@@ -61,7 +63,34 @@ def missing_page_ranges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """List the runs of result pages that have to be fetched again, such as skipped last pages."""
-    return missing_pages(page_headers(Warehouse(spark, data_dir, out_dir).read("search_pages")))
+    pages = Warehouse(spark, data_dir, out_dir).read("search_pages")
+    return missing_pages(materialize(page_headers(pages)))
+
+
+def reopen_incomplete_tasks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Wind back the closed tasks that still lack pages, so that the next search run fetches them.
+
+    A done or abandoned task goes back to its first missing page; an abandoned one without any
+    readable page starts anew. Returns these tasks with their old ``status`` and new cursor.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    tasks = warehouse.maintained("search_tasks")
+    headers = materialize(page_headers(warehouse.read("search_pages")))
+    first_gaps = (
+        missing_pages(headers)
+        .groupBy("task_id", "page_total")
+        .agg(F.min("first_page").alias("page_current"))
+    )
+    closed = with_task_status(tasks.read().where(~is_open())).drop("page_total", "page_current")
+    answered = headers.where("readable").select("task_id").distinct()
+    unanswered = closed.where(F.col("status") == "abandoned").join(answered, "task_id", "left_anti")
+    reopened = materialize(
+        closed.join(first_gaps, "task_id").unionByName(unanswered.withColumns(fresh_cursor()))
+    )
+    tasks.upsert(reopened)
+    return reopened.select("task_id", "status", "page_total", "page_current")
 
 
 def slice_coverage_gaps(

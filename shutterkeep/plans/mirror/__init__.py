@@ -1,13 +1,17 @@
 """Jobs that hand out downloads, file the images and audit the file servers."""
 
 from shutterkeep.plans.mirror.audits import (
-    approx_file_size_quantiles,
     audit_mirror,
     batch_completeness,
-    layout_migration,
     ledger_store_audit,
     mirror_stray_files,
+    requeue_missing_photos,
+)
+from shutterkeep.plans.mirror.capacity import (
+    approx_file_size_quantiles,
+    layout_migration,
     mirror_tree_usage,
+    plan_mirror_transfers,
 )
 from shutterkeep.plans.mirror.clients import crash_loops, error_log_summary
 from shutterkeep.plans.mirror.storing import (
@@ -41,7 +45,9 @@ __all__ = [
     "offset_log_audit",
     "payload_check",
     "pending_downloads",
+    "plan_mirror_transfers",
     "queue_id_gaps",
+    "requeue_missing_photos",
     "resume_downloads",
     "vend_manifest_batches",
     "vend_url_batches",

@@ -5,7 +5,10 @@ in parts, and every call may safely be repeated, so a lost executor or a stop co
 """
 
 from shutterkeep.remote.images import fetch_remote_images
+from shutterkeep.remote.items import fetch_archive_items
 from shutterkeep.remote.searches import run_remote_searches
 from shutterkeep.remote.uploads import send_archive_uploads
 
-__all__ = ["fetch_remote_images", "run_remote_searches", "send_archive_uploads"]
+__all__ = [
+    "fetch_archive_items", "fetch_remote_images", "run_remote_searches", "send_archive_uploads"
+]

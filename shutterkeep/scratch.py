@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shutterkeep.sources.folders import Folder
 
+# Scratch is read a few times at most, so dictionaries do not pay. They would also make a table of
+# repeated values look small enough to broadcast.
+_SCRATCH_FORMAT = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -19,7 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shutterkeep-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -32,6 +38,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and continue from a reliable checkpoint of the result."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now, once, and continue from a scratch table that holds the result.
+
+    Unlike ``checkpoint()``, a table lets later passes read single columns, and gives the planner
+    its real size rather than an estimate that multiplies with every join of a loop.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

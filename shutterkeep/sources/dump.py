@@ -17,6 +17,8 @@ UPLOAD_TIME = 5
 TITLE = 7
 DOWNLOAD_URL = 15
 LICENSE_URL = 17
+ORIGINAL_SECRET = 21
+ORIGINAL_EXTENSION = 22
 VIDEO_MARK = 23
 
 
@@ -62,6 +64,8 @@ def parse_dump(lines: DataFrame) -> DataFrame:
         "owner_name": percent_decode(_field(OWNER_NAME), plus_is_space=True),
         "title": percent_decode(_field(TITLE), plus_is_space=True),
         "uploaded_at": to_number(_field(UPLOAD_TIME)),
+        "original_secret": non_empty(_field(ORIGINAL_SECRET)),
+        "original_extension": non_empty(_field(ORIGINAL_EXTENSION)),
         "is_video": is_true(_field(VIDEO_MARK) == "1"),
         "well_formed": (F.size("_fields") == FIELD_COUNT) & photo_id.isNotNull(),
     }

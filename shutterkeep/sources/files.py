@@ -29,6 +29,7 @@ ship_with_tasks(__name__)
 INCOMING = "/_incoming"
 # A task lists this many directories beneath each one it is given, and hands back the rest.
 LISTINGS_PER_DIRECTORY = 500
+FILES_PER_TASK = 5_000
 _CHUNK_BYTES = 1 << 20
 _FILES_PER_BATCH = 200
 
@@ -194,7 +195,10 @@ def _with_reading(
                 values = [read(tree.chunks(path)) for path in some["path"].to_pylist()]
                 yield some.append_column(name, pa.array(values, pa.string()))
 
-    return files.mapInArrow(read_batches, files.withColumn(name, F.lit(None).cast("string")).schema)
+    # A listing is tiny next to the files it names, so its own size says nothing about the work.
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    schema = files.withColumn(name, F.lit(None).cast("string")).schema
+    return files.repartition(tasks, "path").mapInArrow(read_batches, schema)
 
 
 def _text(chunks: Iterator[bytes]) -> str:

@@ -9,6 +9,7 @@ from shutterkeep.functions.text import to_number
 from shutterkeep.operators.keyed import highest, last_per_key
 from shutterkeep.sources.stored import StoredTable
 
+JOURNAL_SUFFIX = ".jnl"
 _MARK = "U "
 
 

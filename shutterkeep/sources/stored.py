@@ -47,6 +47,10 @@ class StoredTable:
             rows = upsert(rows, changes, self._keys)
         return rows
 
+    def was_replaced(self) -> bool:
+        """Whether the opening rows are no longer part of the table."""
+        return bool(self._live_loads()["full"])
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows with new keys, and return them as stored."""
         return self._write(rows, "append")

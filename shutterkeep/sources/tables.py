@@ -34,6 +34,11 @@ SCHEMAS = {
 }
 
 
+def key_of(name: str) -> str:
+    """A table's first column. Rows that are equal in it are copies of each other."""
+    return SCHEMAS[name].partition(" ")[0]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

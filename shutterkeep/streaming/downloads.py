@@ -90,9 +90,9 @@ def stream_ledger_upsert(
     )
 
     def record(batch: DataFrame) -> None:
-        touched = seen.append(batch).select("photo_id").distinct()
+        touched = seen.append(batch.distinct()).select("photo_id").distinct()
         starts = touched.join(opening.select("photo_id", "started"), "photo_id", "left")
-        attempts = lookup(seen.read().distinct(), starts, ["photo_id"], "inner")
+        attempts = lookup(seen.read(), starts, ["photo_id"], "inner").distinct()
         ledger.upsert(_ledger_rows(attempts))
 
     arriving = stream_table(spark, data_dir, "fetched_images", files_per_batch)

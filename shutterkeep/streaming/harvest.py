@@ -20,7 +20,7 @@ from shutterkeep.sources.search_pages import (
     unreadable_pages,
 )
 from shutterkeep.sources.tables import SCHEMAS, stream_table
-from shutterkeep.streaming.runner import catch_up
+from shutterkeep.streaming.runner import catch_up, thin_out_repeats
 from shutterkeep.warehouse import Warehouse
 
 
@@ -88,8 +88,8 @@ def stream_task_cursors(
     )
 
     def advance(batch: DataFrame) -> None:
-        touched = seen.append(batch).select("task_id").distinct()
-        history = materialize(lookup(seen.read().distinct(), touched, ["task_id"], "left_semi"))
+        touched = seen.append(batch.distinct()).select("task_id").distinct()
+        history = materialize(lookup(seen.read(), touched, ["task_id"], "left_semi"))
         cursors.upsert(recorded_progress(history))
 
     arriving = stream_table(spark, data_dir, "search_pages", files_per_batch)
@@ -120,9 +120,8 @@ def stream_slice_counts(
     )
     uploaded = F.col("uploaded_at")
     photos = filter_licensed(stream_table(spark, data_dir, "photos", files_per_batch))
-    sliced = photos.where(uploaded >= origin).select(
-        (uploaded - (uploaded - origin) % stride).alias("start_date"), "photo_id"
-    )
+    start_date = (uploaded - (uploaded - origin) % stride).alias("start_date")
+    sliced = thin_out_repeats(photos.where(uploaded >= origin).select(start_date, "photo_id"))
     slice_key = ["start_date"]
     if lateness is not None:
         closes_at = F.timestamp_seconds(F.col("start_date") + stride)

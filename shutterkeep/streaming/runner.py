@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shutterkeep.warehouse import Warehouse
@@ -33,6 +34,20 @@ def catch_up(
         query.stop()
 
 
+def thin_out_repeats(stream: DataFrame) -> DataFrame:
+    """Drop repeated rows inside each task, which streaming deduplication does not do by itself.
+
+    Without this, all copies of a frequent row would be shuffled to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open; a stream copies them when it starts.

@@ -10,18 +10,7 @@ from pyspark.sql.types import StructType
 from shutterkeep.scratch import scratch_folder
 from shutterkeep.sources.folders import Folder
 from shutterkeep.sources.stored import StoredTable
-from shutterkeep.sources.tables import read_table
-
-# The input tables that jobs keep up to date, with their keys.
-MAINTAINED = {
-    "photos": ["id"],
-    "source_photos": ["row_id"],
-    "search_tasks": ["task_id"],
-    "search_pages": ["seq"],
-    "vend_offsets": ["id"],
-    "downloads": ["photo_id"],
-    "fetched_images": ["seq"],
-}
+from shutterkeep.sources.tables import SCHEMAS, key_of, read_table
 
 
 class Warehouse:
@@ -45,13 +34,19 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """An input table, with the changes that earlier jobs made to it."""
-        if name in MAINTAINED and self._out_dir is not None:
-            return self.maintained(name).read()
-        return read_table(self.spark, self.data_dir, name)
+        if self._out_dir is None:
+            return read_table(self.spark, self.data_dir, name)
+        return self.maintained(name).read()
 
     def maintained(self, name: str) -> StoredTable:
-        """An input table for writing. Only the changes are stored; the input is never copied."""
-        return self.table(name, read_table(self.spark, self.data_dir, name), MAINTAINED[name])
+        """An input table for writing. Only the changes are stored; the input is never copied.
+
+        Once a job has replaced the table as a whole, ``data_dir`` need not have it at all.
+        """
+        stored = self.table(name, SCHEMAS[name], [key_of(name)])
+        if stored.was_replaced():
+            return stored
+        return self.table(name, read_table(self.spark, self.data_dir, name), [key_of(name)])
 
     def table(self, name: str, opening: DataFrame | str, keys: Sequence[str] = ()) -> StoredTable:
         """A stored table that opens with some rows or, given only a schema, empty."""

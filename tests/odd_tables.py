@@ -126,6 +126,8 @@ class _Maker:
                 5: self.one_of(*TIMES, "", "x"),
                 7: self.mostly("sea", "a  b", ""),
                 17: self.one_of("", "https://licenses.example.org/by/2.0/", "x"),
+                21: self.mostly("a", "b", ""),
+                22: self.mostly("jpg", "png", ""),
                 23: self.one_of("0", "1", "1\r"),
             }
             url = self.one_of(self.url(7), f"http://img.example.com/{photo_id}_a.jpg")
@@ -234,7 +236,7 @@ class _Maker:
             paths.add(_digit_path("store", f"{photo_id:010d}", self.name(self.mostly(photo_id, 5))))
         for folder in FOLDERS[:20]:
             paths |= {f"{folder}/{file}" for file in ("a.jpg", "sub/a.jpg", FILES[4], "dir")}
-        return [(path, self.one_of(0, 10, 20), self.one_of(4, 5, 6)) for path in sorted(paths)]
+        return [(path, self.one_of(0, 10, 10**8), self.one_of(4, 5, 6)) for path in sorted(paths)]
 
     def manifest_record(self, header):
         pools = {"item": ["", "", "album", *ITEMS], "file": ["", *FILES]}

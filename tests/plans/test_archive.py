@@ -190,3 +190,20 @@ def test_the_client_stages_equal_names_apart_and_uploads_each_once(spark, tables
     staged = files_under(Path(out_dir, "stage/0/000/000/000"))
     assert sorted(staged) == ["img/1/x.jpg", "img/2/x.jpg", "metadata.csv"]
     assert archive.archive_client_run(spark, data_dir, out_dir).isEmpty()
+
+
+def test_exported_journals_are_collected_again_unchanged(spark, tables, tmp_path, out_dir):
+    lines = ["U a 1 old a", "U b%20c 2 x b%20c", "noise", "U a 3 x a", "U d 4 x d"]
+    data_dir = tables(log_lines=[(seq, "journal", "/s", line) for seq, line in enumerate(lines)])
+    archive.export_journals(spark, data_dir, out_dir, lines_per_file=2)
+    exported, collected = f"{out_dir}/journals/0000000001", str(tmp_path / "collected")
+    assert files_under(exported) == {
+        "s/000000001.jnl": b"U b%20c 2 x b%20c\nU a 3 x a\n",
+        "s/000000002.jnl": b"U d 4 x d\n",
+    }
+
+    archive.collect_work_folders(spark, exported, collected)
+    entries = archive.journal_latest(spark, exported, collected)
+    assert rows_of(entries, "seq", "folder", "file") == [
+        (1, "/s", "b c"), (2, "/s", "a"), (3, "/s", "d")
+    ]

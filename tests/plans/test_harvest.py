@@ -156,3 +156,12 @@ def test_the_hourly_quota_is_counted_across_midnight(spark, tables):
         ("w", "2016-03-12", 600, 599, 600, False),
         ("w", "2016-03-13", 3002, 3002, 3601, True),
     ]
+
+
+def test_tasks_with_missing_pages_are_reopened_once(spark, tables, out_dir):
+    closed = [task(n, worker="w", page_total=2, page_current=3 + n // 3) for n in (1, 2, 3)]
+    pages = [page(1, 1, total=2), page(2, 2, total=2), page(3, 2, number=2, total=2)]
+    data_dir = tables(search_tasks=closed, search_pages=pages)
+    reopened = harvest.reopen_incomplete_tasks(spark, data_dir, out_dir)
+    assert rows_of(reopened) == [(1, "done", 2, 2), (3, "abandoned", 0, 1)]
+    assert harvest.reopen_incomplete_tasks(spark, data_dir, out_dir).isEmpty()

@@ -141,3 +141,13 @@ def test_a_pause_of_301_seconds_ends_a_crash_loop(spark, tables):
     ]
     loops = mirror.crash_loops(spark, tables(log_lines=lines))
     assert rows_of(loops, "failures", "main_stage") == [(3, "b")]
+
+
+def test_only_lost_photos_are_handed_out_again(spark, tables, out_dir):
+    data_dir = tables(
+        photos=[photo(1, 1), photo(2, 2), photo(3, 2), photo(300, 3), photo(401, 4)],
+        vend_offsets=[(1, 401), (2, 201)],
+        file_listing=[("/mirror/0/0/0/0/0/0/0/0/0/0/1/1_a_o.jpg", 9, 5)],
+    )
+    mirror.requeue_missing_photos(spark, data_dir, out_dir)
+    assert listed_urls(f"{out_dir}/retries/0000000001", 1) == [url_of(2), url_of(3)]

@@ -11,7 +11,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from shutterkeep import remote
-from shutterkeep.plans import harvest, mirror
+from shutterkeep.plans import archive, harvest, mirror
 from shutterkeep.remote.client import NO_ANSWER, Client, Request, Response, send_over_http
 from shutterkeep.shipping import ship_with_tasks
 from tests.support import JPEG, at, files_under, photo, rows_of, task
@@ -129,15 +129,26 @@ def test_fetching_again_retries_only_failures_and_feeds_the_ledger(
     assert list(files_under(f"{out_dir}/store").values()) == [JPEG]
 
 
-def test_items_go_out_in_order_and_only_successes_are_journalled(spark, tables, tmp_path, out_dir):
-    (tmp_path / "s").mkdir()
+def answer_lookup(request):
+    known = {"metadata": {"title": "Kept"}, "files": [{"name": "old", "size": 1, "mtime": "5"}]}
+    return Response(200, json.dumps(known if request.url.endswith("/fine") else {}).encode())
+
+
+def test_a_work_folder_goes_out_in_order_and_only_successes_are_journalled(
+    spark, tmp_path, out_dir
+):
+    folder = tmp_path / "work" / "s"
+    folder.mkdir(parents=True)
     for name in "abcd":
-        (tmp_path / "s" / name).write_text(name * 2)
+        (folder / name).write_text(name * 2)
     manifest = "item,file,mediatype,collection\nfine,b,image,x\nbusy,c,image,\nfine,a,,\nbusy,d,,"
-    data_dir = tables(
-        manifests=[("/s", "metadata", manifest)],
-        file_listing=[(f"/s/{name}", 2, 5) for name in "abcd"],
+    (folder / "metadata.csv").write_text(manifest)
+    data_dir = str(folder.parent)
+    archive.collect_work_folders(spark, data_dir, out_dir)
+    items = remote.fetch_archive_items(
+        spark, data_dir, out_dir, endpoint="https://meta", client=Client(answer_lookup)
     )
+    assert rows_of(items) == [("busy", False, False), ("fine", True, False)]
 
     def send(answer):
         service = Service(tmp_path, answer)
@@ -147,7 +158,7 @@ def test_items_go_out_in_order_and_only_successes_are_journalled(spark, tables,
             out_dir,
             endpoint="https://up",
             authorization="made-up",
-            files_root=str(tmp_path),
+            files_root=data_dir,
             client=service.client,
             skip_fileless=True,
         )
@@ -157,7 +168,9 @@ def test_items_go_out_in_order_and_only_successes_are_journalled(spark, tables,
     assert outcomes == {
         "/fine/b": "sent", "/fine/a": "sent", "/busy/c": "failed", "/busy/d": "held_back"
     }
-    assert [call["body"] for call in calls if "fine" in call["url"]] == ["bb", "aa"]
+    first, second = (call for call in calls if "fine" in call["url"])
+    assert (first["body"], second["body"]) == ("bb", "aa")
+    assert first["headers"]["x-archive-meta-title"] == "Kept"
     assert all(call["headers"]["authorization"] == "made-up" for call in calls)
     assert not any(b"made-up" in content for content in files_under(out_dir).values())
 
