@@ -40,7 +40,7 @@ def header_value(text: ColumnLike) -> Column:
     Spreadsheets write a line break inside a cell as a vertical tab. Headers cannot carry control
     characters, so a value that has any travels percent-encoded inside ``uri(...)``.
     """
-    text = F.translate(text, "\v", "\n")
+    text = replace_each(text, {"\v": "\n"})
     hex_bytes = F.regexp_extract_all(F.lower(F.hex(text)), F.lit(".."), 0)
     encoded = F.array_join(F.transform(hex_bytes, _header_byte), "")
     wrapped = F.concat(F.lit("uri("), encoded, F.lit(")"))

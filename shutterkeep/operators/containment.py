@@ -1,7 +1,6 @@
 """The set-containment join: which texts have every word of which query."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +25,23 @@ def distinct_queries(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def join_contained(texts: DataFrame, queries: DataFrame) -> DataFrame:
-    """Pair each row of ``texts`` with the ``query_id`` of every query whose words it has.
+    """Replace each text's ``words`` by the ``query_id`` of every query whose words it has.
 
-    Both sides hold an array of distinct ``words``, and are read several times. No two queries have
-    the same words, and one without any matches nothing.
+    Both sides hold an array of distinct ``words``, and are read several times. Texts have a unique
+    ``text_id``. No two queries have the same words, and one without any matches nothing.
 
     Each query is filed under its rarest word, and a text probes with each of its own. Where too
     many queries share that key, it is extended by their next rarest word, and so on. A common word
     therefore never pairs all its texts with all its queries, and yet no match is missed.
     """
     pending = _rarest_words_first(queries, texts).withColumn("_key", F.lit(""))
-    probes = texts.withColumn("_key", F.lit(""))
+    probes = _longer_probes(texts.withColumn("_key", F.lit("")))
     all_filed, all_probes = [], []
-    for depth in count(1):
-        pending = pending.withColumn("_key", _longer_key(F.element_at("_by_rarity", depth)))
-        probes = _extend_probes(probes)
-        has_more_words = F.size("_by_rarity") > depth
+    while True:
+        pending = pending.withColumns(
+            {"_key": _longer_key(F.col("_rest")[0]), "_rest": F.slice("_rest", 2, F.size("_rest"))}
+        )
+        has_more_words = F.size("_rest") > 0
         sharing = pending.where(has_more_words).groupBy("_key").count()
         crowded = materialize(sharing.where(F.col("count") > MAX_QUERIES_PER_KEY))
         all_probes.append(probes)
@@ -52,34 +52,41 @@ def join_contained(texts: DataFrame, queries: DataFrame) -> DataFrame:
         goes_deeper = has_more_words & F.col("count").isNotNull()
         all_filed.append(flagged.where(~goes_deeper).drop("count"))
         pending = materialize(flagged.where(goes_deeper).drop("count"))
-        probes = materialize(lookup(probes, crowded, ["_key"], "left_semi"))
+        continuing = materialize(lookup(probes, crowded, ["_key"], "left_semi"))
+        probes = _longer_probes(lookup(continuing, texts, ["text_id"], "inner"))
 
     filed = reduce(DataFrame.unionByName, all_filed)
     candidates = lookup(reduce(DataFrame.unionByName, all_probes), filed, ["_key"], "inner")
-    has_all = F.size(F.array_except("_by_rarity", "words")) == 0
-    return candidates.where(has_all).drop("_key", "_by_rarity")
+    return (
+        candidates.join(texts, "text_id")
+        .where(F.size(F.array_except("_rest", "words")) == 0)
+        .drop("_key", "_rest", "words")
+    )
 
 
 def _longer_key(word: Column) -> Column:
     return F.concat("_key", word, F.lit(" "))
 
 
-def _extend_probes(probes: DataFrame) -> DataFrame:
-    """Continue each probe's key with every word of its text that the key lacks."""
-    unused = F.array_except("words", F.split("_key", " "))
-    extended = probes.withColumn("_word", F.explode(unused))
-    return extended.withColumn("_key", _longer_key(F.col("_word"))).drop("_word")
+def _longer_probes(keyed_texts: DataFrame) -> DataFrame:
+    """Continue each key with every other word of its text.
+
+    A probe names its text only by id; carrying the words along would cost their number squared.
+    """
+    unused = F.explode(F.array_except("words", F.split("_key", " ")))
+    extended = keyed_texts.select("text_id", "_key", unused.alias("_word"))
+    return extended.select("text_id", _longer_key(F.col("_word")).alias("_key"))
 
 
 def _rarest_words_first(queries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each query's words as ``_by_rarity``. A query with a word that no text has is left out."""
+    """Each query's words by rarity, as ``_rest``. One with a word that no text has is left out."""
     frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     wanted = queries.select("query_id", F.explode("words").alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return materialize(
         lookup(wanted, frequencies, ["word"])
         .groupBy("query_id")
-        .agg(by_rarity.alias("_by_rarity"), F.every(F.isnotnull("count")).alias("possible"))
+        .agg(by_rarity.alias("_rest"), F.every(F.isnotnull("count")).alias("possible"))
         .where("possible")
         .drop("possible")
     )

@@ -5,7 +5,7 @@ manifest, which came in as a single value and therefore fits in a task.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ColumnLike, as_column, is_true
 from shutterkeep.functions.encoding import header_value
-from shutterkeep.functions.text import replace_each
+from shutterkeep.functions.text import non_empty, replace_each
 from shutterkeep.operators.skew import lookup
 from shutterkeep.sources.archive_items import archived_metadata
 from shutterkeep.sources.manifests import manifest_rows, validate_manifest_header
@@ -46,20 +46,13 @@ def forward_fill_manifests(
     ``item_optional``, a manifest without an item column is usable too.
     """
     usable = validate_manifest_header(manifests, item_optional).where("usable")
-    cells = F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("value"))
-    filled = F.filter(cells, lambda cell: (cell["name"] != "") & (cell["value"] != ""))
-    rows = manifest_rows(usable).select("folder", "row_no", filled.alias("cells"))
-
-    def values_of(name: str) -> Column:
-        return F.filter("cells", lambda cell: cell["name"] == name)["value"]
-
-    own = rows.select(
+    own = manifest_rows(usable).select(
         "folder",
         "row_no",
-        F.get(values_of("item"), 0).alias("item"),
-        values_of("collection").alias("collections"),
-        F.get(values_of("file"), 0).alias("file"),
-        F.filter("cells", lambda cell: ~cell["name"].isin(*_STRUCTURAL_NAMES)).alias("fields"),
+        _only_cell("item").alias("item"),
+        _filled_cells(lambda name: name == "collection")["value"].alias("collections"),
+        _only_cell("file").alias("file"),
+        _filled_cells(lambda name: ~name.isin("", *_STRUCTURAL_NAMES)).alias("fields"),
     )
     defaults = [name.strip() for name in re.split("[,;]", default_collections) if name.strip()]
     collections = F.when(F.size("collections") > 0, F.col("collections"))
@@ -85,6 +78,15 @@ def generated_rows(manifest: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _only_cell(name: str) -> Column:
+    return non_empty(F.get("cells", F.array_position("names", name).cast("int") - 1))
+
+
+def _filled_cells(is_wanted: Callable[[Column], Column]) -> Column:
+    cells = F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("value"))
+    return F.filter(cells, lambda cell: is_wanted(cell["name"]) & (cell["value"] != ""))
+
+
 def _carried_down(value: Column, default: Column) -> Column:
     in_order = Window.partitionBy("folder").orderBy("row_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

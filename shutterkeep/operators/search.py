@@ -37,7 +37,9 @@ def match_slices(catalog: DataFrame, slices: DataFrame) -> DataFrame:
 
 def match_terms(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     """``query_id`` and ``photo_id`` of the licensed photos whose title has all words of a query."""
-    titles = filter_licensed(catalog).select("id", "photo_id", words("title").alias("words"))
+    titles = filter_licensed(catalog).select(
+        F.col("id").alias("text_id"), "photo_id", words("title").alias("words")
+    )
     return join_contained(materialize(titles), queries).select("query_id", "photo_id")
 
 

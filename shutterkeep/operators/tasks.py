@@ -25,11 +25,6 @@ CALLS_PER_HOUR = 3600
 CALL_INTERVAL_MS = 1001
 
 
-def of_kind(rows: DataFrame, kind: str) -> DataFrame:
-    """The tasks, log lines or manifests of one kind."""
-    return rows.where(F.col("kind") == kind)
-
-
 def fresh_cursor() -> dict[str, Column]:
     """The cursor of a task that nobody has claimed."""
     return {"worker": F.lit(None).cast("string"), "page_total": F.lit(0), "page_current": F.lit(1)}

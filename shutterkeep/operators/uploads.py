@@ -148,16 +148,17 @@ def plan_requests(items: DataFrame, due: DataFrame, options: UploadOptions) -> D
     carries its metadata; an item with no due file gets a request for that alone. The plan holds no
     credentials.
     """
-    requests = items.join(
-        flag_first_last(due, options.no_derive), ITEM, "inner" if options.skip_fileless else "left"
-    ).fillna({"request_no": 1, "derive": False})
-    is_first = F.col("request_no") == 1
-    described = requests.withColumns(
+    uploads = flag_first_last(due.join(items.select(*ITEM), ITEM, "left_semi"), options.no_derive)
+    # Metadata grows with an item's rows, so it must not be copied onto each of them.
+    openers = items.withColumn("request_no", F.lit(1))
+    how = "left" if options.skip_fileless else "full"
+    described = uploads.join(openers, [*ITEM, "request_no"], how).withColumns(
         {
             "target": F.concat_ws("/", F.lit(""), "item", "filename"),
             "content_length": or_zero("size"),
-            "carries_metadata": is_first,
-            "size_hint": F.when(is_first, F.nullifzero("total_bytes")),
+            "carries_metadata": F.col("request_no") == 1,
+            "size_hint": F.nullifzero("total_bytes"),
+            "derive": is_true(F.col("derive")),
         }
     )
     return described.withColumn("headers", _request_headers(options)).select(

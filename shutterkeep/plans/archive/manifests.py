@@ -16,7 +16,6 @@ from shutterkeep.operators.items import (
     with_archive_state,
 )
 from shutterkeep.operators.mirror import listed_files
-from shutterkeep.operators.tasks import of_kind
 from shutterkeep.operators.uploads import check_manifest_files, with_item_sizes
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.files import files_in, write_text_files
@@ -32,6 +31,7 @@ from shutterkeep.sources.manifests import (
     validate_manifest_header,
     with_header,
 )
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.warehouse import Warehouse
 
 

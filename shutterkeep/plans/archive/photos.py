@@ -31,8 +31,8 @@ from shutterkeep.operators.uploads import (
     with_item_sizes,
 )
 from shutterkeep.scratch import materialize
-from shutterkeep.sources.batch_files import batch_files, manifest_lines
-from shutterkeep.sources.files import scan_files, write_files, write_text_files
+from shutterkeep.sources.batch_files import write_batch_files
+from shutterkeep.sources.files import scan_files, write_files
 from shutterkeep.sources.journal import append_journal
 from shutterkeep.sources.manifests import METADATA_FILE
 from shutterkeep.warehouse import Warehouse
@@ -132,6 +132,7 @@ def _batch_manifests(photos: DataFrame) -> DataFrame:
         "id",
         "batch_id",
         F.concat(F.lit(STAGE_ROOT), numbered_path("batch_id")).alias("folder"),
+        "position",
         F.col("position").alias("row_no"),
         "original_url",
         *MANIFEST_COLUMNS,
@@ -139,9 +140,7 @@ def _batch_manifests(photos: DataFrame) -> DataFrame:
 
 
 def _stage(manifest: DataFrame, fetched: DataFrame, root: str) -> None:
-    write_text_files(
-        batch_files(manifest, F.col("folder"), {METADATA_FILE: manifest_lines()}), root
-    )
+    write_batch_files(manifest, root, [METADATA_FILE], F.col("folder"))
     payloads = last_per_key(
         fetched.select("original_url", "seq", "content"), ["original_url"], ["seq"]
     )

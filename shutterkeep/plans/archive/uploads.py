@@ -9,7 +9,6 @@ from shutterkeep.operators.items import (
     group_items,
     with_archive_state,
 )
-from shutterkeep.operators.tasks import of_kind
 from shutterkeep.operators.uploads import (
     REQUEST_COLUMNS,
     UploadOptions,
@@ -25,6 +24,8 @@ from shutterkeep.scratch import materialize
 from shutterkeep.sources.journal import append_journal, latest_journal_entries
 from shutterkeep.sources.manifests import validate_manifest_header
 from shutterkeep.sources.stored import StoredTable
+from shutterkeep.sources.tables import of_kind
+from shutterkeep.steps import together
 from shutterkeep.warehouse import Warehouse
 
 
@@ -76,34 +77,38 @@ def store_upload_plan(warehouse: Warehouse, options: UploadOptions) -> DataFrame
     defaults = options.default_item, options.default_collections
     item_optional = options.default_item is not None
     rows = materialize(forward_fill_manifests(manifests, *defaults, item_optional))
-    files = materialize(checked_files(warehouse, rows))
     known = with_archive_state(group_items(rows), archive_items)
-    items = materialize(with_final_metadata(known, options.metadata_action))
-
-    unusable = validate_manifest_header(manifests, item_optional).where(~F.col("usable"))
-    problems = upload_problems(files, items).unionByName(
-        unusable.select(
-            "folder", F.lit("unusable_header").alias("problem")
-        ), allowMissingColumns=True
+    files, items = together(
+        warehouse.spark,
+        lambda: materialize(checked_files(warehouse, rows)),
+        lambda: materialize(with_final_metadata(known, options.metadata_action)),
     )
-    warehouse.report("upload_problems", problems)
 
+    problems = _upload_problems(validate_manifest_header(manifests, item_optional), files, items)
     due = due_files(
         files,
         None if options.force else journal_table(warehouse).read(),
         archive_items if options.check_store else None,
     )
     ready = with_item_sizes(items.where(F.col("problem").isNull()), files)
-    return warehouse.publish("upload_plan", plan_requests(ready, due, options))
-
-
-def upload_problems(files: DataFrame, items: DataFrame) -> DataFrame:
-    """The missing files and the barred items, each with its ``problem``."""
-    missing = files.where(~F.col("found")).select(
-        *ITEM, F.lit("missing_file").alias("problem"), "path"
+    _, plan = together(
+        warehouse.spark,
+        lambda: warehouse.report("upload_problems", problems),
+        lambda: warehouse.publish("upload_plan", plan_requests(ready, due, options)),
+    )
+    return plan
+
+
+def _upload_problems(manifests: DataFrame, files: DataFrame, items: DataFrame) -> DataFrame:
+    """The missing files, barred items and unusable manifests, each with its ``problem``."""
+    missing = files.where(~F.col("found")).withColumn("problem", F.lit("missing_file"))
+    barred = items.where(F.col("problem").isNotNull())
+    unusable = manifests.where(~F.col("usable")).withColumn("problem", F.lit("unusable_header"))
+    return (
+        missing.select(*ITEM, "problem", "path")
+        .unionByName(barred.select(*ITEM, "problem"), allowMissingColumns=True)
+        .unionByName(unusable.select("folder", "problem"), allowMissingColumns=True)
     )
-    barred = items.where(F.col("problem").isNotNull()).select(*ITEM, "problem")
-    return missing.unionByName(barred, allowMissingColumns=True)
 
 
 def upload_journal_append(

@@ -20,6 +20,7 @@ from shutterkeep.sources.dump import (
     strict_fields,
 )
 from shutterkeep.sources.text_files import export_tsv, load_tsv, read_lines
+from shutterkeep.steps import together
 from shutterkeep.warehouse import Warehouse
 
 
@@ -61,15 +62,22 @@ def queue_merge_catalog(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     queue = queue_table(warehouse)
-    if queue.read().where(F.col("origin") == "dump").isEmpty():
-        from_dump = extract_dump(warehouse.read("dump_lines")).where("accepted")
-        enqueue(warehouse, from_dump, ["line_no"], "dump")
-    loaded = _through_export(warehouse, warehouse.read("photos"), "id", "exports/catalog")
+    _, loaded = together(
+        spark,
+        lambda: _queue_dump_table(warehouse),
+        lambda: _through_export(warehouse, warehouse.read("photos"), "id", "exports/catalog"),
+    )
     warehouse.report("ignored_queue_keys", ignored_keys(queue.read(), loaded, ["photo_id"]))
     enqueue(warehouse, loaded, ["line_no"], "catalog")
     return queue.read()
 
 
+def _queue_dump_table(warehouse: Warehouse) -> None:
+    if queue_table(warehouse).read().where(F.col("origin") == "dump").isEmpty():
+        from_dump = extract_dump(warehouse.read("dump_lines")).where("accepted")
+        enqueue(warehouse, from_dump, ["line_no"], "dump")
+
+
 def _through_export(warehouse: Warehouse, photos: DataFrame, order: str, name: str) -> DataFrame:
     folder = warehouse.new_folder(name)
     export_tsv(photos, ["photo_id", "original_url"], [order], folder)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterkeep.functions.columns import or_zero
 from shutterkeep.functions.text import to_number
 from shutterkeep.operators.catalog import (
     DETAILS,
@@ -19,6 +20,7 @@ from shutterkeep.operators.catalog import (
 )
 from shutterkeep.operators.keyed import ignored_keys
 from shutterkeep.operators.ordering import assign_ids, rank_within
+from shutterkeep.scratch import materialize
 from shutterkeep.sources.dump import dump_photos, parse_dump
 from shutterkeep.sources.text_files import export_tsv, load_tsv
 from shutterkeep.warehouse import Warehouse
@@ -164,7 +166,7 @@ def approx_catalog_counts(
     license_label = F.coalesce(F.col("license").cast("string"), F.lit("unknown"))
     # The sketch skips empty text, which is an owner like any other.
     owner = F.concat(F.lit("@"), "owner")
-    sketches = (
+    sketches = materialize(
         harvested.where(F.col("photo_id").isNotNull())
         .groupBy("source", license_label.alias("license"))
         .agg(
@@ -173,9 +175,13 @@ def approx_catalog_counts(
             F.hll_sketch_agg(owner, SKETCH_BITS).alias("owners"),
         )
     )
-    merged = sketches.cube("source", "license").agg(
-        F.sum("row_count").alias("row_count"),
+    merged = [
+        or_zero(F.sum("row_count")).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("photos")).alias("photos"),
         F.hll_sketch_estimate(F.hll_union_agg("owners")).alias("owners"),
-    )
-    return merged.fillna("all", ["source", "license"])
+    ]
+    labels = ["source", "license"]
+    groups = sketches.groupingSets([labels, ["source"], ["license"]], *labels).agg(*merged)
+    # Unlike a cube, this gives the grand total even if there are no rows.
+    totals = groups.unionByName(sketches.agg(*merged), allowMissingColumns=True)
+    return totals.fillna("all", labels)

@@ -11,9 +11,10 @@ from shutterkeep.operators.cover import greedy_cover
 from shutterkeep.operators.keyed import with_membership
 from shutterkeep.operators.search import PAGE_SIZE
 from shutterkeep.operators.skew import lookup
-from shutterkeep.operators.tasks import HARVEST_START, HARVEST_STOP, of_kind, with_counts
+from shutterkeep.operators.tasks import HARVEST_START, HARVEST_STOP, with_counts
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.search_pages import page_entries, parse_pages
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.warehouse import Warehouse
 
 
@@ -75,14 +76,14 @@ def redundant_terms(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     terms = of_kind(Warehouse(spark, data_dir, out_dir).read("search_tasks"), "term")
     queries, tasks = distinct_queries(terms)
-    texts = queries.withColumnRenamed("query_id", "narrow_id")
-    subsets = materialize(join_contained(texts, queries).drop("words"))
+    texts = queries.withColumnRenamed("query_id", "text_id")
+    subsets = materialize(join_contained(texts, queries))
     sizes = queries.select("query_id", F.size("words").alias("size"))
     broadest = (
         lookup(subsets, sizes, ["query_id"], "inner")
-        .groupBy("narrow_id")
+        .groupBy("text_id")
         .agg(F.min_by("query_id", F.struct("size", "query_id")).alias("covered_by"))
-        .withColumnRenamed("narrow_id", "query_id")
+        .withColumnRenamed("text_id", "query_id")
     )
     same_words = F.col("covered_by") == F.col("query_id")
     return (

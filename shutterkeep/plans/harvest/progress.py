@@ -18,12 +18,12 @@ from shutterkeep.operators.tasks import (
     is_done,
     is_open,
     missing_pages,
-    of_kind,
     recorded_progress,
     with_task_status,
 )
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.search_pages import page_entries, page_headers, parse_pages
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.warehouse import Warehouse
 
 _HOUR_MICROS = 3_600_000_000

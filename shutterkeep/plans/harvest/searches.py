@@ -9,7 +9,8 @@ from shutterkeep.operators.catalog import filter_licensed
 from shutterkeep.operators.containment import distinct_queries
 from shutterkeep.operators.search import match_prefixes, match_slices, match_terms, paginate_results
 from shutterkeep.operators.skew import balanced_join
-from shutterkeep.operators.tasks import license_prefix_grid, of_kind
+from shutterkeep.operators.tasks import license_prefix_grid
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.warehouse import Warehouse
 
 

@@ -15,7 +15,6 @@ from shutterkeep.operators.tasks import (
     fresh_cursor,
     keep_progress,
     license_prefix_grid,
-    of_kind,
     time_slices,
 )
 from shutterkeep.operators.terms import (
@@ -28,6 +27,7 @@ from shutterkeep.operators.terms import (
     unique_lines,
 )
 from shutterkeep.plans.loading import append_numbered
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.sources.text_files import read_lines
 from shutterkeep.warehouse import Warehouse
 

@@ -4,6 +4,8 @@ Photos are written first and cursors last, and each table is checked against its
 A run that stops anywhere is therefore completed by the next, which neither loses nor repeats a row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shutterkeep.operators.bloom import build_bloom_filter, with_bloom_test
 from shutterkeep.operators.catalog import DETAILS, is_complete, storable_entries, with_numeric_id
 from shutterkeep.operators.keyed import first_per_key, with_membership
 from shutterkeep.operators.skew import lookup
-from shutterkeep.operators.tasks import advanced_tasks, of_kind, with_counts
+from shutterkeep.operators.tasks import advanced_tasks, with_counts
 from shutterkeep.plans.loading import append_numbered
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.search_pages import (
@@ -21,42 +23,50 @@ from shutterkeep.sources.search_pages import (
     parse_pages,
     unreadable_pages,
 )
+from shutterkeep.sources.tables import of_kind
+from shutterkeep.steps import together
 from shutterkeep.warehouse import Warehouse
 
 
 class _Harvest:
-    """The steps of storing the results of one kind of search, whose pages are parsed only once."""
+    """Stores the results of one kind of search, whose pages are parsed only once."""
 
     def __init__(self, warehouse: Warehouse, kind: str):
         self._warehouse = warehouse
         self._kind = kind
-        pages = lookup(warehouse.read("search_pages"), self.tasks(), ["task_id"], "left_semi")
+        task_ids = self.tasks().select("task_id")
+        pages = lookup(warehouse.read("search_pages"), task_ids, ["task_id"], "left_semi")
         self.pages = materialize(parse_pages(distinct_pages(pages)))
         self.entries = page_entries(self.pages)
         storable = storable_entries(self.entries).drop("page", "pages")
         self.photos = materialize(first_per_key(storable, ["photo_id"], ENTRY_ORDER))
 
     def tasks(self) -> DataFrame:
-        return of_kind(self._warehouse.maintained("search_tasks").read(), self._kind)
+        """The tasks of this kind as they are stored now."""
+        return of_kind(self._warehouse.read("search_tasks"), self._kind)
 
-    def set_rejects_aside(self) -> None:
-        self._warehouse.report(f"unreadable_{self._kind}_pages", unreadable_pages(self.pages))
-        self._warehouse.report(
-            f"unstorable_{self._kind}_entries", self.entries.where(~is_complete())
-        )
+    def store(self, *inserts: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run the inserts, set rejects aside and then move the cursors. Returns what was added."""
+        *added, _ = together(self._warehouse.spark, *inserts, self._set_rejects_aside)
+        self._warehouse.maintained("search_tasks").upsert(advanced_tasks(self.tasks(), self.pages))
+        return added
 
     def add_to_catalog(self) -> DataFrame:
+        """Append the photos that the catalog lacks, which also queues them for download."""
         catalog = self._warehouse.maintained("photos")
         return append_numbered(catalog, self._photos_not_in(catalog.read()), ENTRY_ORDER)
 
     def add_to_source(self, source: str) -> DataFrame:
+        """Append the photos that one harvest table lacks."""
         table = self._warehouse.maintained("source_photos")
         known = with_numeric_id(table.read().where(F.col("source") == source))
         new = self._photos_not_in(known).withColumn("source", F.lit(source))
         return with_numeric_id(append_numbered(table, new, ENTRY_ORDER, "row_id"))
 
-    def advance_cursors(self) -> None:
-        self._warehouse.maintained("search_tasks").upsert(advanced_tasks(self.tasks(), self.pages))
+    def _set_rejects_aside(self) -> None:
+        unstorable = self.entries.where(~is_complete())
+        self._warehouse.report(f"unreadable_{self._kind}_pages", unreadable_pages(self.pages))
+        self._warehouse.report(f"unstorable_{self._kind}_entries", unstorable)
 
     def _photos_not_in(self, known: DataFrame) -> DataFrame:
         return self.photos.join(known.select("photo_id").distinct(), "photo_id", "left_anti")
@@ -72,10 +82,9 @@ def harvest_prefix_pages(
     warehouse = Warehouse(spark, data_dir, out_dir)
     existing = warehouse.read("photos").withColumn("is_new", F.lit(False))
     harvest = _Harvest(warehouse, "prefix")
-    harvest.set_rejects_aside()
-    added = harvest.add_to_catalog().withColumn("is_new", F.lit(True))
-    harvest.advance_cursors()
-    return existing.unionByName(added).select("id", "photo_id", *DETAILS, "accessed", "is_new")
+    [added] = harvest.store(harvest.add_to_catalog)
+    catalog = existing.unionByName(added.withColumn("is_new", F.lit(True)))
+    return catalog.select("id", "photo_id", *DETAILS, "accessed", "is_new")
 
 
 def harvest_slice_pages(
@@ -87,9 +96,7 @@ def harvest_slice_pages(
     unstorable, ``inserted``, or ``ignored`` as known.
     """
     harvest = _Harvest(Warehouse(spark, data_dir, out_dir), "slice")
-    harvest.set_rejects_aside()
-    added = harvest.add_to_source("by_date")
-    harvest.advance_cursors()
+    [added] = harvest.store(lambda: harvest.add_to_source("by_date"))
 
     pages = harvest.pages.groupBy("task_id").agg(F.count_if("readable").alias("pages_read"))
     entries = harvest.entries.groupBy("task_id").agg(
@@ -110,13 +117,10 @@ def harvest_term_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``queue_id`` for the second.
     """
     harvest = _Harvest(Warehouse(spark, data_dir, out_dir), "term")
-    harvest.set_rejects_aside()
-    added = harvest.add_to_source("queries")
-    queued = harvest.add_to_catalog().select("photo_id", F.col("id").alias("queue_id"))
-    harvest.advance_cursors()
+    added, queued = harvest.store(lambda: harvest.add_to_source("queries"), harvest.add_to_catalog)
     return (
         with_membership(harvest.photos, added, ["photo_id"], "added_to_table")
-        .join(queued, "photo_id", "left")
+        .join(queued.select("photo_id", F.col("id").alias("queue_id")), "photo_id", "left")
         .where(F.col("added_to_table") | F.col("queue_id").isNotNull())
         .select("photo_id", "task_id", *DETAILS, "accessed", "added_to_table", "queue_id")
     )

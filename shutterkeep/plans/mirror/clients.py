@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import floor_divide, is_true
 from shutterkeep.operators.skew import lookup
-from shutterkeep.operators.tasks import of_kind
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.error_log import error_events, parse_error_log
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.sources.text_files import read_lines
 from shutterkeep.warehouse import Warehouse
 

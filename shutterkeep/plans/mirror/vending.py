@@ -1,6 +1,6 @@
 """Handing the download queue out to clients, and checking how that went."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ceil_divide, floor_divide
@@ -11,7 +11,7 @@ from shutterkeep.operators.intervals import count_ids_in_ranges, missing_ids
 from shutterkeep.operators.keyed import highest
 from shutterkeep.operators.mirror import fetch_plan
 from shutterkeep.operators.ordering import assign_ids, limit_offset, previous, with_running
-from shutterkeep.sources.batch_files import batch_files, batch_folder, manifest_lines, url_list
+from shutterkeep.sources.batch_files import write_batch_files
 from shutterkeep.sources.files import ordered_lines, write_text_files
 from shutterkeep.sources.manifests import METADATA_FILE, URLS_FILE
 from shutterkeep.sources.text_files import tsv_line
@@ -32,14 +32,12 @@ def vend_url_batches(
 ) -> DataFrame:
     """Hand out the queue from the download cursor onward, as one URL list per range of ids.
 
-    ``batch_folder_of`` finds a list by its offset. The cursor moves only once all lists are in
-    place, so a stopped run is simply repeated. While the queue still grows, use
-    ``hold_open_batch``: it keeps back the last range until its ids have all been given out.
+    Given an offset, ``batch_folder_of`` finds that one list and ``id_range_batch`` reads its rows.
+    The cursor moves only once all lists are in place, so a stopped run is simply repeated. While
+    the queue still grows, use ``hold_open_batch``: it keeps back the last range until its ids have
+    all been given out.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    batches = _vend(
-        warehouse, warehouse.read("photos"), {URLS_FILE: url_list()}, size, hold_open_batch
-    )
+    batches = _vend(Warehouse(spark, data_dir, out_dir), [URLS_FILE], size, hold_open_batch)
     return batches.select(
         "id", "batch_id", "start_offset", "end_offset", "position", "original_url"
     )
@@ -58,28 +56,23 @@ def vend_manifest_batches(
     The manifest credits every photo, so a client can send what it fetches straight to the archive.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    contents = {METADATA_FILE: manifest_lines(), URLS_FILE: url_list()}
-    described = build_manifest(warehouse.read("photos"))
-    batches = _vend(warehouse, described, contents, size, hold_open_batch)
+    batches = _vend(warehouse, [METADATA_FILE, URLS_FILE], size, hold_open_batch)
     return batches.select("id", "batch_id", *MANIFEST_COLUMNS, "original_url")
 
 
 def _vend(
-    warehouse: Warehouse,
-    queue: DataFrame,
-    contents: dict[str, Column],
-    size: int,
-    hold_open_batch: bool,
+    warehouse: Warehouse, file_names: list[str], size: int, hold_open_batch: bool
 ) -> DataFrame:
     offsets = warehouse.maintained("vend_offsets")
     last_log_id, start = latest_offset(offsets.read())
-    waiting = queue.where(F.col("id") >= start)
+    waiting = warehouse.read("photos").where(F.col("id") >= start)
     if hold_open_batch:
         closed_batches = (highest(waiting, "id") + 1 - start) // size
         waiting = waiting.where(F.col("id") < start + closed_batches * size)
-    batches = assign_batches(waiting, size, start)
+    # Manifest rows are several times as wide as catalog rows, so they are made after the shuffle.
+    batches = build_manifest(assign_batches(waiting, size, start))
 
-    written = write_text_files(batch_files(batches, batch_folder(), contents), warehouse.root)
+    written = write_batch_files(batches, warehouse.root, file_names)
     steps = written.select((F.col("batch_id") + 1).alias("step")).distinct()
     offsets.append(
         steps.select(
@@ -162,9 +155,8 @@ def queue_id_gaps(
     """
     gaps = missing_ids(Warehouse(spark, data_dir, out_dir).read("photos"), "id")
     first, stop = F.col("gap_start"), F.col("gap_end") + 1
-    whole_batches = floor_divide(stop - FIRST_OFFSET, size) - ceil_divide(
-        first - FIRST_OFFSET, size
-    )
+    first_batch = ceil_divide(first - FIRST_OFFSET, size)
+    whole_batches = floor_divide(stop - FIRST_OFFSET, size) - first_batch
     return gaps.withColumns(
         {"missing_ids": stop - first, "empty_batches": F.greatest(whole_batches, F.lit(0))}
     )

@@ -20,8 +20,9 @@ from shutterkeep.models.holdout import holdout_role, in_role
 from shutterkeep.models.upload_time import fit_upload_time, with_upload_estimate
 from shutterkeep.operators.catalog import first_catalog_rows, with_numeric_id
 from shutterkeep.operators.downloads import DONE, FETCH_ERROR
-from shutterkeep.operators.tasks import is_done, of_kind
+from shutterkeep.operators.tasks import is_done
 from shutterkeep.scratch import materialize
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.warehouse import Warehouse
 
 __all__ = ["estimate_upload_time", "predict_download_failure", "predict_term_yield"]

@@ -13,24 +13,28 @@ def archived_metadata(archive_items: DataFrame) -> DataFrame:
     The archive answers ``{}`` for an unknown item. Anything but a JSON object means that we do
     not know what it holds. Names without a text or a list of texts are left out.
     """
-    parsed = F.col("_parsed")
-    names = F.array_distinct(F.map_keys(parsed))
-    listed = F.map_from_arrays(names, F.transform(names, lambda name: _as_list(parsed[name])))
-    return archive_items.select(
-        "item", once(parse_json_strictly("metadata", "map<string, variant>")).alias("_parsed")
-    ).select(
+    parsed = parse_json_strictly("metadata", "map<string, variant>")
+    lists = F.transform_values(parsed, lambda _, value: _as_list(value))
+    known = F.col("known")
+    # JSON may repeat a name, which a map must not.
+    names = F.array_distinct(F.map_keys(known))
+    unique = F.map_from_arrays(names, F.transform(names, lambda name: known[name]))
+    return archive_items.select("item", once(lists).alias("known")).select(
         "item",
-        parsed.isNull().alias("lookup_failed"),
-        is_true(F.size(parsed) > 0).alias("exists"),
-        F.map_filter(listed, lambda _, values: F.size(values) > 0).alias("archived"),
+        known.isNull().alias("lookup_failed"),
+        is_true(F.size(known) > 0).alias("exists"),
+        F.map_filter(unique, lambda _, values: F.size(values) > 0).alias("archived"),
     )
 
 
 def _as_list(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
     single = F.array_remove(F.array(value.try_cast("string")), "")
-    several = F.array_compact(value.try_cast("array<string>"))
-    return F.when(kind == "STRING", single).when(kind == "ARRAY<STRING>", several)
+    all_texts = F.forall(value.try_cast("array<variant>"), _is_text)
+    return F.when(_is_text(value), single).when(all_texts, value.try_cast("array<string>"))
+
+
+def _is_text(value: Column) -> Column:
+    return F.to_json(value).startswith('"')
 
 
 def archived_files(archive_items: DataFrame) -> DataFrame:

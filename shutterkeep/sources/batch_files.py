@@ -1,5 +1,7 @@
 """The files that download clients are handed: a URL list and a manifest for each batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from shutterkeep.functions.encoding import csv_record
 from shutterkeep.functions.layout import numbered_path, numbered_path_of
 from shutterkeep.functions.text import replace_each
 from shutterkeep.operators.attribution import MANIFEST_COLUMNS
-from shutterkeep.sources.files import files_in, ordered_lines
+from shutterkeep.sources.files import files_in, ordered_lines, write_text_files
+from shutterkeep.sources.manifests import METADATA_FILE, URLS_FILE
 
 _BATCHES = "/batches/"
 
@@ -22,24 +25,29 @@ def batch_folder_of(out_dir: str, start_offset: int) -> str:
     return f"{out_dir}{_BATCHES}{numbered_path_of(start_offset)}"
 
 
-def url_list() -> Column:
-    """Aggregate a batch into its list of URLs, one per line in id order."""
-    return ordered_lines("id", replace_each("original_url", {"\n": "%0A", "\r": "%0D"}))
-
-
-def manifest_lines() -> Column:
-    """Aggregate a batch into the records of its CSV manifest, header first."""
-    records = ordered_lines("id", csv_record(*MANIFEST_COLUMNS))
-    return F.array_prepend(records, ",".join(MANIFEST_COLUMNS))
+def write_batch_files(
+    batches: DataFrame, root: str, names: Sequence[str], folder: Column | None = None
+) -> DataFrame:
+    """Write each batch's ``urls.txt``, ``metadata.csv`` or both, with its rows by ``position``.
 
-
-def batch_files(batches: DataFrame, folder: Column, contents: dict[str, Column]) -> DataFrame:
-    """One row per batch and file, with ``batch_id``, ``path`` and ``lines``.
-
-    ``folder`` says where a row's batch goes, and ``contents`` maps file names to aggregates.
+    ``folder`` says where under ``root`` a row's batch goes, if not to ``batch_folder``. Returns the
+    ``batch_id`` and ``path`` of every file.
     """
-    gathered = batches.groupBy("batch_id", folder.alias("folder")).agg(
-        F.array(*contents.values()).alias("contents")
+    line_of = {
+        URLS_FILE: replace_each("original_url", {"\n": "%0A", "\r": "%0D"}),
+        METADATA_FILE: csv_record(*MANIFEST_COLUMNS),
+    }
+    rendered = batches.select(
+        "position",
+        "batch_id",
+        (batch_folder() if folder is None else folder).alias("folder"),
+        F.struct(*(line_of[name].alias(name) for name in names)).alias("lines"),
+    )
+    gathered = rendered.groupBy("batch_id").agg(
+        F.first("folder").alias("folder"), ordered_lines("position", F.col("lines")).alias("lines")
     )
-    lines = {name: F.col("contents")[place] for place, name in enumerate(contents)}
-    return gathered.select("batch_id", files_in(F.col("folder"), lines))
+    contents = {name: F.col("lines")[name] for name in names}
+    if METADATA_FILE in names:
+        header = ",".join(MANIFEST_COLUMNS)
+        contents[METADATA_FILE] = F.array_prepend(contents[METADATA_FILE], header)
+    return write_text_files(gathered.select("batch_id", files_in(F.col("folder"), contents)), root)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterkeep.functions.columns import ColumnLike, is_true, once
+from shutterkeep.functions.columns import ColumnLike, as_column, is_true, once
 from shutterkeep.functions.encoding import percent_decode
 from shutterkeep.functions.licenses import license_code
 from shutterkeep.functions.text import non_empty, to_number
@@ -29,7 +29,8 @@ def strict_fields(line: ColumnLike) -> Column:
 
 def lenient_fields(line: ColumnLike) -> Column:
     """Split at runs of spaces too, which rescues lines whose tabs were expanded in transit."""
-    return F.split(line, "\t| {2,}")
+    spaced = as_column(line).contains("  ")
+    return F.when(spaced, F.split(line, "\t| {2,}")).otherwise(strict_fields(line))
 
 
 def download_url(fields: ColumnLike) -> Column:

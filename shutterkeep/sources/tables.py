@@ -53,3 +53,8 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    """The tasks, log lines or manifests of one kind."""
+    return rows.where(rows["kind"] == kind)

@@ -67,7 +67,5 @@ def _unescape(field: Column) -> Column:
     """Splitting at escaped backslashes first keeps them from starting another escape."""
     plain = {escape: character for character, escape in _ESCAPES.items()}
     pieces = F.transform(F.split(field, r"\\\\"), lambda piece: replace_each(piece, plain))
-    return (
-        F.when(~field.contains("\\"), field)
-        .when(field != NULL_FIELD, F.array_join(pieces, "\\"))
-    )
+    unescaped = F.when(field != NULL_FIELD, F.array_join(pieces, "\\"))
+    return F.when(field.contains("\\"), unescaped).otherwise(field)

@@ -11,13 +11,11 @@ from shutterkeep.operators.catalog import drop_videos
 from shutterkeep.operators.downloads import RUNNING, fetch_status
 from shutterkeep.operators.keyed import last_per_key
 from shutterkeep.operators.skew import lookup
-from shutterkeep.operators.tasks import of_kind
 from shutterkeep.scratch import materialize
-from shutterkeep.sources.batch_files import batch_files, batch_folder, url_list
+from shutterkeep.sources.batch_files import batch_folder, write_batch_files
 from shutterkeep.sources.error_log import error_events
-from shutterkeep.sources.files import write_text_files
 from shutterkeep.sources.manifests import URLS_FILE
-from shutterkeep.sources.tables import read_table, stream_table
+from shutterkeep.sources.tables import of_kind, read_table, stream_table
 from shutterkeep.streaming.runner import catch_up
 from shutterkeep.warehouse import Warehouse
 
@@ -58,7 +56,7 @@ def stream_vend_batches(
             )
         )
         folder = F.concat_ws("/", batch_folder(), "list_no")
-        write_text_files(batch_files(rows, folder, {URLS_FILE: url_list()}), warehouse.root)
+        write_batch_files(rows, warehouse.root, [URLS_FILE], folder)
         handed_out.append(rows)
 
     queue = stream_table(spark, data_dir, "photos", files_per_batch).select("id", "original_url")
@@ -155,10 +153,9 @@ def stream_stalled_downloads(
     )
     catch_up(warehouse, "stalled_downloads", answers, decide)
     if feeds_ended:
-        waiting = read_table(spark, data_dir, "downloads").join(
-            verdicts.read(), "photo_id", "left_anti"
-        )
-        arrived = warehouse.read("fetched_images").select(*_ANSWER).distinct()
+        ledger = read_table(spark, data_dir, "downloads")
+        waiting = ledger.join(verdicts.read(), "photo_id", "left_anti")
+        arrived = read_table(spark, data_dir, "fetched_images").select(*_ANSWER).distinct()
         decide(_with_answers(waiting, arrived, patience))
     return verdicts.read()
 

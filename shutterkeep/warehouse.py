@@ -1,7 +1,7 @@
 """What a job reads and where it writes."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._out_dir = out_dir
+        self._root = None if out_dir is None else Folder(spark, out_dir).uri
+        self._lock = Lock()
 
-    @cached_property
+    @property
     def root(self) -> str:
-        """The output folder."""
-        if self._out_dir is None:
-            return scratch_folder(self.spark)
-        return Folder(self.spark, self._out_dir).uri
+        """The output folder. That of a trial run is made when a step first needs it."""
+        with self._lock:
+            if self._root is None:
+                self._root = scratch_folder(self.spark)
+            return self._root
 
     def read(self, name: str) -> DataFrame:
         """An input table, with the changes that earlier jobs made to it."""
-        if self._out_dir is None:
+        if self._root is None:
             return read_table(self.spark, self.data_dir, name)
         return self.maintained(name).read()
 

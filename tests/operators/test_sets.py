@@ -30,6 +30,15 @@ def test_containment_misses_nothing_however_deep_the_keys(stressed, monkeypatch,
     ]
 
 
+def test_containment_reads_very_long_texts_and_queries_whole(spark):
+    long = [f"word{number}" for number in range(20_000)]
+    pairs = containment.join_contained(
+        spark.createDataFrame([(1, long), (2, long[:-1])], "text_id int, words array<string>"),
+        spark.createDataFrame([(1, long), (2, long[-1:])], "query_id int, words array<string>"),
+    )
+    assert rows_of(pairs) == [(1, 1), (1, 2)]
+
+
 @pytest.mark.parametrize("contenders", [2, 20])
 def test_cover_equals_one_pick_at_a_time(spark, monkeypatch, contenders):
     monkeypatch.setattr(cover, "CONTENDERS", contenders)

@@ -207,3 +207,16 @@ def test_exported_journals_are_collected_again_unchanged(spark, tables, tmp_path
     assert rows_of(entries, "seq", "folder", "file") == [
         (1, "/s", "b c"), (2, "/s", "a"), (3, "/s", "d")
     ]
+
+
+def test_an_item_with_very_many_rows_is_planned_whole(spark, tables):
+    rows = "".join(f"\n,{number},,,subject {number}" for number in range(30_000))
+    data_dir = tables(
+        manifests=[
+            ("/s", "metadata", f"item,file,mediatype,collection,subject\nbig,,image,c{rows}")
+        ],
+        file_listing=[(f"/s/{number}", 2, 5) for number in range(30_000)],
+    )
+    plan = store_upload_plan(Warehouse(spark, data_dir), UploadOptions())
+    totals = plan.selectExpr("max(request_no)", "sum(size_hint)", "max(size(headers))")
+    assert rows_of(totals) == [(30_000, 60_000, 30_007)]

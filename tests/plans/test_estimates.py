@@ -37,7 +37,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             count(DISTINCT photo_id), count(DISTINCT owner)
         FROM (SELECT *, coalesce(license::VARCHAR, 'unknown') AS label FROM harvested)
         WHERE photo_id IS NOT NULL AND priority > 0
-        GROUP BY CUBE (source, label) HAVING count(*) > 0
+        GROUP BY CUBE (source, label)
         """,
     )
     estimated = rows_of(catalog.approx_catalog_counts(spark, data_dir))
