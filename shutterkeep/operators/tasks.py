@@ -15,6 +15,12 @@ from shutterkeep.operators.intervals import gaps_between
 from shutterkeep.operators.keyed import first_per_key
 from shutterkeep.operators.skew import lookup
 
+# What tells one search from another, by kind of task.
+PARAMETERS = {
+    "prefix": ["characters", "license"],
+    "slice": ["start_date", "end_date"],
+    "term": ["query"],
+}
 CURSOR = ("worker", "page_total", "page_current")
 # The upload times to harvest, in epoch seconds: from the end of the dump up to, but without, stop.
 HARVEST_START = 1_398_683_777

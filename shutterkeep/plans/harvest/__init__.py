@@ -22,6 +22,7 @@ from shutterkeep.plans.harvest.searches import (
     search_by_term,
 )
 from shutterkeep.plans.harvest.seeding import (
+    activate_seeded_tasks,
     frequent_search_terms,
     query_log_triage,
     seed_prefix_tasks,
@@ -38,6 +39,7 @@ from shutterkeep.plans.harvest.storing import (
 )
 
 __all__ = [
+    "activate_seeded_tasks",
     "adaptive_slices",
     "api_quota_usage",
     "flatten_search_pages",

@@ -1,7 +1,5 @@
 """Setting up the searches that a harvest runs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from shutterkeep.operators.skew import lookup
 from shutterkeep.operators.tasks import (
     HARVEST_START,
     HARVEST_STOP,
+    PARAMETERS,
     SLICE_SECONDS,
     fresh_cursor,
     keep_progress,
@@ -26,7 +25,7 @@ from shutterkeep.operators.terms import (
     term_of_line,
     unique_lines,
 )
-from shutterkeep.plans.loading import append_numbered
+from shutterkeep.plans.loading import append_numbered, append_unseen
 from shutterkeep.sources.tables import of_kind
 from shutterkeep.sources.text_files import read_lines
 from shutterkeep.warehouse import Warehouse
@@ -39,7 +38,7 @@ def seed_prefix_tasks(spark: SparkSession, data_dir: str, out_dir: str | None =
     Searches that are already under way keep their cursor.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return _seed(warehouse, "prefix", license_prefix_grid(spark), ["characters", "license"])
+    return _seed(warehouse, "prefix", license_prefix_grid(spark))
 
 
 def seed_slice_tasks(
@@ -57,13 +56,14 @@ def seed_slice_tasks(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     grid = time_slices(spark, start, stop, stride)
-    return _seed(warehouse, "slice", grid, ["start_date", "end_date"])
+    return _seed(warehouse, "slice", grid)
 
 
-def _seed(warehouse: Warehouse, kind: str, grid: DataFrame, parameters: Sequence[str]) -> DataFrame:
+def _seed(warehouse: Warehouse, kind: str, grid: DataFrame) -> DataFrame:
+    parameters = PARAMETERS[kind]
     seeded = keep_progress(grid, of_kind(warehouse.read("search_tasks"), kind), parameters)
-    table = warehouse.table(f"{kind}_tasks", seeded.schema.toDDL())
-    table.append(seeded.join(table.read(), list(parameters), "left_anti"))
+    table = warehouse.table(f"{kind}_tasks", seeded.limit(0))
+    table.append(seeded.join(table.read(), parameters, "left_anti"))
     return table.read()
 
 
@@ -99,6 +99,23 @@ def seed_term_tasks(
     return table.read()
 
 
+def activate_seeded_tasks(
+    spark: SparkSession, data_dir: str, out_dir: str, *, kind: str
+) -> DataFrame:
+    """Put the seeded searches of one ``kind`` into ``search_tasks``, where workers take them from.
+
+    Seeding is a step of its own so that a person can look a list over before it costs any calls.
+    Returns the tasks added; searches that already have a task are left out.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    seeded = warehouse.stored(f"{kind}_tasks")
+    tasks = seeded.withColumn("kind", F.lit(kind))
+    identity, seed_order = ["kind", *PARAMETERS[kind]], seeded.columns[:1]
+    return append_unseen(
+        warehouse.maintained("search_tasks"), tasks, identity, seed_order, "task_id"
+    )
+
+
 def top_up_term_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a task for every logged term that has none, ignoring case, the most searched first.
 

@@ -140,15 +140,19 @@ def flatten_search_pages(
 
 
 def known_photo_prefilter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rebuild: bool = True
 ) -> DataFrame:
     """Store ``known_photo_filter``, a Bloom filter of the catalog, and test found photos on it.
 
     A photo whose ``maybe_known`` is false is certainly new and needs no lookup in the catalog.
+    While that is unchanged, ``rebuild=False`` uses the stored filter without reading it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    bloom = build_bloom_filter(warehouse.read("photos"), "photo_id")
-    stored = warehouse.publish("known_photo_filter", bloom)
+    if rebuild:
+        bloom = build_bloom_filter(warehouse.read("photos"), "photo_id")
+        stored = warehouse.publish("known_photo_filter", bloom)
+    else:
+        stored = warehouse.stored("known_photo_filter")
     entries = page_entries(parse_pages(distinct_pages(warehouse.read("search_pages"))))
     found = storable_entries(entries).groupBy("photo_id").agg(F.count("*").alias("entries"))
     return with_bloom_test(found, "photo_id", stored, "maybe_known")

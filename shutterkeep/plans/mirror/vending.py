@@ -11,9 +11,12 @@ from shutterkeep.operators.intervals import count_ids_in_ranges, missing_ids
 from shutterkeep.operators.keyed import highest
 from shutterkeep.operators.mirror import fetch_plan
 from shutterkeep.operators.ordering import assign_ids, limit_offset, previous, with_running
+from shutterkeep.plans.loading import queue_table
 from shutterkeep.sources.batch_files import write_batch_files
 from shutterkeep.sources.files import ordered_lines, write_text_files
 from shutterkeep.sources.manifests import METADATA_FILE, URLS_FILE
+from shutterkeep.sources.stored import StoredTable
+from shutterkeep.sources.tables import SCHEMAS
 from shutterkeep.sources.text_files import tsv_line
 from shutterkeep.warehouse import Warehouse
 
@@ -29,15 +32,25 @@ def vend_url_batches(
     *,
     size: int = BATCH_SIZE,
     hold_open_batch: bool = False,
+    dump_queue: bool = False,
 ) -> DataFrame:
     """Hand out the queue from the download cursor onward, as one URL list per range of ids.
 
     Given an offset, ``batch_folder_of`` finds that one list and ``id_range_batch`` reads its rows.
     The cursor moves only once all lists are in place, so a stopped run is simply repeated. While
     the queue still grows, use ``hold_open_batch``: it keeps back the last range until its ids have
-    all been given out.
+    all been given out. With ``dump_queue``, the queue that ``dump_import`` began is handed out in
+    place of the catalog, from a cursor of its own.
     """
-    batches = _vend(Warehouse(spark, data_dir, out_dir), [URLS_FILE], size, hold_open_batch)
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    if dump_queue:
+        queue, root = queue_table(warehouse).read(), f"{warehouse.root}/dump_queue"
+        offsets = warehouse.table("queue_offsets", SCHEMAS["vend_offsets"])
+    else:
+        queue, root = warehouse.read("photos"), warehouse.root
+        offsets = warehouse.maintained("vend_offsets")
+    batches = _waiting_batches(queue, offsets, size, hold_open_batch)
+    _move_cursor(offsets, write_batch_files(batches, root, [URLS_FILE]), size)
     return batches.select(
         "id", "batch_id", "start_offset", "end_offset", "position", "original_url"
     )
@@ -56,23 +69,30 @@ def vend_manifest_batches(
     The manifest credits every photo, so a client can send what it fetches straight to the archive.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    batches = _vend(warehouse, [METADATA_FILE, URLS_FILE], size, hold_open_batch)
+    offsets = warehouse.maintained("vend_offsets")
+    # Manifest rows are several times as wide as catalog rows, so they are made after the shuffle.
+    batches = build_manifest(
+        _waiting_batches(warehouse.read("photos"), offsets, size, hold_open_batch)
+    )
+    written = write_batch_files(batches, warehouse.root, [METADATA_FILE, URLS_FILE])
+    _move_cursor(offsets, written, size)
     return batches.select("id", "batch_id", *MANIFEST_COLUMNS, "original_url")
 
 
-def _vend(
-    warehouse: Warehouse, file_names: list[str], size: int, hold_open_batch: bool
+def _waiting_batches(
+    queue: DataFrame, offsets: StoredTable, size: int, hold_open_batch: bool
 ) -> DataFrame:
-    offsets = warehouse.maintained("vend_offsets")
-    last_log_id, start = latest_offset(offsets.read())
-    waiting = warehouse.read("photos").where(F.col("id") >= start)
+    _, start = latest_offset(offsets.read())
+    waiting = queue.where(F.col("id") >= start)
     if hold_open_batch:
         closed_batches = (highest(waiting, "id") + 1 - start) // size
         waiting = waiting.where(F.col("id") < start + closed_batches * size)
-    # Manifest rows are several times as wide as catalog rows, so they are made after the shuffle.
-    batches = build_manifest(assign_batches(waiting, size, start))
+    return assign_batches(waiting, size, start)
 
-    written = write_batch_files(batches, warehouse.root, file_names)
+
+def _move_cursor(offsets: StoredTable, written: DataFrame, size: int) -> None:
+    """Log the end offset of every written batch, in batch order."""
+    last_log_id, start = latest_offset(offsets.read())
     steps = written.select((F.col("batch_id") + 1).alias("step")).distinct()
     offsets.append(
         steps.select(
@@ -80,7 +100,6 @@ def _vend(
             (F.col("step") * size + start).alias("ids_offset"),
         )
     )
-    return batches
 
 
 def fetch_script_plan(

@@ -5,7 +5,6 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shutterkeep.scratch import scratch_folder
 from shutterkeep.sources.folders import Folder
@@ -60,6 +59,15 @@ class Warehouse:
         """Store a new version of a derived table, and return it as stored."""
         return self.table(name, rows).replace(rows)
 
+    def stored(self, name: str, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows that jobs have written to a table. One that is upserted needs its ``keys``."""
+        folder = Folder(self.spark, f"{self.root}/tables/{name}")
+        finished = folder.find("*/_SUCCESS")
+        if not finished:
+            raise FileNotFoundError(f"no job has written {folder.uri} yet")
+        last_load = self.spark.read.parquet(f"{folder.uri}/{finished[-1].partition('/')[0]}")
+        return self.table(name, last_load.limit(0), keys).read()
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Set rows aside for a person to look at. Each run gets a numbered folder of its own."""
         return StoredTable(f"{self.root}/reports/{name}", rows).replace(rows)
@@ -70,6 +78,5 @@ class Warehouse:
         return f"{parent.uri}/{parent.next_number()}"
 
     def _no_rows(self, schema: str) -> DataFrame:
-        fields = StructType.fromDDL(schema).fields
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(0).select(*columns).where(F.lit(False))
+        no_row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+        return self.spark.range(0).select(no_row).select("row.*").where(F.lit(False))

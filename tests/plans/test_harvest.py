@@ -4,6 +4,7 @@ from shutterkeep.plans import catalog, harvest
 from shutterkeep.warehouse import Warehouse
 from tests.support import (
     Stop,
+    add_file,
     at,
     entry,
     harvested,
@@ -165,3 +166,20 @@ def test_tasks_with_missing_pages_are_reopened_once(spark, tables, out_dir):
     reopened = harvest.reopen_incomplete_tasks(spark, data_dir, out_dir)
     assert rows_of(reopened) == [(1, "done", 2, 2), (3, "abandoned", 0, 1)]
     assert harvest.reopen_incomplete_tasks(spark, data_dir, out_dir).isEmpty()
+
+
+def test_seeded_searches_become_tasks_once(spark, tables, out_dir):
+    data_dir = tables(search_tasks=[task(7, "slice", start_date=10, end_date=19)])
+    with pytest.raises(FileNotFoundError, match="slice_tasks"):
+        harvest.activate_seeded_tasks(spark, data_dir, out_dir, kind="slice")
+    harvest.seed_slice_tasks(spark, data_dir, out_dir, start=0, stop=30, stride=10)
+    added = harvest.activate_seeded_tasks(spark, data_dir, out_dir, kind="slice")
+    assert rows_of(added, "task_id", "start_date", "page_current") == [(8, 0, 1), (9, 20, 1)]
+    assert harvest.activate_seeded_tasks(spark, data_dir, out_dir, kind="slice").isEmpty()
+
+
+def test_a_later_harvest_is_filtered_without_the_catalog(spark, tables, tmp_path, out_dir):
+    harvest.known_photo_prefilter(spark, tables(photos=[photo(1, 10)]), out_dir)
+    add_file(tmp_path / "later", "search_pages", [page(1, 1, [entry(10), entry(11)])])
+    found = harvest.known_photo_prefilter(spark, str(tmp_path / "later"), out_dir, rebuild=False)
+    assert rows_of(found, "photo_id", "maybe_known") == [(10, True), (11, False)]

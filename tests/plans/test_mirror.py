@@ -5,7 +5,7 @@ import pytest
 
 from shutterkeep.operators.attribution import MANIFEST_COLUMNS
 from shutterkeep.operators.batches import id_range_batch
-from shutterkeep.plans import mirror
+from shutterkeep.plans import catalog, mirror
 from shutterkeep.sources.batch_files import batch_folder_of
 from shutterkeep.warehouse import Warehouse
 from tests.support import (
@@ -13,6 +13,7 @@ from tests.support import (
     Stop,
     at,
     attempt,
+    dump_line,
     error_line,
     files_under,
     photo,
@@ -151,3 +152,12 @@ def test_only_lost_photos_are_handed_out_again(spark, tables, out_dir):
     )
     mirror.requeue_missing_photos(spark, data_dir, out_dir)
     assert listed_urls(f"{out_dir}/retries/0000000001", 1) == [url_of(2), url_of(3)]
+
+
+def test_an_imported_dump_can_be_handed_out(spark, tmp_path, out_dir):
+    dump = tmp_path / "dump.txt"
+    dump.write_text(f"{dump_line(9, 'first')}\n{dump_line(3, 'second')}")
+    catalog.dump_import(spark, str(dump), out_dir)
+    mirror.vend_url_batches(spark, str(tmp_path), out_dir, dump_queue=True)
+    assert listed_urls(f"{out_dir}/dump_queue", 1) == ["first", "second"]
+    assert mirror.vend_url_batches(spark, str(tmp_path), out_dir, dump_queue=True).isEmpty()
