@@ -21,7 +21,7 @@ from shutterkeep.operators.catalog import (
     unify_tables,
 )
 from shutterkeep.operators.items import generated_rows, group_items, merged_metadata
-from shutterkeep.operators.keyed import last_per_key
+from shutterkeep.operators.payloads import with_latest_attempt
 from shutterkeep.operators.skew import lookup
 from shutterkeep.operators.uploads import (
     UploadOptions,
@@ -141,8 +141,8 @@ def _batch_manifests(photos: DataFrame) -> DataFrame:
 
 def _stage(manifest: DataFrame, fetched: DataFrame, root: str) -> None:
     write_batch_files(manifest, root, [METADATA_FILE], F.col("folder"))
-    payloads = last_per_key(
-        fetched.select("original_url", "seq", "content"), ["original_url"], ["seq"]
-    )
     paths = manifest.select("original_url", join_path("folder", "file").alias("path"))
-    write_files(lookup(paths, payloads, ["original_url"], "inner").select("path", "content"), root)
+    payloads = fetched.select("original_url", "seq", "content")
+    write_files(
+        with_latest_attempt(paths, payloads, "original_url").select("path", "content"), root
+    )

@@ -20,8 +20,8 @@ from shutterkeep.operators.downloads import (
     store_blobs,
     unstarted_photos,
 )
-from shutterkeep.operators.keyed import last_per_key
 from shutterkeep.operators.ordering import rank_within
+from shutterkeep.operators.payloads import latest_attempts, with_latest_attempt
 from shutterkeep.operators.skew import lookup
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.files import scan_files, with_md5, write_files
@@ -60,10 +60,9 @@ def ledger_download_run(
     attempts = warehouse.read("fetched_images").select(
         "photo_id", "seq", F.col("downloader").alias("fetched_by"), "fetched_at", "content"
     )
-    fetched = due_photos(catalog.read(), ledger.read()).join(
-        last_per_key(attempts, ["photo_id"], ["seq"]), "photo_id"
-    )
-    blobs = fetched.select(
+    due = due_photos(catalog.read(), ledger.read())
+    answered = materialize(due.join(attempts.select("photo_id").distinct(), "photo_id"))
+    blobs = with_latest_attempt(answered, attempts, "photo_id").select(
         "photo_id",
         "original_url",
         F.coalesce("downloader", "fetched_by").alias("downloader"),
@@ -102,7 +101,7 @@ def mirror_store_images(
     images = attempts.where(F.col("reason").isNull()).select(
         "name", "seq", "original_url", "content"
     )
-    latest = last_per_key(images, ["name"], ["seq"]).withColumn("path", mirror_path("name"))
+    latest = latest_attempts(images, "name", attempts).withColumn("path", mirror_path("name"))
     receipts = write_files(latest, warehouse.root).withColumnRenamed("error", "reason")
 
     outcome = ["seq", "original_url", "reason"]

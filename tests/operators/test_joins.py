@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shutterkeep.operators import keyed, skew
+from shutterkeep.operators import keyed, payloads, skew
 from tests.support import rows_of
 
 
@@ -60,3 +60,15 @@ def test_insert_ignore_keeps_existing_then_earliest_rows_and_can_be_repeated(loa
 
 def test_ignored_keys_are_what_insert_ignore_drops(load):
     assert rows_of(keyed.ignored_keys(*load, ["key"])) == [(1, 1, True, 1), (2, 2, False, 1)]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_the_latest_attempts_are_the_same_with_and_without_broadcast(
+    stressed, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(payloads, "MAX_BROADCAST_KEYS", broadcast_keys)
+    attempts = skewed(stressed, 3, "id long, seq int").dropna()
+    latest = sorted(dict(rows_of(attempts)).items())
+    assert rows_of(payloads.latest_attempts(attempts, "id", attempts)) == latest
+    wanted = payloads.with_latest_attempt(stressed.range(10), attempts, "id")
+    assert rows_of(wanted) == [row for row in latest if row[0] < 10]
