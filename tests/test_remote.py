@@ -2,10 +2,14 @@
 
 import json
 import uuid
+from contextlib import nullcontext
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from time import monotonic
+from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -54,6 +58,24 @@ def test_urls_from_data_cannot_read_local_files():
     assert not send_over_http(Request("GET", Path(__file__).as_uri())).ok
 
 
+def test_http_requests_carry_utf8_headers_and_stream_their_body(monkeypatch):
+    def echo(prepared, timeout):
+        body = prepared.get_header("Title") + b"".join(prepared.data)
+        return nullcontext(SimpleNamespace(status=201, read=lambda: body))
+
+    monkeypatch.setattr("urllib.request.urlopen", echo)
+    request = Request("PUT", "https://up/a", {"title": "海"}, lambda: [b"1", b"2"])
+    assert send_over_http(request) == Response(201, "海12".encode())
+
+
+@pytest.mark.parametrize(
+    ("trouble", "status"), [(HTTPError("", 503, "", {}, None), 503), (TimeoutError(), NO_ANSWER)]
+)
+def test_http_trouble_becomes_a_status(monkeypatch, trouble, status):
+    monkeypatch.setattr("urllib.request.urlopen", Mock(side_effect=trouble))
+    assert send_over_http(Request("GET", "https://h/a")).status == status
+
+
 def parameters_of(url):
     return dict(parse_qsl(urlsplit(url).query))
 
