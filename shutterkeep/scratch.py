@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,7 @@ _SCRATCH_FORMAT = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("scratch folders in scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +36,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that lasts until the application ends."""
+    """Make a new shared folder that lasts until its ``scratch_scope`` or the application ends."""
     folder = Folder(spark, f"{shared_folder(spark)}/shutterkeep-{uuid.uuid4().hex}")
     folder.create_temporary()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders that the block makes as soon as it ends.
+
+    Yields a ``materialize`` for the results that have to outlive the block.
+    """
+    keep = partial(copy_context().run, materialize)
+    folders: list[Folder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.remove_temporary()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and continue from a scratch table that holds the result.
 

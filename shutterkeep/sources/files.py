@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote
 
@@ -48,17 +49,30 @@ class FileTree:
 
     def write(self, path: str, content: bytes) -> None:
         """Write a file completely or not at all. An equal file is left alone, mtime included."""
-        if not path.startswith("/") or {"", ".", ".."} & set(path[1:].split("/")):
-            raise ValueError(f"not a plain path: {path!r}")
-        target = self._root + path
-        existing = self._files.get_file_info(target)
+        existing = self._files.get_file_info(self._target(path))
         if existing.size == len(content) and b"".join(self.chunks(path)) == content:
             return
+        with self.create(path) as sink:
+            sink.write(content)
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """Write one file as a stream. It appears only if the block ends without an error."""
+        target = self._target(path)
         self._files.create_dir(posixpath.dirname(target))
         with self._files.open_output_stream(self._pending, compression=None) as sink:
-            sink.write(content)
+            yield sink
         self._files.move(self._pending, target)
 
+    def open(self, path: str) -> pa.NativeFile:
+        """Read a file's bytes as a stream."""
+        return self._files.open_input_stream(self._root + path, compression=None)
+
+    def _target(self, path: str) -> str:
+        if not path.startswith("/") or {"", ".", ".."} & set(path[1:].split("/")):
+            raise ValueError(f"not a plain path: {path!r}")
+        return self._root + path
+
     @cached_property
     def _pending(self) -> str:
         """Where this task completes its files. A folder of its own avoids lock contention."""
@@ -68,7 +82,7 @@ class FileTree:
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's content, piece by piece."""
-        with self._files.open_input_stream(self._root + path, compression=None) as source:
+        with self.open(path) as source:
             while chunk := source.read(_CHUNK_BYTES):
                 yield chunk
 

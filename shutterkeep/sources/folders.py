@@ -13,6 +13,7 @@ class Folder:
         location = self._new_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(location)
+        self._temporary = False
 
     @property
     def uri(self) -> str:
@@ -36,3 +37,12 @@ class Folder:
             raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder now. Only the object that created it may do so."""
+        if not self._temporary:
+            raise PermissionError(f"{self.uri} was not created as a temporary folder")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+        self._temporary = False

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. If one fails, the others finish before the error is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]
