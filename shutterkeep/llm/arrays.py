@@ -68,7 +68,8 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
 
 def parcels(addresses: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Pack many tiny rows into one row per ``address``, which is far cheaper to shuffle."""
-    order = np.argsort(addresses, kind="stable")
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
     starts = np.flatnonzero(run_starts(addresses[order]))
     packed = {
         name: pa.array([run.tobytes() for run in np.split(column[order], starts)[1:]], pa.binary())

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterkeep.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from shutterkeep.llm.html_extraction import extract_main_text
+from shutterkeep.llm.jaccard import jaccard_components
 from shutterkeep.llm.line_dedup import drop_boilerplate_lines
 from shutterkeep.llm.mixing import mix_sources
 from shutterkeep.llm.quality import BASE_RULES, apply_quality_rules
@@ -68,6 +70,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return jaccard_components(read_corpus(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source weighs the square root of its text's length."""
     mixed = mix_sources(read_corpus(spark, data_dir, "documents"), size=F.octet_length("text"))
