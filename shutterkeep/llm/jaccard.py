@@ -32,6 +32,7 @@ from shutterkeep.llm.signature_groups import (
 from shutterkeep.operators.components import connected_components
 from shutterkeep.operators.skew import lookup
 from shutterkeep.scratch import materialize, scratch_scope
+from shutterkeep.session import default_settings
 from shutterkeep.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +44,8 @@ TILE_WEIGHT = 500_000
 _SET_WEIGHT = 1_000
 _SIZE_CLASS_RATIO = 1.05
 _SEVERAL = -1
+# Every step is stored, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class SimilarDocuments(NamedTuple):
@@ -74,7 +77,7 @@ def jaccard_components(
     texts, and a row with a null key has no links and a null component. An empty table gives an
     empty result, and other columns are ignored.
     """
-    with scratch_scope() as keep:
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES), scratch_scope() as keep:
         join = _Join(docs, key, text, threshold, width, tile_weight)
         large = join.members.where(F.col("tiles") > 1)
         links = join.links(_cut(join.members, 0).unionByName(_cut(large, 1)), spanning=True)
@@ -104,7 +107,7 @@ def jaccard_pairs(
 
     Near copies have as many links as pairs, so prefer components where huge families may occur.
     """
-    with scratch_scope() as keep:
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES), scratch_scope() as keep:
         join = _Join(docs, key, text, threshold, width, tile_weight)
         large = join.members.where(F.col("tiles") > 1)
         tiles = _cut(join.members.where(F.col("tiles") == 1), 0)
