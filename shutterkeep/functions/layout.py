@@ -6,10 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ColumnLike, as_column
-from shutterkeep.functions.urls import name_number
+from shutterkeep.functions.encoding import percent_decode, percent_encode
+from shutterkeep.functions.text import replace_each
+from shutterkeep.functions.urls import is_writable_name, name_number
 
 MIRROR_ROOT = "/mirror/"
 STORE_ROOT = "/store/"
+# Folder names with NUL, with one of our escape marks, or equal to that of a file which we write.
+_RESERVED_SEGMENT = r"\x00|\A%[=+.]|\A(_incoming|(metadata|tasks)\.csv|urls\.txt|\d{9,}\.jnl)\z"
 
 
 class Layout(Enum):
@@ -79,11 +83,32 @@ def resolve_path(folder: ColumnLike, file: ColumnLike) -> Column:
 
 
 def output_folder(folder: ColumnLike) -> Column:
-    """A work folder's name as a path that is safe to create beneath an output folder.
+    """A work folder's name as a path beneath an output folder; ``work_folder`` is the inverse.
 
-    Plain absolute names stay readable. Any other name could escape the output folder or clash
-    with a file, so its digest stands in for it.
+    Every legal name stays as it is. Only a segment that could leave the output folder, hide a file
+    of ours or be refused by a file system is percent-encoded, behind ``%=``, and carried on in
+    further levels behind ``%+`` if it is too long. A relative name goes beneath ``/%.``.
     """
     folder = as_column(folder)
-    plain = folder.rlike(r"\A(/[A-Za-z0-9][A-Za-z0-9_-]{0,99}){1,20}\z")
-    return F.when(plain, folder).otherwise(F.concat(F.lit("/by.digest/"), F.sha2(folder, 256)))
+    is_relative = ~folder.startswith("/") & (folder != "")
+    segments = F.split(F.when(is_relative, folder).otherwise(F.substr(folder, F.lit(2))), "/")
+    top = F.when(is_relative, "/%./").when(folder != "", "/")
+    return F.coalesce(F.concat(top, F.array_join(F.transform(segments, _escaped), "/")), folder)
+
+
+def _escaped(segment: Column) -> Column:
+    is_safe = is_writable_name(segment) & ~segment.rlike(_RESERVED_SEGMENT)
+    encoded = replace_each(percent_encode(segment), {".": "%2E"})
+    levels = F.regexp_replace(encoded, "(.{250})(?=.)", "$1/%+")
+    return F.when(is_safe, segment).otherwise(F.concat(F.lit("%="), levels))
+
+
+def work_folder(path: ColumnLike) -> Column:
+    """The name of the work folder that lies at a path."""
+
+    def restored(segment: Column) -> Column:
+        decoded = percent_decode(F.substr(segment, F.lit(3)))
+        return F.when(segment.startswith("%="), decoded).otherwise(segment)
+
+    whole = F.regexp_replace(F.regexp_replace(path, r"\A/%\./", ""), r"(?<=[^/]{252})/%\+", "")
+    return F.array_join(F.transform(F.split(whole, "/"), restored), "/")

@@ -7,7 +7,10 @@ from shutterkeep.functions.images import has_payload
 from shutterkeep.functions.layout import store_path
 from shutterkeep.functions.urls import file_name, is_writable_name
 from shutterkeep.operators.catalog import first_catalog_rows
-from shutterkeep.sources.files import write_files
+from shutterkeep.operators.keyed import last_per_key
+from shutterkeep.operators.payloads import write_payloads
+from shutterkeep.operators.skew import lookup
+from shutterkeep.scratch import materialize
 
 # Ledger statuses.
 RUNNING = -1
@@ -42,15 +45,31 @@ def due_photos(photos: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(F.col("status").isNull() | (F.col("status") == RUNNING)).drop("status")
 
 
-def store_blobs(blobs: DataFrame, root: str) -> DataFrame:
-    """Write each photo's ``content`` into the store, and replace it by ``status`` and ``filepath``.
+def with_latest_seq(rows: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The ledger rows that have an attempt, with its ``seq``; it fills in new rows too."""
+    narrow = attempts.select("photo_id", "seq", F.col("downloader").alias("by"), "fetched_at")
+    return rows.join(last_per_key(narrow, ["photo_id"], ["seq"]), "photo_id").select(
+        "photo_id",
+        "original_url",
+        F.coalesce("downloader", "by").alias("downloader"),
+        F.coalesce("started", "fetched_at").alias("started"),
+        "seq",
+    )
 
-    A write that fails is recorded and does not stop the others.
+
+def store_blobs(photos: DataFrame, attempts: DataFrame, root: str) -> DataFrame:
+    """Write the payload of each photo's ``seq`` into the store; add ``status, filepath, size``.
+
+    A null ``seq`` is a failed fetch. A write that fails is recorded and does not stop the others.
     """
     name = file_name("original_url")
-    path = F.when(has_payload("content") & is_writable_name(name), store_path("photo_id", name))
-    receipts = write_files(blobs.withColumns({"status": fetch_status(), "path": path}), root)
-    written = F.col("error").isNull()
-    status = F.when((F.col("status") == DONE) & ~written, WRITE_ERROR).otherwise(F.col("status"))
-    outcome = {"status": status, "filepath": F.when(written, F.col("path"))}
-    return receipts.withColumns(outcome).drop("path", "error")
+    path = F.when(is_writable_name(name), store_path("photo_id", name))
+    placed = materialize(photos.withColumn("path", path))
+    receipts = write_payloads(placed.where(F.col("seq").isNotNull()), attempts, root)
+    payloads = receipts.where(F.col("size") > 0).select("seq", F.lit(True).alias("fetched"))
+    files = receipts.where(F.col("error").isNull()).select("path", "size")
+    outcomes = lookup(lookup(placed, payloads.distinct(), ["seq"]), files, ["path"])
+    written = F.col("size").isNotNull()
+    status = F.when(written, DONE).when(F.col("fetched"), WRITE_ERROR).otherwise(FETCH_ERROR)
+    results = {"status": status, "filepath": F.when(written, F.col("path"))}
+    return materialize(outcomes.withColumns(results).drop("path", "fetched"))

@@ -5,12 +5,16 @@ inside each task before anything is shuffled.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import is_true
 
+MAX_KEY_RANGES = 32
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -88,3 +92,13 @@ def highest(rows: DataFrame, column: str, default: int = 0) -> int:
     """The largest value of a column, such as the last id in use."""
     value = rows.agg(F.max(column)).first()[0]
     return default if value is None else value
+
+
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold every integer ``key`` of the rows, for scans to skip by."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.width_bucket(key, F.lit(low), F.lit(high + 1.0), MAX_KEY_RANGES)
+    ranges = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges))

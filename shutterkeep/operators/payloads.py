@@ -1,45 +1,56 @@
-"""Choosing among fetch attempts without shuffling more image bytes than necessary.
+"""Taking image bytes from the table of fetch attempts to files, past every sort and shuffle.
 
-Payloads outweigh their keys many thousand times, so a pass over the keys alone is nearly free.
+Payloads outweigh their keys many thousand times. So jobs choose the ``seq`` of each wanted attempt
+from narrow columns, and those choices travel to the scan instead of the payloads to a join.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterkeep.operators.keyed import last_per_key
-from shutterkeep.operators.skew import lookup
-from shutterkeep.scratch import materialize
+from shutterkeep.functions.columns import or_zero
+from shutterkeep.operators.ordering import assign_ids
+from shutterkeep.sources.files import write_files
 
-# The most 64-bit key hashes to broadcast. Beyond that, all attempts are shuffled once.
-MAX_BROADCAST_KEYS = 5_000_000
+# The most choices to broadcast at once. Each is a number and a path of a few hundred bytes.
+MAX_BROADCAST_KEYS = 250_000
 
 
-def latest_attempts(attempts: DataFrame, key: str, all_keys: DataFrame) -> DataFrame:
-    """The attempt with the highest ``seq`` per key. One that has its key to itself stays in place.
+def with_payloads(wanted: DataFrame, attempts: DataFrame) -> Iterator[DataFrame]:
+    """Add the ``content`` of each row's ``seq``, in at least one part. Copies repeat the row.
 
-    ``all_keys`` has a row for every attempt, or more, and can be read without the payloads.
+    Each part broadcasts a bounded run of the rows, and reads just their range of ``seq``. The plan
+    is thus the same at every size.
     """
-    counted = all_keys.groupBy(key).count()
-    repeated = _broadcast_hashes(materialize(counted.where(F.col("count") > 1)), key)
-    if repeated is None:
-        return last_per_key(attempts, [key], ["seq"])
-    is_repeated = F.xxhash64(key) == F.col("_hash")
-    contested = last_per_key(attempts.join(repeated, is_repeated, "left_semi"), [key], ["seq"])
-    return attempts.join(repeated, is_repeated, "left_anti").unionByName(contested)
+    numbered = assign_ids(wanted, ["seq", *wanted.columns], "_rank", start=0)
+    runs = numbered.groupBy(F.floor(F.col("_rank") / MAX_BROADCAST_KEYS))
+    bounds = runs.agg(F.min("_rank"), F.max("_rank"), F.min("seq"), F.max("seq")).collect()
+    for _, first, last, low, high in sorted(bounds) or [(0, 0, -1, 0, -1)]:
+        run = numbered.where(F.col("_rank").between(first, last)).drop("_rank")
+        in_range = attempts.where(F.col("seq").between(low, high)).select("seq", "content")
+        yield in_range.join(F.broadcast(run), "seq")
 
 
-def with_latest_attempt(wanted: DataFrame, attempts: DataFrame, key: str) -> DataFrame:
-    """Join each wanted row to its key's latest attempt. Unwanted payloads stop at the scan.
+def write_payloads(wanted: DataFrame, attempts: DataFrame, root: str) -> DataFrame:
+    """Write the payload of each ``seq`` to its ``path``, now, reading it once.
 
-    ``wanted`` is read several times, and its key must have the same type as that of the attempts.
+    Returns both with the payload's ``size`` and ``md5``, and ``error`` unless the file is in place.
+    An empty payload or a null path is an error.
     """
-    hashes = _broadcast_hashes(wanted, key)
-    if hashes is not None:
-        attempts = attempts.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
-    return lookup(wanted, last_per_key(attempts, [key], ["seq"]), [key], "inner")
-
-
-def _broadcast_hashes(rows: DataFrame, key: str) -> DataFrame | None:
-    """Keys whose hashes collide only cost a needless shuffle; the real key decides afterwards."""
-    hashes = rows.select(F.xxhash64(key).alias("_hash"))
-    return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_KEYS else None
+    size = or_zero(F.length("content")).cast("bigint")
+    content = F.when(size > 0, F.col("content"))
+    measures = {"size": size, "md5": F.md5("content"), "content": content}
+    parts = with_payloads(wanted.select("seq", "path").distinct(), attempts)
+    receipts = reduce(DataFrame.union, (write_files(p.withColumns(measures), root) for p in parts))
+    return receipts.groupBy("seq", "path", "size", "md5").agg(F.max("error").alias("error"))
+
+
+def payload_sizes(attempts: DataFrame, known: DataFrame) -> DataFrame:
+    """``seq`` and ``size`` of the attempts that ``known`` lacks. Older payloads are not read."""
+    unknown = attempts.select("seq").distinct().join(known, "seq", "left_anti")
+    low, high = unknown.agg(F.min("seq"), F.max("seq")).first()
+    size = or_zero(F.length("content")).cast("bigint").alias("size")
+    sizes = attempts.where(F.col("seq").between(low, high)).select("seq", size)
+    return sizes.distinct().join(known, "seq", "left_anti")

@@ -65,13 +65,15 @@ def time_slices(
     )
 
 
-def keep_progress(grid: DataFrame, tasks: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    """Give each search the cursor of the oldest task with its parameters, or mark it ``is_new``."""
-    oldest = first_per_key(tasks.select(*parameters, "task_id", *CURSOR), parameters, ["task_id"])
-    cursor = [F.coalesce(name, fresh).alias(name) for name, fresh in fresh_cursor().items()]
-    return grid.join(oldest, list(parameters), "left").select(
-        *grid.columns, *cursor, F.col("task_id").isNull().alias("is_new")
-    )
+def keep_progress(seeded: DataFrame, tasks: DataFrame, parameters: Sequence[str]) -> DataFrame:
+    """Give each search that has a task the cursor of its oldest one, and clear its ``is_new``."""
+    cursor = F.struct(*CURSOR, F.lit(False).alias("is_new")).alias("_task")
+    oldest = first_per_key(tasks.select(*parameters, "task_id", cursor), parameters, ["task_id"])
+    current = {
+        name: F.when(F.col("_task").isNull(), F.col(name)).otherwise(F.col("_task")[name])
+        for name in (*CURSOR, "is_new")
+    }
+    return seeded.join(oldest, list(parameters), "left").withColumns(current).select(seeded.columns)
 
 
 def page_after_last() -> Column:

@@ -19,6 +19,7 @@ from shutterkeep.operators.skew import lookup
 from shutterkeep.sources.archive_items import archived_files
 from shutterkeep.sources.journal import latest_journal_entries
 
+DERIVE_HEADER = "x-archive-queue-derive"
 REQUEST_COLUMNS = (
     "folder",
     "item",
@@ -166,6 +167,19 @@ def plan_requests(items: DataFrame, due: DataFrame, options: UploadOptions) -> D
     )
 
 
+def metadata_requests(items: DataFrame) -> DataFrame:
+    """One request per ``item`` that overwrites its ``metadata``, with no file and no derive."""
+    request = {
+        "target": F.concat(F.lit("/"), "item"),
+        "content_length": F.lit(0).cast("bigint"),
+        "carries_metadata": F.lit(True),
+        "size_hint": F.lit(None).cast("bigint"),
+        "derive": F.lit(False),
+    }
+    headers = _request_headers(UploadOptions(metadata_action=MetadataAction.REPLACE))
+    return items.withColumns(request).select("item", *request, headers.alias("headers"))
+
+
 def _request_headers(options: UploadOptions) -> Column:
     first = F.col("carries_metadata")
     overwrites = MetadataAction(options.metadata_action) is not MetadataAction.KEEP
@@ -173,7 +187,7 @@ def _request_headers(options: UploadOptions) -> Column:
         "x-amz-auto-make-bucket": F.when(first, "1"),
         "x-archive-ignore-preexisting-bucket": F.when(first & F.lit(overwrites), "1"),
         "x-archive-size-hint": F.col("size_hint").cast("string"),
-        "x-archive-queue-derive": F.when(~F.col("derive"), "0"),
+        DERIVE_HEADER: F.when(~F.col("derive"), "0"),
     }
     candidates = F.array(
         *(

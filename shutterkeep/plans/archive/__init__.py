@@ -5,6 +5,7 @@ from shutterkeep.plans.archive.audits import (
     archive_funnel,
     journal_archive_audit,
 )
+from shutterkeep.plans.archive.backfill import archive_from_mirror, correct_archive_credits
 from shutterkeep.plans.archive.folders import collect_work_folders, export_journals
 from shutterkeep.plans.archive.manifests import (
     item_metadata,
@@ -30,9 +31,11 @@ __all__ = [
     "archive_attribution_drift",
     "archive_backlog",
     "archive_client_run",
+    "archive_from_mirror",
     "archive_funnel",
     "attribution_html",
     "collect_work_folders",
+    "correct_archive_credits",
     "export_journals",
     "item_metadata",
     "item_sizes",

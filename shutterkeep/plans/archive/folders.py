@@ -4,47 +4,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ceil_divide
-from shutterkeep.functions.layout import output_folder, parent_folder
+from shutterkeep.functions.layout import output_folder, parent_folder, work_folder
+from shutterkeep.operators.keyed import highest
 from shutterkeep.operators.ordering import assign_ids, rank_within
+from shutterkeep.operators.skew import lookup
 from shutterkeep.plans.archive.uploads import journal_table
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.files import ordered_lines, scan_files, with_text, write_text_files
 from shutterkeep.sources.journal import JOURNAL_SUFFIX, journal_line, latest_journal_entries
 from shutterkeep.sources.manifests import METADATA_FILE
+from shutterkeep.sources.tables import of_kind
 from shutterkeep.warehouse import Warehouse
 
+# Collected lines are numbered from here, beyond those of any input table that they may later meet.
+COLLECTED_SEQ = 1 << 50
+
 
 def collect_work_folders(
-    spark: SparkSession, work_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    work_dir: str,
+    out_dir: str | None = None,
+    *,
+    manifest_name: str = METADATA_FILE,
+    data_dir: str | None = None,
 ) -> DataFrame:
-    """Store the folders beneath ``work_dir`` as ``file_listing``, ``manifests`` and ``log_lines``.
+    """Bring ``file_listing``, ``manifests`` and ``log_lines`` up to date for the given folders.
 
-    The other archive jobs can then run on them with the same ``out_dir``. Paths are relative to
-    ``work_dir``, and a folder's ``.jnl`` files are read in the order of their names.
+    Only the files, manifest and journal of the folders that have files beneath ``work_dir`` are
+    replaced; all other rows stay. Name the ``data_dir`` if its input tables describe these folders
+    too, so that their outdated rows go as well. Paths are relative to ``work_dir``, and a folder's
+    ``.jnl`` files are read in the order of their names.
 
     Returns each folder's number of ``files``, ``bytes``, ``manifests`` and ``journals``.
     """
-    warehouse = Warehouse(spark, work_dir, out_dir)
-    files = scan_files(spark, work_dir).withColumn("folder", parent_folder("path"))
-    warehouse.publish("file_listing", files.select("path", "size", "mtime"))
-
+    warehouse = Warehouse(spark, data_dir or work_dir, out_dir)
+    files = scan_files(spark, work_dir).withColumn("folder", work_folder(parent_folder("path")))
     name = F.col("filename")
-    is_manifest, is_journal = name == METADATA_FILE, name.endswith(JOURNAL_SUFFIX)
+    is_manifest, is_journal = name == manifest_name, name.endswith(JOURNAL_SUFFIX)
+    folders = materialize(
+        files.groupBy("folder").agg(
+            F.count("*").alias("files"),
+            F.sum("size").alias("bytes"),
+            F.count_if(is_manifest).alias("manifests"),
+            F.count_if(is_journal).alias("journals"),
+        )
+    )
     texts = materialize(with_text(files.where(is_manifest | is_journal), work_dir))
-    manifests = texts.where(is_manifest).withColumn("kind", F.lit("metadata"))
-    warehouse.publish("manifests", manifests.select("folder", "kind", "content"))
 
+    def collected(rows: DataFrame) -> DataFrame:
+        return lookup(rows, folders, ["folder"], "left_semi")
+
+    listing, manifests = warehouse.maintained("file_listing"), warehouse.maintained("manifests")
+    listed = collected(listing.read().withColumn("folder", work_folder(parent_folder("path"))))
+    listing.upsert(files, removed=listed.join(files, "path", "left_anti").distinct())
+    found = texts.where(is_manifest).withColumn("kind", F.lit("metadata"))
+    known = collected(of_kind(manifests.read(), "metadata"))
+    manifests.upsert(found, removed=known.join(found, "folder", "left_anti"))
+
+    log = warehouse.maintained("log_lines")
     each_line = F.posexplode(F.split("content", "\n")).alias("place", "line")
     lines = texts.where(is_journal).select("path", "folder", each_line).where(F.col("line") != "")
-    journal = assign_ids(lines, ["path", "place"], "seq").withColumn("kind", F.lit("journal"))
-    warehouse.publish("log_lines", journal.select("seq", "kind", "folder", "line"))
-
-    return files.groupBy("folder").agg(
-        F.count("*").alias("files"),
-        F.sum("size").alias("bytes"),
-        F.count_if(is_manifest).alias("manifests"),
-        F.count_if(is_journal).alias("journals"),
-    )
+    logged = materialize(collected(of_kind(log.read(), "journal")))
+    outdated, added = _journal_changes(logged, lines)
+    appended = warehouse.table("journal", "seq bigint, folder string, line string")
+    last_seq = max(highest(log.read(), "seq"), highest(appended.read(), "seq"), COLLECTED_SEQ)
+    numbered = assign_ids(added, ["folder", "line_no"], "seq", last_seq + 1)
+    log.upsert(numbered.withColumn("kind", F.lit("journal")), removed=outdated)
+    return folders
+
+
+def _journal_changes(stored: DataFrame, read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each folder's stored and read lines from their first difference on.
+
+    The lines before it keep their ``seq``, so they do not overtake what jobs have journalled since.
+    """
+    old = rank_within(stored, ["folder"], ["seq"], "line_no").withColumnRenamed("line", "was")
+    new = rank_within(read, ["folder"], ["path", "place"], "line_no")
+    both = materialize(old.join(new, ["folder", "line_no"], "full"))
+    differing = both.where(~F.col("was").eqNullSafe(F.col("line")))
+    first = differing.groupBy("folder").agg(F.min("line_no").alias("first"))
+    changed = lookup(both, first, ["folder"], "inner").where(F.col("line_no") >= F.col("first"))
+    return changed.select("seq").dropna(), changed.select("folder", "line_no", "line").dropna()
 
 
 def export_journals(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shutterkeep.functions.layout import output_folder
+from shutterkeep.functions.layout import output_folder, resolve_path
 from shutterkeep.operators.items import (
     ITEM,
     MetadataAction,
@@ -48,7 +48,9 @@ def file_cells(warehouse: Warehouse) -> DataFrame:
 
 def checked_files(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The files that manifest rows name, looked up on the file servers."""
-    return check_manifest_files(rows, listed_files(warehouse.read("file_listing")))
+    paths = rows.select(resolve_path("folder", "file").alias("path")).distinct()
+    named = warehouse.read("file_listing").join(paths, "path", "left_semi")
+    return check_manifest_files(rows, listed_files(named))
 
 
 def _items(warehouse: Warehouse) -> DataFrame:
@@ -71,13 +73,19 @@ def split_task_files(spark: SparkSession, work_dir: str, out_dir: str | None = N
     return split.select("folder", F.inline("tasks"))
 
 
-def manifest_cells(spark: SparkSession, work_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the ``metadata.csv`` of every folder beneath ``work_dir`` into one table of cells.
+def manifest_cells(
+    spark: SparkSession,
+    work_dir: str,
+    out_dir: str | None = None,
+    *,
+    manifest_name: str = METADATA_FILE,
+) -> DataFrame:
+    """Read the manifest of every folder beneath ``work_dir`` into one table of cells.
 
     Headers differ from file to file, so each cell carries its column's ``name``. Values in columns
     without one go to the report ``unnamed_values``.
     """
-    rows = materialize(manifest_rows(with_header(read_manifests(spark, work_dir))))
+    rows = materialize(manifest_rows(with_header(read_manifests(spark, work_dir, manifest_name))))
     Warehouse(spark, work_dir, out_dir).report("unnamed_values", unnamed_values(rows))
     return named_cells(rows)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterkeep.functions.images import has_payload
 from shutterkeep.functions.layout import join_path, numbered_path
 from shutterkeep.functions.urls import file_name, is_writable_name
 from shutterkeep.operators.attribution import (
@@ -21,7 +20,7 @@ from shutterkeep.operators.catalog import (
     unify_tables,
 )
 from shutterkeep.operators.items import generated_rows, group_items, merged_metadata
-from shutterkeep.operators.payloads import with_latest_attempt
+from shutterkeep.operators.payloads import write_payloads
 from shutterkeep.operators.skew import lookup
 from shutterkeep.operators.uploads import (
     UploadOptions,
@@ -30,9 +29,10 @@ from shutterkeep.operators.uploads import (
     plan_requests,
     with_item_sizes,
 )
+from shutterkeep.plans.loading import measured_attempts
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.batch_files import write_batch_files
-from shutterkeep.sources.files import scan_files, write_files
+from shutterkeep.sources.files import scan_files
 from shutterkeep.sources.journal import append_journal
 from shutterkeep.sources.manifests import METADATA_FILE
 from shutterkeep.warehouse import Warehouse
@@ -83,13 +83,21 @@ def archive_client_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked against those files, and the requests go to ``client_requests`` before the journal
     records them. Rows left out go to the report ``photos_left_out``.
 
-    Returns this run's uploads; files that an earlier run journalled are skipped.
+    Returns this run's uploads. Files that an earlier run journalled are neither staged nor read
+    again, unless a newer payload has been fetched for them.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    fetched = warehouse.read("fetched_images").where(has_payload("content"))
+    journal = warehouse.table("client_journal", "seq bigint, folder string, line string")
+    settled = warehouse.table("client_payloads", "id bigint, seq bigint")
+    fetched = measured_attempts(warehouse).where(F.col("size") > 0)
     photos = materialize(_with_reason_to_leave_out(warehouse.read("photos"), fetched))
-    manifest = materialize(_batch_manifests(photos.where(F.col("reason").isNull())))
-    _stage(manifest, fetched, warehouse.root)
+    wanted = photos.where(F.col("reason").isNull()).withColumn("batch_id", batch_of())
+    unsettled = wanted.join(settled.read(), ["id", "seq"], "left_anti")
+    manifest = materialize(_batch_manifests(wanted.join(unsettled, "batch_id", "left_semi")))
+    write_batch_files(manifest, warehouse.root, [METADATA_FILE], F.col("folder"))
+    placed = manifest.withColumn("path", join_path("folder", "file"))
+    new = materialize(placed.select("id", "seq", "path").join(unsettled, "id", "left_semi"))
+    receipts = write_payloads(new, warehouse.read("fetched_images"), warehouse.root)
 
     rows = generated_rows(manifest, MANIFEST_COLUMNS)
     files = materialize(check_manifest_files(rows, scan_files(spark, warehouse.root, STAGE_ROOT)))
@@ -100,7 +108,6 @@ def archive_client_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     warehouse.report("photos_left_out", left_out)
 
-    journal = warehouse.table("client_journal", "seq bigint, folder string, line string")
     items = group_items(rows).withColumn(
         "metadata", merged_metadata(CLIENT_OPTIONS.metadata_action)
     )
@@ -108,17 +115,18 @@ def archive_client_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     requests = plan_requests(with_item_sizes(items, files), due, CLIENT_OPTIONS)
     stored = warehouse.publish("client_requests", requests)
     append_journal(journal, stored)
+    settled.append(new.join(receipts.where(F.col("error").isNull()), "path", "left_semi"))
     return places.join(stored, ["folder", "row_no"]).select(
         "id", "batch_id", "item", "target", "content_length", "derive"
     )
 
 
 def _with_reason_to_leave_out(photos: DataFrame, fetched: DataFrame) -> DataFrame:
-    urls = fetched.select("original_url", F.lit(True).alias("fetched")).distinct()
+    urls = fetched.groupBy("original_url").agg(F.max("seq").alias("seq"))
     reason = (
         F.when(is_video(["original_url", "title", "owner", "owner_name"]), "video")
         .when(~is_writable_name(file_name("original_url")), "bad_file_name")
-        .when(F.col("fetched").isNull(), "not_fetched")
+        .when(F.col("seq").isNull(), "not_fetched")
     )
     return lookup(photos, urls, ["original_url"]).withColumn("reason", reason)
 
@@ -135,14 +143,6 @@ def _batch_manifests(photos: DataFrame) -> DataFrame:
         "position",
         F.col("position").alias("row_no"),
         "original_url",
+        "seq",
         *MANIFEST_COLUMNS,
     )
-
-
-def _stage(manifest: DataFrame, fetched: DataFrame, root: str) -> None:
-    write_batch_files(manifest, root, [METADATA_FILE], F.col("folder"))
-    paths = manifest.select("original_url", join_path("folder", "file").alias("path"))
-    payloads = fetched.select("original_url", "seq", "content")
-    write_files(
-        with_latest_attempt(paths, payloads, "original_url").select("path", "content"), root
-    )

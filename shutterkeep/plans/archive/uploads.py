@@ -35,6 +35,24 @@ def journal_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("journal", collected.select("seq", "folder", "line"))
 
 
+def failed_lookups_table(warehouse: Warehouse) -> StoredTable:
+    """The items whose last lookup failed, so that their stored metadata may be outdated."""
+    return warehouse.table("failed_lookups", "item string", ["item"])
+
+
+def archive_state(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """The rows of ``archive_items`` for the wanted items, without metadata after a failed lookup.
+
+    Only these rows get their JSON parsed later on.
+    """
+    items = warehouse.read("archive_items")
+    if warehouse.has_stored("failed_lookups"):
+        failed = failed_lookups_table(warehouse).read().withColumn("failed", F.lit(True))
+        metadata = F.when(F.col("failed").isNull(), F.col("metadata")).alias("metadata")
+        items = items.join(failed, "item", "full").select("item", metadata, "files")
+    return items.join(wanted.select("item").distinct(), "item", "left_semi")
+
+
 def journal_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the journals to the last entry per folder and file, which is the one that counts."""
     return latest_journal_entries(journal_table(Warehouse(spark, data_dir, out_dir)).read())
@@ -73,10 +91,11 @@ def upload_plan(
 
 def store_upload_plan(warehouse: Warehouse, options: UploadOptions) -> DataFrame:
     """The work of ``upload_plan``, returning the stored plan in full."""
-    manifests, archive_items = metadata_manifests(warehouse), warehouse.read("archive_items")
+    manifests = metadata_manifests(warehouse)
     defaults = options.default_item, options.default_collections
     item_optional = options.default_item is not None
     rows = materialize(forward_fill_manifests(manifests, *defaults, item_optional))
+    archive_items = archive_state(warehouse, rows)
     known = with_archive_state(group_items(rows), archive_items)
     files, items = together(
         warehouse.spark,

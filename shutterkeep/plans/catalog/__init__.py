@@ -15,6 +15,7 @@ from shutterkeep.plans.catalog.dump import (
     rebuild_original_urls,
     url_repair_audit,
 )
+from shutterkeep.plans.catalog.intake import enqueue_all_sources
 from shutterkeep.plans.catalog.reconciling import (
     approx_catalog_counts,
     conform_source_photos,
@@ -34,6 +35,7 @@ __all__ = [
     "dump_shift_audit",
     "duplicate_key_report",
     "duplicate_photo_groups",
+    "enqueue_all_sources",
     "license_history",
     "owner_directory",
     "queue_merge_catalog",

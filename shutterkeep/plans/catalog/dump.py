@@ -55,7 +55,7 @@ def queue_merge_catalog(
 ) -> DataFrame:
     """Queue the harvested photos behind those of the dump.
 
-    The dump is imported first unless the queue already holds it. Queued photos keep their id and
+    The dump's photos that the queue lacks go first, on every run. Queued photos keep their id and
     URL; the keys ignored for that reason go to the report ``ignored_queue_keys``.
 
     Returns the whole queue, in which ``origin`` is ``dump`` or ``catalog``.
@@ -73,9 +73,9 @@ def queue_merge_catalog(
 
 
 def _queue_dump_table(warehouse: Warehouse) -> None:
-    if queue_table(warehouse).read().where(F.col("origin") == "dump").isEmpty():
-        from_dump = extract_dump(warehouse.read("dump_lines")).where("accepted")
-        enqueue(warehouse, from_dump, ["line_no"], "dump")
+    from_dump = extract_dump(warehouse.read("dump_lines")).where("accepted")
+    narrow = materialize(from_dump.select("photo_id", "original_url", "line_no"))
+    enqueue(warehouse, narrow, ["line_no"], "dump")
 
 
 def _through_export(warehouse: Warehouse, photos: DataFrame, order: str, name: str) -> DataFrame:

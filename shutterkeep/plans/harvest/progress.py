@@ -72,8 +72,9 @@ def reopen_incomplete_tasks(
 ) -> DataFrame:
     """Wind back the closed tasks that still lack pages, so that the next search run fetches them.
 
-    A done or abandoned task goes back to its first missing page; an abandoned one without any
-    readable page starts anew. Returns these tasks with their old ``status`` and new cursor.
+    A done or abandoned task goes back to its first missing page. Without any readable page it
+    starts anew, unless it is done and had no results. Returns these tasks with their old ``status``
+    and new cursor.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     tasks = warehouse.maintained("search_tasks")
@@ -83,12 +84,12 @@ def reopen_incomplete_tasks(
         .groupBy("task_id", "page_total")
         .agg(F.min("first_page").alias("page_current"))
     )
-    closed = with_task_status(tasks.read().where(~is_open())).drop("page_total", "page_current")
+    closed = with_task_status(tasks.read().where(~is_open()))
     answered = headers.where("readable").select("task_id").distinct()
-    unanswered = closed.where(F.col("status") == "abandoned").join(answered, "task_id", "left_anti")
-    reopened = materialize(
-        closed.join(first_gaps, "task_id").unionByName(unanswered.withColumns(fresh_cursor()))
-    )
+    owes_pages = (F.col("status") == "abandoned") | (F.col("page_total") > 0)
+    unanswered = closed.where(owes_pages).join(answered, "task_id", "left_anti")
+    wound_back = closed.drop("page_total", "page_current").join(first_gaps, "task_id")
+    reopened = materialize(wound_back.unionByName(unanswered.withColumns(fresh_cursor())))
     tasks.upsert(reopened)
     return reopened.select("task_id", "status", "page_total", "page_current")
 

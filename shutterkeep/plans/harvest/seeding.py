@@ -52,7 +52,7 @@ def seed_slice_tasks(
 ) -> DataFrame:
     """Store ``slice_tasks``: a search for each ten minutes of upload time since the dump ended.
 
-    Searches that are already under way keep their cursor, and a later ``stop`` adds slices.
+    Searches that are already under way keep their cursor. Other bounds add slices under new ids.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     grid = time_slices(spark, start, stop, stride)
@@ -60,11 +60,15 @@ def seed_slice_tasks(
 
 
 def _seed(warehouse: Warehouse, kind: str, grid: DataFrame) -> DataFrame:
-    parameters = PARAMETERS[kind]
-    seeded = keep_progress(grid, of_kind(warehouse.read("search_tasks"), kind), parameters)
-    table = warehouse.table(f"{kind}_tasks", seeded.limit(0))
-    table.append(seeded.join(table.read(), parameters, "left_anti"))
-    return table.read()
+    """Add the grid's new searches after the stored ones, and bring all cursors up to date."""
+    name, parameters, key = f"{kind}_tasks", PARAMETERS[kind], grid.columns[0]
+    seeded = grid.withColumns({**fresh_cursor(), "is_new": F.lit(True)})
+    if warehouse.has_stored(name):
+        earlier = warehouse.stored(name)
+        added = seeded.join(earlier, parameters, "left_anti")
+        seeded = earlier.unionByName(assign_ids(added, [key], key, highest(earlier, key) + 1))
+    tasks = of_kind(warehouse.maintained("search_tasks").read(), kind)
+    return warehouse.publish(name, keep_progress(seeded, tasks, parameters))
 
 
 def seed_term_tasks(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shutterkeep.functions.columns import ColumnLike
 from shutterkeep.operators.keyed import highest, unseen_rows
 from shutterkeep.operators.ordering import assign_ids
+from shutterkeep.operators.payloads import payload_sizes
 from shutterkeep.sources.stored import StoredTable
 from shutterkeep.warehouse import Warehouse
 
@@ -35,12 +36,25 @@ def append_unseen(
 
 def queue_table(warehouse: Warehouse) -> StoredTable:
     """The narrow download queue: one row per photo, with the ``origin`` that brought it in."""
-    return warehouse.table(
-        "queue", "id bigint, photo_id bigint, original_url string, origin string"
-    )
+    schema = "id bigint, photo_id bigint, original_url string, origin string"
+    return warehouse.table("queue", schema, cluster_by="photo_id")
 
 
 def enqueue(warehouse: Warehouse, photos: DataFrame, order: Sequence[str], origin: str) -> None:
-    """Put the photos that the queue lacks at its end."""
+    """Put the photos that the queue lacks at its end. ``photos`` is read more than once."""
+    queue = queue_table(warehouse)
     incoming = photos.select("photo_id", "original_url", *order, F.lit(origin).alias("origin"))
-    append_unseen(queue_table(warehouse), incoming, ["photo_id"], order)
+    new = unseen_rows(queue.near(incoming), incoming, ["photo_id"], order)
+    queue.append(assign_ids(new, order, start=highest(queue.newest(), "id") + 1))
+
+
+def measured_attempts(warehouse: Warehouse) -> DataFrame:
+    """The fetch attempts with ``size`` in place of ``content``. A payload is measured only once."""
+    attempts, sizes = warehouse.maintained("fetched_images").read(), sizes_table(warehouse)
+    sizes.append(payload_sizes(attempts, sizes.read()))
+    return attempts.drop("content").distinct().join(sizes.read(), "seq")
+
+
+def sizes_table(warehouse: Warehouse) -> StoredTable:
+    """The ``size`` of the payload of each attempt's ``seq``, which is 0 if there is none."""
+    return warehouse.table("payload_sizes", "seq bigint, size bigint")

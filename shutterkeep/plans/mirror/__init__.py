@@ -22,9 +22,12 @@ from shutterkeep.plans.mirror.storing import (
     resume_downloads,
 )
 from shutterkeep.plans.mirror.vending import (
+    fetch_plan_page,
     fetch_script_plan,
     offset_log_audit,
     queue_id_gaps,
+    replay_vended_batches,
+    serve_batch,
     vend_manifest_batches,
     vend_url_batches,
 )
@@ -35,6 +38,7 @@ __all__ = [
     "batch_completeness",
     "crash_loops",
     "error_log_summary",
+    "fetch_plan_page",
     "fetch_script_plan",
     "layout_migration",
     "ledger_download_run",
@@ -47,8 +51,10 @@ __all__ = [
     "pending_downloads",
     "plan_mirror_transfers",
     "queue_id_gaps",
+    "replay_vended_batches",
     "requeue_missing_photos",
     "resume_downloads",
+    "serve_batch",
     "vend_manifest_batches",
     "vend_url_batches",
 ]

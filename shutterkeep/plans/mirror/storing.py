@@ -7,7 +7,6 @@ from shutterkeep.functions.columns import once, or_zero
 from shutterkeep.functions.images import (
     PLACEHOLDER_SHARERS,
     content_digest,
-    has_payload,
     image_format,
     is_whole_image,
 )
@@ -19,12 +18,17 @@ from shutterkeep.operators.downloads import (
     interrupted_downloads,
     store_blobs,
     unstarted_photos,
+    with_latest_seq,
 )
+from shutterkeep.operators.keyed import upsert
 from shutterkeep.operators.ordering import rank_within
-from shutterkeep.operators.payloads import latest_attempts, with_latest_attempt
+from shutterkeep.operators.payloads import write_payloads
 from shutterkeep.operators.skew import lookup
+from shutterkeep.plans.loading import measured_attempts
 from shutterkeep.scratch import materialize
-from shutterkeep.sources.files import scan_files, with_md5, write_files
+from shutterkeep.sources.files import scan_files, with_md5
+from shutterkeep.sources.stored import StoredTable
+from shutterkeep.steps import together
 from shutterkeep.warehouse import Warehouse
 
 
@@ -57,24 +61,21 @@ def ledger_download_run(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     catalog, ledger = warehouse.maintained("photos"), warehouse.maintained("downloads")
-    attempts = warehouse.read("fetched_images").select(
-        "photo_id", "seq", F.col("downloader").alias("fetched_by"), "fetched_at", "content"
-    )
-    due = due_photos(catalog.read(), ledger.read())
-    answered = materialize(due.join(attempts.select("photo_id").distinct(), "photo_id"))
-    blobs = with_latest_attempt(answered, attempts, "photo_id").select(
-        "photo_id",
-        "original_url",
-        F.coalesce("downloader", "fetched_by").alias("downloader"),
-        F.coalesce("started", "fetched_at").alias("started"),
-        "content",
-    )
-    results = store_blobs(blobs, warehouse.root)
+    attempts = warehouse.read("fetched_images")
+    answered = with_latest_seq(due_photos(catalog.read(), ledger.read()), attempts)
+    results = finish_downloads(answered, attempts, catalog, ledger, warehouse.root)
+    return ledger.read().join(results.select("photo_id", "filepath"), "photo_id", "left")
 
+
+def finish_downloads(
+    photos: DataFrame, attempts: DataFrame, catalog: StoredTable, ledger: StoredTable, root: str
+) -> DataFrame:
+    """Run ``store_blobs``, and record its results in the catalog and then in the ledger."""
+    results = store_blobs(photos, attempts, root)
     written = results.where(F.col("filepath").isNotNull()).select("photo_id", "filepath")
     catalog.upsert(lookup(catalog.read().drop("filepath"), written, ["photo_id"], "inner"))
     ledger.upsert(results)
-    return ledger.read().join(written, "photo_id", "left")
+    return results
 
 
 def mirror_store_images(
@@ -83,32 +84,52 @@ def mirror_store_images(
     """File fetched images in the mirror under ``out_dir``, by the photo id in their file name.
 
     The latest payload for a path wins. Attempts that cannot be filed go to the report
-    ``skipped_attempts``. Returns what the tree then holds, read back from the files themselves; the
-    stored ``mirror_listing`` also has their mtimes.
+    ``skipped_attempts``. Returns what the tree then holds. The stored ``mirror_listing`` also has
+    each file's mtime and attempt, so that a later run neither writes nor reads an unchanged file.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    listing = warehouse.table(
+        "mirror_listing",
+        "path string, filename string, size bigint, mtime bigint, md5 string, seq bigint",
+    )
     reason = (
-        F.when(~has_payload("content"), "no_payload")
+        F.when(F.col("size") == 0, "no_payload")
         .when(is_video(), "video")
         .when(name_number("name").isNull(), "no_photo_id")
         .when(~is_writable_name("name"), "name_too_long")
     )
     attempts = (
-        warehouse.read("fetched_images")
+        measured_attempts(warehouse)
         .withColumn("name", once(file_name("original_url")))
         .withColumn("reason", reason)
     )
-    images = attempts.where(F.col("reason").isNull()).select(
-        "name", "seq", "original_url", "content"
+    images = attempts.where(F.col("reason").isNull()).groupBy("name")
+    latest = images.agg(F.max("seq").alias("seq")).withColumn("path", mirror_path("name"))
+    known = listing.read()
+    if warehouse.has_stored("mirror_listing"):
+        on_disk = scan_files(spark, warehouse.root, MIRROR_ROOT)
+        known = materialize(known.join(on_disk, ["path", "size", "mtime"], "left_semi"))
+    due = latest.join(known, ["path", "seq"], "left_anti")
+    receipts = write_payloads(due, warehouse.read("fetched_images"), warehouse.root)
+
+    failed = attempts.join(receipts.select("seq", "error").dropna(), "seq", "left")
+    skipped = failed.select("seq", "original_url", F.coalesce("reason", "error").alias("reason"))
+    _, files = together(
+        spark,
+        lambda: warehouse.report("skipped_attempts", skipped.dropna(subset="reason")),
+        lambda: listing.replace(_mirror_files(warehouse, known, receipts)),
     )
-    latest = latest_attempts(images, "name", attempts).withColumn("path", mirror_path("name"))
-    receipts = write_files(latest, warehouse.root).withColumnRenamed("error", "reason")
-
-    outcome = ["seq", "original_url", "reason"]
-    skipped = attempts.select(*outcome).union(receipts.select(*outcome))
-    warehouse.report("skipped_attempts", skipped.where(F.col("reason").isNotNull()))
-    listing = with_md5(scan_files(spark, warehouse.root, MIRROR_ROOT), warehouse.root)
-    return warehouse.publish("mirror_listing", listing).drop("mtime")
+    return files.drop("mtime", "seq")
+
+
+def _mirror_files(warehouse: Warehouse, known: DataFrame, receipts: DataFrame) -> DataFrame:
+    """List the mirror. Only files that something else wrote or changed are read for their MD5."""
+    described = ["path", "md5", "seq"]
+    written = receipts.where(F.col("error").isNull())
+    digests = upsert(known.select(*described), written, ["path"])
+    files = scan_files(warehouse.spark, warehouse.root, MIRROR_ROOT)
+    foreign = with_md5(files.join(digests, "path", "left_anti"), warehouse.root)
+    return files.join(digests, "path").unionByName(foreign, allowMissingColumns=True)
 
 
 def payload_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

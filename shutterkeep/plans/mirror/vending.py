@@ -1,18 +1,32 @@
 """Handing the download queue out to clients, and checking how that went."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ceil_divide, floor_divide
 from shutterkeep.functions.layout import numbered_path
 from shutterkeep.operators.attribution import MANIFEST_COLUMNS, build_manifest
-from shutterkeep.operators.batches import BATCH_SIZE, FIRST_OFFSET, assign_batches, latest_offset
-from shutterkeep.operators.intervals import count_ids_in_ranges, missing_ids
+from shutterkeep.operators.batches import (
+    BATCH_SIZE,
+    FIRST_OFFSET,
+    assign_batches,
+    id_range_batch,
+    latest_offset,
+)
+from shutterkeep.operators.intervals import count_ids_in_ranges, join_intervals, missing_ids
 from shutterkeep.operators.keyed import highest
 from shutterkeep.operators.mirror import fetch_plan
-from shutterkeep.operators.ordering import assign_ids, limit_offset, previous, with_running
+from shutterkeep.operators.ordering import (
+    assign_ids,
+    limit_offset,
+    previous,
+    rank_within,
+    with_running,
+)
+from shutterkeep.operators.skew import lookup
 from shutterkeep.plans.loading import queue_table
-from shutterkeep.sources.batch_files import write_batch_files
+from shutterkeep.scratch import materialize
+from shutterkeep.sources.batch_files import batch_folder, write_batch_files
 from shutterkeep.sources.files import ordered_lines, write_text_files
 from shutterkeep.sources.manifests import METADATA_FILE, URLS_FILE
 from shutterkeep.sources.stored import StoredTable
@@ -23,6 +37,9 @@ from shutterkeep.warehouse import Warehouse
 FETCH_ROOT = "/fetch"
 FETCH_PAGE_ROWS = 10_000
 _FETCH_COLUMNS = ["original_url", "directory", "target"]
+_MARK = (
+    "log_id bigint, id bigint, start_offset bigint, end_offset bigint, position int, list_no int"
+)
 
 
 def vend_url_batches(
@@ -36,21 +53,24 @@ def vend_url_batches(
 ) -> DataFrame:
     """Hand out the queue from the download cursor onward, as one URL list per range of ids.
 
-    Given an offset, ``batch_folder_of`` finds that one list and ``id_range_batch`` reads its rows.
-    The cursor moves only once all lists are in place, so a stopped run is simply repeated. While
-    the queue still grows, use ``hold_open_batch``: it keeps back the last range until its ids have
-    all been given out. With ``dump_queue``, the queue that ``dump_import`` began is handed out in
-    place of the catalog, from a cursor of its own.
+    Given an offset, ``batch_folder_of`` finds that one list and ``serve_batch`` reads its rows.
+    The cursor moves only once all lists are in place, so a stopped run is simply repeated.
+
+    Rows that join the last batch after it went out follow in the next run, as batch -1 and in a
+    further list: list 2 is ``2/urls.txt`` in the batch's folder. With ``hold_open_batch``, the last
+    range waits until all its ids exist. With ``dump_queue``, the queue that ``dump_import`` began
+    is handed out in place of the catalog, from a cursor of its own.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     if dump_queue:
         queue, root = queue_table(warehouse).read(), f"{warehouse.root}/dump_queue"
         offsets = warehouse.table("queue_offsets", SCHEMAS["vend_offsets"])
+        cursor = _Cursor(offsets, warehouse.table("queue_marks", _MARK), size)
     else:
         queue, root = warehouse.read("photos"), warehouse.root
-        offsets = warehouse.maintained("vend_offsets")
-    batches = _waiting_batches(queue, offsets, size, hold_open_batch)
-    _move_cursor(offsets, write_batch_files(batches, root, [URLS_FILE]), size)
+        cursor = _catalog_cursor(warehouse, size)
+    batches = cursor.waiting(queue, hold_open_batch)
+    cursor.move(batches, write_batch_files(batches, root, [URLS_FILE], _list_folder()))
     return batches.select(
         "id", "batch_id", "start_offset", "end_offset", "position", "original_url"
     )
@@ -69,36 +89,126 @@ def vend_manifest_batches(
     The manifest credits every photo, so a client can send what it fetches straight to the archive.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    offsets = warehouse.maintained("vend_offsets")
+    cursor = _catalog_cursor(warehouse, size)
     # Manifest rows are several times as wide as catalog rows, so they are made after the shuffle.
-    batches = build_manifest(
-        _waiting_batches(warehouse.read("photos"), offsets, size, hold_open_batch)
-    )
-    written = write_batch_files(batches, warehouse.root, [METADATA_FILE, URLS_FILE])
-    _move_cursor(offsets, written, size)
+    batches = build_manifest(cursor.waiting(warehouse.read("photos"), hold_open_batch))
+    names = [METADATA_FILE, URLS_FILE]
+    cursor.move(batches, write_batch_files(batches, warehouse.root, names, _list_folder()))
     return batches.select("id", "batch_id", *MANIFEST_COLUMNS, "original_url")
 
 
-def _waiting_batches(
-    queue: DataFrame, offsets: StoredTable, size: int, hold_open_batch: bool
-) -> DataFrame:
-    _, start = latest_offset(offsets.read())
-    waiting = queue.where(F.col("id") >= start)
-    if hold_open_batch:
-        closed_batches = (highest(waiting, "id") + 1 - start) // size
-        waiting = waiting.where(F.col("id") < start + closed_batches * size)
-    return assign_batches(waiting, size, start)
-
-
-def _move_cursor(offsets: StoredTable, written: DataFrame, size: int) -> None:
-    """Log the end offset of every written batch, in batch order."""
-    last_log_id, start = latest_offset(offsets.read())
-    steps = written.select((F.col("batch_id") + 1).alias("step")).distinct()
-    offsets.append(
-        steps.select(
-            (F.col("step") + last_log_id).alias("id"),
-            (F.col("step") * size + start).alias("ids_offset"),
+class _Cursor:
+    """The offset log, and *marks* that tell how far the batch before an offset was really filled.
+
+    A mark names the log row that it belongs to and is written first. After a stop between the two
+    writes, or a move of the cursor by hand, it therefore does not apply.
+    """
+
+    def __init__(self, offsets: StoredTable, marks: StoredTable, size: int):
+        self._offsets, self._marks, self._size = offsets, marks, size
+        self._log_id, self._start = latest_offset(offsets.read())
+        applies = (F.col("log_id") == self._log_id) & (F.col("end_offset") == self._start)
+        self._mark = marks.read().where(applies).orderBy(F.desc("id")).first()
+
+    def waiting(self, queue: DataFrame, hold_open_batch: bool) -> DataFrame:
+        """The rows not handed out yet, with their batch, ``position`` and ``list_no``."""
+        start, size, mark = self._start, self._size, self._mark
+        ahead = queue.where(F.col("id") >= start)
+        if hold_open_batch:
+            closed_batches = (highest(ahead, "id") + 1 - start) // size
+            ahead = ahead.where(F.col("id") < start + closed_batches * size)
+        batches = assign_batches(ahead, size, start).withColumn("list_no", F.lit(1))
+        if mark is None:
+            return batches
+        late = queue.where((F.col("id") > mark["id"]) & (F.col("id") < start))
+        position, list_no = F.col("position") + mark["position"], F.lit(mark["list_no"] + 1)
+        further = assign_batches(late, start - mark["start_offset"], start)
+        return further.withColumns({"position": position, "list_no": list_no}).unionByName(batches)
+
+    def move(self, batches: DataFrame, written: DataFrame) -> None:
+        """Mark the last row handed out, and log the end offset of every new batch in order."""
+        last_batch = written.agg(F.max("batch_id")).first()[0]
+        if last_batch is None:
+            return
+        last_row = batches.where(F.col("batch_id") == last_batch).orderBy(F.desc("id")).limit(1)
+        self._marks.append(last_row.withColumn("log_id", F.lit(self._log_id + last_batch + 1)))
+        steps = written.select((F.col("batch_id") + 1).alias("step")).where("step > 0").distinct()
+        self._offsets.append(
+            steps.select(
+                (F.col("step") + self._log_id).alias("id"),
+                (F.col("step") * self._size + self._start).alias("ids_offset"),
+            )
         )
+
+
+def _catalog_cursor(warehouse: Warehouse, size: int) -> _Cursor:
+    return _Cursor(warehouse.maintained("vend_offsets"), warehouse.table("vend_marks", _MARK), size)
+
+
+def _list_folder() -> Column:
+    return F.concat_ws("/", batch_folder(), F.nullif(F.col("list_no"), F.lit(1)))
+
+
+def serve_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    offset: int | None = None,
+    size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Read the one batch that starts at ``offset``, or at the cursor, without moving anything.
+
+    Only that range of the queue is scanned. A range without rows gives none.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    if offset is None:
+        _, offset = latest_offset(warehouse.read("vend_offsets"))
+    batch = assign_batches(id_range_batch(warehouse.read("photos"), offset, size), size, offset)
+    return batch.select("id", "start_offset", "position", "photo_id", "original_url")
+
+
+def replay_vended_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = BATCH_SIZE
+) -> DataFrame:
+    """Serve the batch at every logged offset again, for clients that lost their lists.
+
+    The lists go to a new folder under ``replays``, named by ``log_id``; ``serve_batch`` gives any
+    one alone. ``delivery_no`` counts how often an id has gone out. Requests whose range is empty go
+    to the report ``empty_requests``, and the log stays as it is.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    requests = warehouse.read("vend_offsets").toDF("log_id", "start_offset")
+    # An offset may be logged any number of times, so each distinct batch is put together once.
+    last_id = F.coalesce(F.try_add("start_offset", F.lit(size - 1)), F.lit(2**63 - 1))
+    ranges = requests.select("start_offset", last_id.alias("last_id")).distinct()
+    photos = warehouse.read("photos").select("id", "photo_id", "original_url")
+    position = F.row_number().over(Window.partitionBy("start_offset").orderBy("id"))
+    batches = join_intervals(photos, "id", ranges, "start_offset", "last_id")
+    batches = materialize(batches.withColumn("position", position))
+    served = materialize(lookup(requests, batches, ["start_offset"], "inner"))
+
+    folder = F.concat(F.lit("/"), numbered_path("log_id"))
+    lists = served.withColumn("batch_id", F.col("log_id"))
+    write_batch_files(lists, warehouse.new_folder("replays"), [URLS_FILE], folder)
+    warehouse.report("empty_requests", lookup(requests, batches, ["start_offset"], "left_anti"))
+    return rank_within(served, ["id"], ["log_id"], "delivery_no").select(
+        "log_id", "id", "start_offset", "position", "photo_id", "original_url", "delivery_no"
+    )
+
+
+def fetch_plan_page(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    offset: int = 0,
+    root: str = FETCH_ROOT,
+    page_rows: int = FETCH_PAGE_ROWS,
+) -> DataFrame:
+    """Plan and write just the page of ``fetch_script_plan`` that skips ``offset`` photos."""
+    return fetch_script_plan(
+        spark, data_dir, out_dir, root=root, page_rows=page_rows, only_offset=offset
     )
 
 

@@ -4,11 +4,15 @@ Spark decides what is still to do and spreads it out; a task only makes the call
 in parts, and every call may safely be repeated, so a lost executor or a stop costs only time.
 """
 
-from shutterkeep.remote.images import fetch_remote_images
+from shutterkeep.remote.images import fetch_remote_images, refetch_interrupted_downloads
 from shutterkeep.remote.items import fetch_archive_items
 from shutterkeep.remote.searches import run_remote_searches
 from shutterkeep.remote.uploads import send_archive_uploads
 
 __all__ = [
-    "fetch_archive_items", "fetch_remote_images", "run_remote_searches", "send_archive_uploads"
+    "fetch_archive_items",
+    "fetch_remote_images",
+    "refetch_interrupted_downloads",
+    "run_remote_searches",
+    "send_archive_uploads",
 ]

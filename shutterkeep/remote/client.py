@@ -65,15 +65,17 @@ class Client:
 
     Attributes:
         transport: Sends one request. Replace it to add signing or a proxy.
-        attempts: How often a request is tried while the service fails or is busy.
+        attempts: How often a request is tried while the service fails.
         retry_pause: Seconds to wait before trying again.
         interval: Seconds from the start of one call to the start of the next, retries included.
+        busy_waits: How many answers of 503 are waited out without counting as attempts.
     """
 
     transport: Callable[[Request], Response] = send_over_http
     attempts: int = 5
     retry_pause: float = 60.0
     interval: float = 0.0
+    busy_waits: int = 0
     _last_call: float | None = field(default=None, init=False, repr=False)
 
     def call(self, request: Request, is_sound: Callable[[bytes], bool] | None = None) -> Response:
@@ -81,14 +83,17 @@ class Client:
 
         A successful response whose body fails ``is_sound`` is tried again too.
         """
-        response = self._send_in_turn(request)
-        for _ in range(self.attempts - 1):
+        attempts, busy_waits = self.attempts, self.busy_waits
+        while True:
+            response = self._send_in_turn(request)
+            if response.status == HTTPStatus.SERVICE_UNAVAILABLE and busy_waits > 0:
+                busy_waits -= 1
+            else:
+                attempts -= 1
             garbled = response.ok and is_sound is not None and not is_sound(response.body)
-            if not (response.worth_retrying or garbled):
-                break
+            if attempts <= 0 or not (response.worth_retrying or garbled):
+                return response
             time.sleep(self.retry_pause)
-            response = self._send_in_turn(request)
-        return response
 
     def _send_in_turn(self, request: Request) -> Response:
         if self.interval:

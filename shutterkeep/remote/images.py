@@ -9,20 +9,27 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterkeep.functions.images import has_payload
 from shutterkeep.operators.catalog import drop_videos, is_video
-from shutterkeep.operators.downloads import unstarted_photos
+from shutterkeep.operators.downloads import interrupted_downloads, unstarted_photos
 from shutterkeep.operators.keyed import highest, last_per_key
 from shutterkeep.operators.ordering import assign_ids
+from shutterkeep.operators.skew import lookup
+from shutterkeep.plans.loading import measured_attempts, sizes_table
+from shutterkeep.plans.mirror.storing import finish_downloads
 from shutterkeep.remote.client import Client, Request
 from shutterkeep.scratch import materialize
 from shutterkeep.shipping import map_rows, ship_with_tasks
-from shutterkeep.sources.tables import SCHEMAS, read_table
+from shutterkeep.sources.stored import StoredTable
+from shutterkeep.sources.tables import SCHEMAS
 from shutterkeep.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 
 IMAGE_CLIENT = Client(attempts=3, retry_pause=5)
+CONNECTIONS = 12
+# A lost executor repeats only its running tasks, and a stop only so many tasks per core.
+PHOTOS_PER_TASK = 200
+TASKS_PER_CORE = 4
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
@@ -32,48 +39,90 @@ def fetch_remote_images(
     out_dir: str | None = None,
     *,
     client: Client = IMAGE_CLIENT,
-    connections: int = 12,
-    photos_per_save: int = 1_000_000,
+    connections: int = CONNECTIONS,
+    photos_per_save: int | None = None,
 ) -> DataFrame:
     """Fetch the original of every pending photo, and record each attempt in ``fetched_images``.
 
     Every task keeps ``connections`` requests in flight, and payloads go straight to storage without
-    a shuffle. Videos are left out, and so are photos whose last attempt succeeded, which lets a new
-    run continue a stopped one and retry its failures.
+    a shuffle. They are saved every ``photos_per_save`` photos, by default a few hundred per core.
+    Videos are left out, and so are photos whose last attempt succeeded, which lets a new run
+    continue a stopped one and retry its failures.
 
     Returns each pending photo's ``outcome``: ``fetched``, ``failed`` or ``video``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    recorded = read_table(spark, data_dir, "fetched_images")
-    attempts = warehouse.table(
-        "fetched_images", recorded.withColumn("http_status", F.lit(None).cast("int"))
-    )
     pending = materialize(unstarted_photos(warehouse.read("photos"), warehouse.read("downloads")))
-    fetched = _last_attempts(attempts.read()).where("succeeded")
-    first_seq = highest(attempts.read(), "seq") + 1
+    succeeded = F.col("size") > 0
+    fetched = _last_attempts(warehouse).where(succeeded)
     wanted = drop_videos(pending).join(fetched, "photo_id", "left_anti")
-    numbered = assign_ids(wanted, ["id"], "seq", first_seq)
-
-    for start in range(first_seq, first_seq + numbered.count(), photos_per_save):
-        some = numbered.where(F.col("seq").between(start, start + photos_per_save - 1))
-        spread = some.repartition(spark.sparkContext.defaultParallelism, "seq")
-        attempts.append(_fetch(spread, client, connections))
+    _fetch_and_record(warehouse, wanted, ["id"], client, connections, photos_per_save)
 
-    outcome = F.when(is_video(), "video").when(F.col("succeeded"), "fetched").otherwise("failed")
-    return pending.join(_last_attempts(attempts.read()), "photo_id", "left").select(
+    outcome = F.when(is_video(), "video").when(succeeded, "fetched").otherwise("failed")
+    return pending.join(_last_attempts(warehouse), "photo_id", "left").select(
         "photo_id", "id", "original_url", outcome.alias("outcome"), "http_status", "size"
     )
 
 
-def _last_attempts(attempts: DataFrame) -> DataFrame:
-    narrow = attempts.select(
-        "photo_id",
-        "seq",
-        "http_status",
-        F.length("content").cast("bigint").alias("size"),
-        has_payload("content").alias("succeeded"),
+def refetch_interrupted_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    client: Client | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Fetch again every download that a stop left running, so that no ledger row stays open.
+
+    With a ``client`` the live host is asked. Without one, each URL is answered by its latest
+    attempt in ``fetched_images`` and fails if it has none. Payloads replace any partial file in the
+    store. The ledger is written last, so a new run fetches only what is still running.
+
+    Returns these ledger rows with their new ``status``, and ``filepath`` and ``size`` if stored.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    catalog, ledger = warehouse.maintained("photos"), warehouse.maintained("downloads")
+    running = materialize(interrupted_downloads(ledger.read(), warehouse.read("photos")))
+    if client is not None:
+        urls = running.dropna(subset="original_url").groupBy("original_url")
+        wanted = urls.agg(F.min("photo_id").alias("photo_id"))
+        _fetch_and_record(warehouse, wanted, ["photo_id"], client, connections)
+    attempts = warehouse.maintained("fetched_images").read()
+    answers = attempts.groupBy("original_url").agg(F.max("seq").alias("seq"))
+    answered = lookup(running, answers, ["original_url"])
+    return finish_downloads(answered, attempts, catalog, ledger, warehouse.root).select(
+        "photo_id", "downloader", "started", "original_url", "status", "filepath", "size"
     )
-    return last_per_key(narrow, ["photo_id"], ["seq"])
+
+
+def _attempts_table(warehouse: Warehouse) -> StoredTable:
+    """``fetched_images`` with two more columns, which only the attempts made here fill."""
+    added = {"http_status": F.lit(None).cast("int"), "size": F.lit(None).cast("bigint")}
+    return warehouse.table("fetched_images", warehouse.given("fetched_images").withColumns(added))
+
+
+def _last_attempts(warehouse: Warehouse) -> DataFrame:
+    statuses = _attempts_table(warehouse).read().select("photo_id", "seq", "http_status")
+    sizes = measured_attempts(warehouse).select("seq", "size")
+    return last_per_key(statuses, ["photo_id"], ["seq"]).join(sizes, "seq")
+
+
+def _fetch_and_record(
+    warehouse: Warehouse,
+    photos: DataFrame,
+    order: list[str],
+    client: Client,
+    connections: int,
+    photos_per_save: int | None = None,
+) -> None:
+    attempts, cores = _attempts_table(warehouse), warehouse.spark.sparkContext.defaultParallelism
+    per_save = photos_per_save or PHOTOS_PER_TASK * TASKS_PER_CORE * cores
+    first_seq = highest(attempts.read(), "seq") + 1
+    numbered = materialize(assign_ids(photos, order, "seq", first_seq))
+    for start in range(first_seq, first_seq + numbered.count(), per_save):
+        some = numbered.where(F.col("seq").between(start, start + per_save - 1))
+        spread = some.repartition(max(cores, per_save // PHOTOS_PER_TASK), "seq")
+        sizes_table(warehouse).append(attempts.append(_fetch(spread, client, connections)))
 
 
 def _fetch(photos: DataFrame, client: Client, connections: int) -> DataFrame:
@@ -87,6 +136,7 @@ def _fetch(photos: DataFrame, client: Client, connections: int) -> DataFrame:
             "fetched_at": datetime.now(timezone.utc),
             "content": response.body if response.ok else None,
             "http_status": response.status,
+            "size": len(response.body) if response.ok else 0,
         }
 
     def attempt_all(rows: Iterator[dict]) -> Iterator[dict]:
@@ -94,5 +144,5 @@ def _fetch(photos: DataFrame, client: Client, connections: int) -> DataFrame:
             while some := list(islice(rows, 4 * connections)):
                 yield from pool.map(attempt, some)
 
-    schema = f"{SCHEMAS['fetched_images']}, http_status int"
+    schema = f"{SCHEMAS['fetched_images']}, http_status int, size bigint"
     return map_rows(photos, attempt_all, schema, batch_rows=4 * connections)

@@ -11,7 +11,9 @@ from shutterkeep.functions.json_text import parse_json_strictly
 from shutterkeep.functions.text import to_number
 from shutterkeep.operators.items import forward_fill_manifests
 from shutterkeep.plans.archive.manifests import metadata_manifests
+from shutterkeep.plans.archive.uploads import failed_lookups_table
 from shutterkeep.remote.client import Client, Request
+from shutterkeep.scratch import materialize
 from shutterkeep.shipping import map_rows
 from shutterkeep.sources.archive_items import archived_metadata
 from shutterkeep.warehouse import Warehouse
@@ -30,10 +32,11 @@ def fetch_archive_items(
     client: Client = ITEM_CLIENT,
     default_item: str | None = None,
 ) -> DataFrame:
-    """Store ``archive_items`` anew, by looking up every item that a usable manifest names.
+    """Refresh in ``archive_items`` every item that a usable manifest names; all others stay.
 
     Run it before an upload, which would otherwise merge with outdated metadata. An item is asked
-    for once, at ``endpoint/ITEM``, however many folders name it.
+    for once, at ``endpoint/ITEM``, however many folders name it. A failed lookup erases nothing: it
+    is noted in ``failed_lookups``, which bars the item's uploads until a lookup succeeds.
 
     Returns whether each item ``exists`` and whether its ``lookup_failed``.
     """
@@ -50,8 +53,12 @@ def fetch_archive_items(
 
     spread = items.repartition(spark.sparkContext.defaultParallelism, "item")
     answers = map_rows(spread, look_up, "item string, body string", batch_rows=100)
-    stored = warehouse.publish("archive_items", _as_archive_items(answers))
-    return archived_metadata(stored).select("item", "exists", "lookup_failed")
+    answered = materialize(_as_archive_items(answers))
+    outcomes = archived_metadata(answered).select("item", "exists", "lookup_failed")
+    succeeded = answered.join(outcomes.where("lookup_failed"), "item", "left_anti")
+    warehouse.maintained("archive_items").upsert(succeeded)
+    failed_lookups_table(warehouse).upsert(outcomes.where("lookup_failed"), removed=succeeded)
+    return outcomes
 
 
 def _as_archive_items(answers: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterkeep.functions.columns import is_true
 from shutterkeep.functions.encoding import percent_encode
 from shutterkeep.functions.licenses import OPEN_LICENSES
 from shutterkeep.operators.keyed import highest
@@ -15,6 +17,7 @@ from shutterkeep.operators.ordering import assign_ids
 from shutterkeep.operators.search import PAGE_SIZE
 from shutterkeep.operators.tasks import CALL_INTERVAL_MS, is_open, page_after_last
 from shutterkeep.remote.client import Client, Request
+from shutterkeep.scratch import materialize, scratch_scope
 from shutterkeep.shipping import map_rows, ship_with_tasks
 from shutterkeep.sources.search_pages import page_headers
 from shutterkeep.sources.tables import SCHEMAS
@@ -22,7 +25,7 @@ from shutterkeep.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 
-SEARCH_CLIENT = Client(attempts=10, retry_pause=60, interval=CALL_INTERVAL_MS / 1000)
+SEARCH_CLIENT = Client(attempts=10, retry_pause=60)
 # What the service must add to each result for us to fetch and credit the photo.
 EXTRAS = "license,url_o,owner_name"
 # A task that is given up has its cursor this far past its total.
@@ -39,27 +42,48 @@ def run_remote_searches(
     endpoint: str,
     api_keys: Mapping[str, str],
     client: Client = SEARCH_CLIENT,
+    interval: float = CALL_INTERVAL_MS / 1000,
     calls_per_save: int = 3600,
 ) -> DataFrame:
     """Fetch and record every outstanding page of every open task.
 
-    ``api_keys`` maps worker names to keys. The quota is per key, so each worker is one paced Spark
-    task, and speculative execution must be off. Workers are dealt pages, not whole searches.
-    Pages and cursors are saved after at most ``calls_per_save`` calls per worker, which is the most
-    that a stop can waste. A task with a page that keeps failing is abandoned.
+    ``api_keys`` maps worker names to keys. The quota is per key, so each worker is one Spark task
+    that starts a call every ``interval`` seconds at most, whatever the ``client``; speculative
+    execution must be off. Workers are dealt pages, not whole searches. Pages and cursors are saved
+    about every ``calls_per_save`` calls per worker, which is what a stop can waste.
+
+    A task with a page that keeps failing is abandoned. One that lacks its parameters would search
+    the whole service, so it goes to the report ``unsearchable_tasks`` instead.
 
     Returns all tasks with their final cursors.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     tasks, pages = warehouse.maintained("search_tasks"), warehouse.maintained("search_pages")
-    while not (waiting := tasks.read().where(is_open())).isEmpty():
+    warehouse.report(
+        "unsearchable_tasks", warehouse.read("search_tasks").where(is_open() & ~_is_searchable())
+    )
+    paced = replace(client, interval=max(interval, client.interval))
+    per_save = calls_per_save * len(api_keys)
+    while not (waiting := tasks.read().where(is_open() & _is_searchable())).isEmpty():
         first_seq = highest(pages.read(), "seq") + 1
-        calls = _next_calls(waiting, endpoint, first_seq, calls_per_save * len(api_keys))
-        recorded = pages.append(_call_service(calls, api_keys, client))
-        tasks.upsert(_moved_on(waiting, calls, recorded))
+        with scratch_scope():
+            wave = _wave_of_calls(waiting, endpoint, first_seq, min(PAGES_AHEAD, per_save))
+            for start in range(first_seq, first_seq + wave.count(), per_save):
+                calls = _whole_tasks(wave, start, start + per_save - 1)
+                recorded = pages.append(_call_service(calls, api_keys, paced))
+                tasks.upsert(_moved_on(calls, recorded))
     return tasks.read()
 
 
+def _is_searchable() -> Column:
+    kind = F.col("kind")
+    return is_true(
+        F.when(kind == "term", F.col("query").rlike(r"\S"))
+        .when(kind == "slice", F.col("start_date") <= F.col("end_date"))
+        .when(kind == "prefix", F.col("license").isNotNull() & (F.col("characters") != ""))
+    )
+
+
 def search_url(endpoint: str) -> Column:
     """The request for a task's ``page``, without the key. Unset parameters are left out."""
     parameters = {
@@ -80,16 +104,21 @@ def search_url(endpoint: str) -> Column:
     return F.concat(F.lit(endpoint + ("&" if "?" in endpoint else "?")), F.concat_ws("&", *pairs))
 
 
-def _next_calls(tasks: DataFrame, endpoint: str, first_seq: int, count: int) -> DataFrame:
-    """The next calls, nearest pages first, so that each task's share starts at its cursor."""
+def _wave_of_calls(tasks: DataFrame, endpoint: str, first_seq: int, most_pages: int) -> DataFrame:
+    """Number the next pages of all tasks, once. Each call carries its ``task``."""
     remaining = F.greatest(F.col("page_total") - F.col("page_current"), F.lit(0))
-    ahead = F.explode(F.sequence(F.lit(0), F.least(remaining, F.lit(PAGES_AHEAD - 1))))
-    pages = tasks.withColumn("ahead", ahead).withColumn(
-        "page", F.col("page_current") + F.col("ahead")
+    ahead = F.explode(F.sequence(F.lit(0), F.least(remaining, F.lit(most_pages - 1))))
+    pages = tasks.select("*", F.struct(*tasks.columns).alias("task"), ahead.alias("ahead"))
+    calls = pages.withColumn("page", F.col("page_current") + F.col("ahead")).select(
+        "task_id", "task", "ahead", "page", search_url(endpoint).alias("url")
     )
-    calls = pages.select("task_id", "ahead", "page", search_url(endpoint).alias("url"))
-    numbered = assign_ids(calls, ["ahead", "task_id"], "seq", first_seq)
-    return numbered.where(F.col("seq") < first_seq + count)
+    return assign_ids(calls, ["task_id", "ahead"], "seq", first_seq).transform(materialize)
+
+
+def _whole_tasks(wave: DataFrame, low: int, high: int) -> DataFrame:
+    """All calls of the tasks whose first call is in a range. The scan skips to that range."""
+    nearby = wave.where(F.col("seq").between(low, high + PAGES_AHEAD))
+    return nearby.where((F.col("seq") - F.col("ahead")).between(low, high))
 
 
 def _call_service(calls: DataFrame, api_keys: Mapping[str, str], client: Client) -> DataFrame:
@@ -104,7 +133,8 @@ def _call_service(calls: DataFrame, api_keys: Mapping[str, str], client: Client)
             body = response.body.decode(errors="replace") or None
             yield {**row, "worker": worker, "fetched_at": datetime.now(timezone.utc), "body": body}
 
-    dealt = calls.repartitionById(len(workers), (F.col("seq") % len(workers)).cast("int"))
+    worker_no = (F.col("seq") % len(workers)).cast("int")
+    dealt = calls.select("seq", "task_id", "url").repartitionById(len(workers), worker_no)
     return map_rows(
         dealt.sortWithinPartitions("seq"), record, SCHEMAS["search_pages"], batch_rows=100
     )
@@ -118,7 +148,7 @@ def _has_results(body: bytes) -> bool:
         return False
 
 
-def _moved_on(tasks: DataFrame, calls: DataFrame, recorded: DataFrame) -> DataFrame:
+def _moved_on(calls: DataFrame, recorded: DataFrame) -> DataFrame:
     """The tasks that had calls, with their cursors past those pages."""
     answers = page_headers(recorded).select("seq", "worker", "readable", "pages")
     outcomes = (
@@ -133,7 +163,9 @@ def _moved_on(tasks: DataFrame, calls: DataFrame, recorded: DataFrame) -> DataFr
     )
     cursor = F.when(F.col("all_read"), F.least(F.col("last_page") + 1, page_after_last()))
     return (
-        tasks.join(outcomes, "task_id")
+        calls.where(F.col("ahead") == 0)
+        .select("task.*")
+        .join(outcomes, "task_id")
         .withColumn("worker", F.coalesce("worker", "first_worker"))
         .withColumn("page_total", F.coalesce("reported_total", "page_total"))
         .withColumn("page_current", cursor.otherwise(F.col("page_total") + GIVE_UP_DISTANCE))

@@ -1,17 +1,18 @@
 """Sending planned files and metadata to the archive."""
 
+import json
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+import uuid
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shutterkeep.operators.items import ITEM
-from shutterkeep.operators.uploads import UploadOptions
+from shutterkeep.operators.uploads import DERIVE_HEADER, UploadOptions
 from shutterkeep.plans.archive.uploads import journal_table, store_upload_plan
 from shutterkeep.remote.client import Client, Request
 from shutterkeep.shipping import map_rows, ship_with_tasks
@@ -23,9 +24,21 @@ from shutterkeep.warehouse import Warehouse
 ship_with_tasks(__name__)
 
 UPLOAD_CLIENT = Client(attempts=5, retry_pause=120)
+# With the default pause, a busy archive is waited out for a week.
+BUSY_WAITS = 5_000
+_RECEIPTS = "upload_receipts"
+_JOURNALLED = "_JOURNALLED"
+_RECEIPT = {
+    "folder": "string",
+    "row_no": "int",
+    "file": "string",
+    "mtime": "bigint",
+    "item": "string",
+    "filename": "string",
+}
 _RESULT = (
     "folder string, item string, request_no int, target string, content_length bigint, "
-    "outcome string, http_status int, row_no int, file string, filename string, mtime bigint"
+    "outcome string, http_status int"
 )
 
 
@@ -38,47 +51,84 @@ def send_archive_uploads(
     authorization: str,
     files_root: str,
     client: Client = UPLOAD_CLIENT,
-    requests_per_save: int = 1_000_000,
+    busy_waits: int = BUSY_WAITS,
+    requests_per_task: int = 200,
+    uploads_per_receipt: int = 20,
     **options,
 ) -> DataFrame:
     """Plan an upload like ``upload_plan``, send it, and journal every file that arrived.
 
     Listed paths are read under ``files_root``. Items go out in parallel, each item's requests in
-    order. If the request that creates an item fails, its others are held back. The journals are
-    saved about every ``requests_per_save`` requests, and a new run sends only what they lack.
+    order of folder and row. The headers that create an item move on from request to request until
+    one succeeds, and an answer of 503 counts as a failure only after ``busy_waits`` of them.
 
-    Returns each request's ``outcome``: ``sent``, ``failed`` or ``held_back``.
+    Tasks write a receipt for every few uploads. Those of a stopped run are journalled before the
+    next one plans, so a stop repeats fewer than ``uploads_per_receipt`` uploads per running task.
+
+    Returns each request's ``outcome``: ``sent`` or ``failed``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    _journal_receipts(warehouse)
     plan = store_upload_plan(warehouse, UploadOptions(**options))
-    send = partial(_send_items, endpoint, authorization, Folder(spark, files_root).uri, client)
-    saves = max(1, math.ceil(plan.count() / requests_per_save))
-    results = []
-    for save in range(saves):
-        some = plan.where(F.pmod(F.xxhash64("folder"), F.lit(saves)) == save)
-        by_item = some.repartition(spark.sparkContext.defaultParallelism, *ITEM)
-        outcomes = map_rows(by_item.sortWithinPartitions(*ITEM, "request_no"), send, _RESULT)
-        results.append(warehouse.report("upload_results", outcomes))
-        append_journal(journal_table(warehouse), results[-1].where(F.col("outcome") == "sent"))
-    return reduce(DataFrame.union, results).drop("row_no", "file", "filename", "mtime")
+    patient = replace(client, busy_waits=busy_waits)
+    send = partial(_send_items, endpoint, authorization, Folder(spark, files_root).uri, patient)
+    keep_receipts = partial(_with_receipts, warehouse.new_folder(_RECEIPTS), uploads_per_receipt)
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(plan.count() / requests_per_task))
+    in_order = plan.repartition(tasks, "item").sortWithinPartitions("item", "folder", "request_no")
+    outcomes = map_rows(in_order, lambda rows: keep_receipts(send(rows)), _RESULT)
+    results = warehouse.report("upload_results", outcomes)
+    _journal_receipts(warehouse)
+    return results
+
+
+def _journal_receipts(warehouse: Warehouse) -> None:
+    """Journal the receipts of the latest run, unless that has been done."""
+    runs = Folder(warehouse.spark, f"{warehouse.root}/{_RECEIPTS}")
+    run = next(runs.numbers_newest_first(), None)
+    if run is not None and not runs.has(f"{run}/{_JOURNALLED}"):
+        schema = ", ".join(map(" ".join, _RECEIPT.items()))
+        receipts = warehouse.spark.read.schema(schema).json(f"{runs.uri}/{run}")
+        append_journal(journal_table(warehouse), receipts.distinct())
+        runs.write_note(f"{run}/{_JOURNALLED}", "")
+
+
+def _with_receipts(root_uri: str, per_receipt: int, outcomes: Iterable[dict]) -> Iterator[dict]:
+    receipts, lines = FileTree(root_uri), []
+
+    def write_receipt() -> None:
+        receipts.write(f"/{uuid.uuid4().hex}.json", "\n".join(lines).encode())
+        lines.clear()
+
+    try:
+        for row in outcomes:
+            if row["outcome"] == "sent":
+                lines.append(json.dumps({name: row[name] for name in _RECEIPT}))
+            if len(lines) >= per_receipt:
+                write_receipt()
+            yield row
+    finally:
+        if lines:
+            write_receipt()
 
 
 def _send_items(
     endpoint: str, authorization: str, root_uri: str, client: Client, rows: Iterator[dict]
 ) -> Iterator[dict]:
     files = FileTree(root_uri)
-    for _, requests in groupby(rows, itemgetter("folder", "item")):
-        item_missing = False
+    for _, requests in groupby(rows, itemgetter("item", "folder")):
+        creating = {}
         for row in requests:
-            if item_missing:
-                yield {**row, "outcome": "held_back"}
-                continue
             headers = {header["header"]: header["value"] for header in row["headers"]}
+            if row["carries_metadata"]:
+                creating = {name: headers[name] for name in headers.keys() - {DERIVE_HEADER}}
+            headers |= creating
             headers |= {
                 "authorization": authorization, "content-length": str(row["content_length"])
             }
             body = None if row["path"] is None else partial(files.chunks, row["path"])
             response = client.call(Request("PUT", endpoint + quote(row["target"]), headers, body))
-            item_missing = row["carries_metadata"] and not response.ok
+            if response.ok:
+                creating = {}
             outcome = "sent" if response.ok else "failed"
             yield {**row, "outcome": outcome, "http_status": response.status}

@@ -10,7 +10,7 @@ from shutterkeep.functions.layout import numbered_path, numbered_path_of
 from shutterkeep.functions.text import replace_each
 from shutterkeep.operators.attribution import MANIFEST_COLUMNS
 from shutterkeep.sources.files import files_in, ordered_lines, write_text_files
-from shutterkeep.sources.manifests import METADATA_FILE, URLS_FILE
+from shutterkeep.sources.manifests import URLS_FILE
 
 _BATCHES = "/batches/"
 
@@ -28,26 +28,24 @@ def batch_folder_of(out_dir: str, start_offset: int) -> str:
 def write_batch_files(
     batches: DataFrame, root: str, names: Sequence[str], folder: Column | None = None
 ) -> DataFrame:
-    """Write each batch's ``urls.txt``, ``metadata.csv`` or both, with its rows by ``position``.
+    """Write each batch's files of these names, with its rows by ``position``.
 
-    ``folder`` says where under ``root`` a row's batch goes, if not to ``batch_folder``. Returns the
-    ``batch_id`` and ``path`` of every file.
+    ``urls.txt`` is the URL list, and a file of any other name the manifest. ``folder`` says where
+    under ``root`` a row's batch goes, if not to ``batch_folder``. Returns the ``batch_id`` and
+    ``path`` of every file.
     """
-    line_of = {
-        URLS_FILE: replace_each("original_url", {"\n": "%0A", "\r": "%0D"}),
-        METADATA_FILE: csv_record(*MANIFEST_COLUMNS),
-    }
+    url = replace_each("original_url", {"\n": "%0A", "\r": "%0D"})
+    lines = (url if name == URLS_FILE else csv_record(*MANIFEST_COLUMNS) for name in names)
     rendered = batches.select(
         "position",
         "batch_id",
         (batch_folder() if folder is None else folder).alias("folder"),
-        F.struct(*(line_of[name].alias(name) for name in names)).alias("lines"),
+        F.struct(*(line.alias(name) for name, line in zip(names, lines))).alias("lines"),
     )
     gathered = rendered.groupBy("batch_id").agg(
         F.first("folder").alias("folder"), ordered_lines("position", F.col("lines")).alias("lines")
     )
     contents = {name: F.col("lines")[name] for name in names}
-    if METADATA_FILE in names:
-        header = ",".join(MANIFEST_COLUMNS)
-        contents[METADATA_FILE] = F.array_prepend(contents[METADATA_FILE], header)
+    for name in set(names) - {URLS_FILE}:
+        contents[name] = F.array_prepend(contents[name], ",".join(MANIFEST_COLUMNS))
     return write_text_files(gathered.select("batch_id", files_in(F.col("folder"), contents)), root)

@@ -1,5 +1,8 @@
 """The few folder operations that the DataFrame API lacks, through Spark's own file systems."""
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 _NUMBER_WIDTH = 10
@@ -20,16 +23,44 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._path.toString()
 
-    def find(self, pattern: str) -> list[str]:
-        """Sorted paths, relative to the folder, that match a glob. Meant for short listings."""
-        prefix = f"{self.uri}/"
-        matches = self._files.globStatus(self._new_path(self._path, pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(prefix) for match in matches)
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry at this relative path."""
+        return self._files.exists(self._new_path(self._path, name))
 
     def next_number(self) -> str:
-        """A name that sorts after those of all numbered entries, finished or not."""
-        taken = (int(name[:_NUMBER_WIDTH]) for name in self.find("[0-9]" * _NUMBER_WIDTH + "*"))
-        return str(max(taken, default=0) + 1).zfill(_NUMBER_WIDTH)
+        """The name after those of all numbered entries, finished or not."""
+        return _numbered(self._last_number() + 1)
+
+    def numbers_newest_first(self) -> Iterator[str]:
+        """The names of the numbered entries."""
+        return map(_numbered, range(self._last_number(), 0, -1))
+
+    def _last_number(self) -> int:
+        """Entries count from 1 without gaps, so a few probes find the last without a listing."""
+        beyond = 1
+        while self.has(_numbered(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda n: not self.has(_numbered(n)))
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        source = self._files.open(self._new_path(self._path, name))
+        try:
+            return source.readAllBytes().decode()
+        finally:
+            source.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Write a small new file, completely or not at all."""
+        pending = self._new_path(self._path, f"{name}.pending")
+        sink = self._files.create(pending)
+        try:
+            sink.write(text.encode())
+        finally:
+            sink.close()
+        if not self._files.rename(pending, self._new_path(self._path, name)):
+            raise OSError(f"cannot write {self.uri}/{name}")
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -46,3 +77,7 @@ class Folder:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
         self._temporary = False
+
+
+def _numbered(number: int) -> str:
+    return str(number).zfill(_NUMBER_WIDTH)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import ColumnLike, once
-from shutterkeep.functions.layout import parent_folder
+from shutterkeep.functions.layout import parent_folder, work_folder
 from shutterkeep.functions.text import is_blank, replace_each
 from shutterkeep.functions.urls import mentions_video
 from shutterkeep.sources.files import scan_files, with_text
@@ -29,7 +29,8 @@ _INDEX_SUFFIX = r"\[[0-9]+\]"
 def read_manifests(spark: SparkSession, root: str, file_name: str = METADATA_FILE) -> DataFrame:
     """The ``content`` of the file of this name in every ``folder``, relative to ``root``."""
     files = scan_files(spark, root).where(F.col("filename") == file_name).select("path")
-    return with_text(files, root).select(parent_folder("path").alias("folder"), "content")
+    folder = work_folder(parent_folder("path")).alias("folder")
+    return with_text(files, root).select(folder, "content")
 
 
 def _cells(record: ColumnLike) -> Column:

@@ -1,32 +1,72 @@
 """Parquet tables that jobs can change safely although they may stop at any moment."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from shutterkeep.operators.keyed import last_per_key, upsert
+from shutterkeep.operators.keyed import key_ranges, last_per_key
 from shutterkeep.sources.folders import Folder
 
-# Upserts are merged when the table is read, until this many have piled up.
-MAX_PENDING_UPSERTS = 32
+# So many loads of one kind and tier are merged into one of the next tier. A table of n loads is
+# then read from O(log n) folders, and no row is rewritten more than O(log n) times.
+LOADS_PER_MERGE = 8
+_LIVE_LOADS = "_LOADS"
+_REMOVED = "_removed"
+
+
+class Load(NamedTuple):
+    """A numbered folder of ``full``, ``append`` or ``upsert`` rows."""
+
+    number: str
+    kind: str
+    tier: int
+
+    def is_peer_of(self, other: "Load") -> bool:
+        """Whether the two are merged together."""
+        return (self.kind, self.tier) == (other.kind, other.tier)
+
+
+def live_loads(folder: Folder) -> list[Load] | None:
+    """The loads that make up a table, oldest first, or None if it was never written."""
+    if (number := _last_finished(folder)) is None:
+        return None
+    entries = map(str.split, folder.read_note(f"{number}/{_LIVE_LOADS}").splitlines())
+    return [Load(name, kind, int(tier)) for name, kind, tier in entries]
+
+
+def _last_finished(folder: Folder) -> str | None:
+    numbers = folder.numbers_newest_first()
+    return next((number for number in numbers if folder.has(f"{number}/{_LIVE_LOADS}")), None)
 
 
 class StoredTable:
     """Some opening rows plus the loads written since, one numbered folder each.
 
-    A load counts once Spark has put its ``_SUCCESS`` marker, so a stop leaves the table as it was.
+    A load counts once it holds the list of live loads, so a stop leaves the table as it was.
     Nothing is overwritten or removed, so a DataFrame read earlier keeps its contents and may feed
-    the next load. Loads take the table's columns; any they omit is null. A table takes one writer
-    at a time.
+    the next load. Loads take the table's columns; any they omit is null. With ``cluster_by`` they
+    are sorted by that integer column, for ``near``. A table takes one writer at a time.
     """
 
-    def __init__(self, path: str, opening: DataFrame, keys: Sequence[str] = ()):
+    def __init__(
+        self, path: str, opening: DataFrame, keys: Sequence[str] = (), cluster_by: str | None = None
+    ):
         self._spark = opening.sparkSession
         self._folder = Folder(self._spark, path)
         self._opening = opening
         self._schema = opening.schema.toNullable()
-        self._keys = keys
+        self._keys = list(keys)
+        self._cluster_by = cluster_by
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> "StoredTable":
+        """The table at a path, with the columns of its last load and no opening rows."""
+        if (number := _last_finished(Folder(spark, path))) is None:
+            raise FileNotFoundError(f"no job has written {path} yet")
+        return cls(path, spark.read.parquet(f"{path}/{number}").drop(_REMOVED).limit(0), keys)
 
     @property
     def uri(self) -> str:
@@ -35,61 +75,92 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished load."""
-        loads = self._live_loads()
-        rows = self._scan(loads["full"]) if loads["full"] else self._opening
-        if loads["append"]:
-            rows = rows.unionByName(self._scan(loads["append"]))
-        if loads["upsert"]:
-            load = F.substring_index("_metadata.file_path", "/", -2)
-            changes = self._scan(loads["upsert"]).withColumn("_load", load)
-            if len(loads["upsert"]) > 1:
-                changes = last_per_key(changes, self._keys, ["_load"])
-            rows = upsert(rows, changes, self._keys)
+        loads = self._loads()
+        full, appends, upserts = (
+            [load for load in loads if load.kind == kind] for kind in ("full", "append", "upsert")
+        )
+        rows = self._scan(full) if full else self._opening
+        if appends:
+            rows = rows.unionByName(self._scan(appends))
+        if upserts:
+            changes = self._changes(upserts)
+            untouched = rows.join(changes, self._keys, "left_anti").select(*rows.columns)
+            rows = untouched.unionByName(changes.where(F.col(_REMOVED).isNull()).drop(_REMOVED))
         return rows
 
-    def was_replaced(self) -> bool:
-        """Whether the opening rows are no longer part of the table."""
-        return bool(self._live_loads()["full"])
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows with a cluster key of ``wanted``. Other ranges are not even read."""
+        if not self._loads():
+            return self._opening
+        return self.read().where(key_ranges(wanted, self._cluster_by))
+
+    def newest(self) -> DataFrame:
+        """A part of the table that holds the rows appended last."""
+        added = [load for load in self._loads() if load.kind != "upsert"]
+        return self._scan(added[-1:]) if added else self._opening
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows with new keys, and return them as stored."""
         return self._write(rows, "append")
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add rows, one per key, and return them as stored."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Replace or add rows, one per key, and return them as stored.
+
+        The keys in ``removed``, which ``rows`` must not have, leave the table in the same load.
+        """
         if not self._keys:
             raise ValueError(f"{self.uri} has no key to upsert by")
-        if len(self._live_loads()["upsert"]) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return self._write(rows, "upsert")
+        if removed is not None:
+            gone = removed.select(*self._keys, F.lit(True).alias(_REMOVED))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        return self._write(rows, "upsert").where(F.col(_REMOVED).isNull()).drop(_REMOVED)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, "full")
 
-    def compact(self) -> None:
-        """Rewrite the table as one load, after which earlier loads are no longer read."""
-        self.replace(self.read())
+    def _loads(self) -> list[Load]:
+        return live_loads(self._folder) or []
+
+    def _schema_of(self, kind: str) -> StructType:
+        mark = [StructField(_REMOVED, BooleanType())] if kind == "upsert" else []
+        return StructType([*self._schema, *mark])
 
-    def _live_loads(self) -> dict[str, list[str]]:
-        """The finished loads from the last full one onward, by kind."""
-        live = {"full": [], "append": [], "upsert": []}
-        for marker in reversed(self._folder.find("[0-9]*-*/_SUCCESS")):
-            load = marker.partition("/")[0]
-            live[load.partition("-")[2]].append(load)
-            if live["full"]:
-                break
-        return live
+    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        paths = [f"{self.uri}/{load.number}" for load in loads]
+        return self._spark.read.schema(self._schema_of(loads[0].kind)).parquet(*paths)
 
-    def _scan(self, loads: Sequence[str]) -> DataFrame:
-        paths = [f"{self.uri}/{load}" for load in loads]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _changes(self, upserts: Sequence[Load]) -> DataFrame:
+        """The last change of each key."""
+        changes = self._scan(upserts)
+        if len(upserts) == 1:
+            return changes
+        load = F.substring_index("_metadata.file_path", "/", -2)
+        return last_per_key(changes.withColumn("_load", load), self._keys, ["_load"]).drop("_load")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        load = f"{self._folder.next_number()}-{kind}"
-        omitted = {name: F.lit(None) for name in self._opening.columns if name not in rows.columns}
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        writer = rows.withColumns(omitted).select(*typed).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.uri}/{load}")
-        return self._scan([load])
+        load = self._store(rows, kind, tier=0)
+        stored = self._scan([load])
+        loads = [load] if kind == "full" else self._loads() + ([] if stored.isEmpty() else [load])
+        self._commit(load, loads)
+        while len(peers := [one for one in loads if one.is_peer_of(load)]) >= LOADS_PER_MERGE:
+            merged = self._changes(peers) if kind == "upsert" else self._scan(peers)
+            order = self._cluster_by or self._schema.names[0]
+            ranged = merged.repartitionByRange(order).sortWithinPartitions(order)
+            load = self._store(ranged, kind, load.tier + 1)
+            loads = [one for one in loads if one not in peers] + [load]
+            self._commit(load, loads)
+        return stored
+
+    def _store(self, rows: DataFrame, kind: str, tier: int) -> Load:
+        load, schema = Load(self._folder.next_number(), kind, tier), self._schema_of(kind)
+        omitted = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+        typed = rows.withColumns(omitted).select(*(F.col(f.name).cast(f.dataType) for f in schema))
+        if self._cluster_by is not None:
+            typed = typed.sortWithinPartitions(self._cluster_by)
+        typed.write.parquet(f"{self.uri}/{load.number}")
+        return load
+
+    def _commit(self, load: Load, loads: Sequence[Load]) -> None:
+        listed = "".join(f"{number} {kind} {tier}\n" for number, kind, tier in loads)
+        self._folder.write_note(f"{load.number}/{_LIVE_LOADS}", listed)

@@ -1,15 +1,13 @@
 """Following the downloads: handing out work, recording results and noticing trouble."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterkeep.functions.columns import floor_divide, or_zero
+from shutterkeep.functions.columns import or_zero
 from shutterkeep.operators.batches import BATCH_SIZE, assign_batches
 from shutterkeep.operators.catalog import drop_videos
-from shutterkeep.operators.downloads import RUNNING, fetch_status
-from shutterkeep.operators.keyed import last_per_key
+from shutterkeep.operators.downloads import fetch_status
+from shutterkeep.operators.keyed import key_ranges, last_per_key
 from shutterkeep.operators.skew import lookup
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.batch_files import batch_folder, write_batch_files
@@ -19,8 +17,6 @@ from shutterkeep.sources.tables import of_kind, read_table, stream_table
 from shutterkeep.streaming.runner import catch_up
 from shutterkeep.warehouse import Warehouse
 
-_ANSWER = ("photo_id", "downloader", "fetched_at")
-
 
 def stream_vend_batches(
     spark: SparkSession,
@@ -85,12 +81,15 @@ def stream_ledger_upsert(
     seen = warehouse.table(
         "seen_attempts",
         "seq bigint, photo_id bigint, downloader string, fetched_at timestamp, status int",
+        cluster_by="photo_id",
     )
 
     def record(batch: DataFrame) -> None:
         touched = seen.append(batch.distinct()).select("photo_id").distinct()
-        starts = touched.join(opening.select("photo_id", "started"), "photo_id", "left")
-        attempts = lookup(seen.read(), starts, ["photo_id"], "inner").distinct()
+        nearby = key_ranges(touched, "photo_id")
+        opened = opening.where(nearby).select("photo_id", "started")
+        starts = touched.join(opened, "photo_id", "left")
+        attempts = lookup(seen.read().where(nearby), starts, ["photo_id"], "inner").distinct()
         ledger.upsert(_ledger_rows(attempts))
 
     arriving = stream_table(spark, data_dir, "fetched_images", files_per_batch)
@@ -113,80 +112,6 @@ def _ledger_rows(attempts: DataFrame) -> DataFrame:
     return latest.withColumn("started", F.coalesce("started", "first_fetched"))
 
 
-def stream_stalled_downloads(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    patience: int = 600,
-    lateness: str = "1 minute",
-    feeds_ended: bool = True,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Flag as ``stalled`` the running downloads with no fetch result within ``patience`` seconds.
-
-    Both feeds must be in time order to within ``lateness``. A verdict is written to
-    ``download_verdicts`` once: when the first answer arrives, or when both feeds have moved past
-    the deadline. With ``feeds_ended``, downloads that are still waiting are decided on what has
-    arrived; switch it off while more is to come.
-    """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    verdicts = warehouse.table(
-        "download_verdicts",
-        "photo_id bigint, downloader string, started timestamp, "
-        "answered_at timestamp, stalled boolean",
-    )
-
-    def decide(pairs: DataFrame) -> None:
-        earliest = pairs.groupBy("photo_id", "downloader", "started").agg(
-            F.min("fetched_at").alias("answered_at")
-        )
-        new = earliest.join(verdicts.read(), "photo_id", "left_anti")
-        verdicts.append(new.withColumn("stalled", F.col("answered_at").isNull()))
-
-    downloads = stream_table(spark, data_dir, "downloads", files_per_batch)
-    attempts = stream_table(spark, data_dir, "fetched_images", files_per_batch)
-    answers = _with_answers(
-        downloads.withWatermark("started", lateness),
-        attempts.select(*_ANSWER).withWatermark("fetched_at", lateness),
-        patience,
-    )
-    catch_up(warehouse, "stalled_downloads", answers, decide)
-    if feeds_ended:
-        ledger = read_table(spark, data_dir, "downloads")
-        waiting = ledger.join(verdicts.read(), "photo_id", "left_anti")
-        arrived = read_table(spark, data_dir, "fetched_images").select(*_ANSWER).distinct()
-        decide(_with_answers(waiting, arrived, patience))
-    return verdicts.read()
-
-
-def _with_answers(downloads: DataFrame, attempts: DataFrame, patience: int) -> DataFrame:
-    """Each running download with the ``fetched_at`` of every answer, or null if there is none.
-
-    The period in which the download started is part of the join key, which spreads the attempts
-    at a much retried photo over many tasks.
-    """
-    start_period = floor_divide(F.unix_seconds("started"), patience)
-    fetch_period = floor_divide(F.unix_seconds("fetched_at"), patience)
-    running = downloads.where(F.col("status") == RUNNING).withColumn("period", start_period)
-    answers = attempts.select(
-        F.col("photo_id").alias("fetched_id"),
-        F.col("downloader").alias("fetched_by"),
-        "fetched_at",
-        F.explode(F.array(fetch_period - 1, fetch_period)).alias("answered_period"),
-    )
-    deadline = F.col("started") + F.lit(timedelta(seconds=patience))
-    is_answer = [
-        F.col("photo_id") == F.col("fetched_id"),
-        F.col("downloader") == F.col("fetched_by"),
-        F.col("period") == F.col("answered_period"),
-        F.col("fetched_at").between(F.col("started"), deadline),
-    ]
-    return running.join(answers, is_answer, "left").select(
-        "photo_id", "downloader", "started", "fetched_at"
-    )
-
-
 def stream_error_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -194,12 +119,14 @@ def stream_error_alerts(
     *,
     min_failures: int = 3,
     lateness: str | None = None,
+    state_partitions: int | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``error_alerts`` current: hosts with ``min_failures`` in a sliding ten-minute window.
 
     Log lines count however late they arrive. A ``lateness`` such as ``"1 day"`` trades that for
-    bounded state, by closing windows that far behind the newest.
+    bounded state, by closing windows that far behind the newest. The first run fixes the number of
+    ``state_partitions``, so choose it for the size that the logs will reach.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     alerts = warehouse.table(
@@ -218,5 +145,5 @@ def stream_error_alerts(
         .where(F.col("failures") >= min_failures)
         .withColumn("window_start", F.col("window.start"))
     )
-    catch_up(warehouse, "error_alerts", changed, alerts.upsert, "update")
+    catch_up(warehouse, "error_alerts", changed, alerts.upsert, "update", state_partitions)
     return alerts.read()

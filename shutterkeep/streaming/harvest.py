@@ -20,6 +20,7 @@ from shutterkeep.sources.search_pages import (
     unreadable_pages,
 )
 from shutterkeep.sources.tables import SCHEMAS, stream_table
+from shutterkeep.steps import together
 from shutterkeep.streaming.runner import catch_up, thin_out_repeats
 from shutterkeep.warehouse import Warehouse
 
@@ -33,28 +34,36 @@ def stream_ingest_pages(
 ) -> DataFrame:
     """Put each new photo on arriving pages exactly once into ``ingested_photos`` and the queue.
 
-    A photo can come again after any length of time, so repeats are looked up in the tables rather
-    than in stream state. Each table is checked against itself, which lets a replay complete a batch
-    that stopped between the two writes. Unreadable pages go to ``unreadable_pages``.
+    A photo can come again after any length of time, so repeats are looked up in the tables, in just
+    the ranges of ids that the batch touches. Each table is checked against itself, which lets a
+    replay complete a batch that stopped between the two writes. Unreadable pages go to
+    ``unreadable_pages``. To feed the catalog ``photos`` instead, use ``stream_enqueue_pages``.
 
     Returns the ingested photos with their ``queue_id``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    unreadable = warehouse.table("unreadable_pages", SCHEMAS["search_pages"])
+    unreadable = warehouse.table("unreadable_pages", SCHEMAS["search_pages"], cluster_by="seq")
     catalog = warehouse.table(
         "ingested_photos",
         "photo_id bigint, license int, original_url string, owner string, owner_name string, "
         "title string, accessed timestamp",
+        cluster_by="photo_id",
     )
 
     def ingest(batch: DataFrame) -> None:
         pages = materialize(batch)
         rejects = distinct_pages(unreadable_pages(pages))
-        unreadable.append(rejects.join(unreadable.read(), "seq", "left_anti"))
         entries = storable_entries(page_entries(pages))
-        photos = materialize(first_per_key(entries, ["photo_id"], ENTRY_ORDER))
-        catalog.append(photos.join(catalog.read(), "photo_id", "left_anti"))
-        enqueue(warehouse, photos, ENTRY_ORDER, "search")
+        _, photos = together(
+            spark,
+            lambda: unreadable.append(rejects.join(unreadable.near(pages), "seq", "left_anti")),
+            lambda: materialize(first_per_key(entries, ["photo_id"], ENTRY_ORDER)),
+        )
+        together(
+            spark,
+            lambda: catalog.append(photos.join(catalog.near(photos), "photo_id", "left_anti")),
+            lambda: enqueue(warehouse, photos, ENTRY_ORDER, "search"),
+        )
 
     arriving = stream_table(spark, data_dir, "search_pages", files_per_batch)
     catch_up(warehouse, "ingest_pages", parse_pages(arriving), ingest)
@@ -79,7 +88,9 @@ def stream_task_cursors(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     seen = warehouse.table(
-        "seen_pages", "seq bigint, task_id bigint, readable boolean, page int, pages int"
+        "seen_pages",
+        "seq bigint, task_id bigint, readable boolean, page int, pages int",
+        cluster_by="task_id",
     )
     cursors = warehouse.table(
         "task_cursors",
@@ -89,7 +100,7 @@ def stream_task_cursors(
 
     def advance(batch: DataFrame) -> None:
         touched = seen.append(batch.distinct()).select("task_id").distinct()
-        history = materialize(lookup(seen.read(), touched, ["task_id"], "left_semi"))
+        history = materialize(lookup(seen.near(touched), touched, ["task_id"], "left_semi"))
         cursors.upsert(recorded_progress(history))
 
     arriving = stream_table(spark, data_dir, "search_pages", files_per_batch)
@@ -105,12 +116,14 @@ def stream_slice_counts(
     origin: int = HARVEST_START,
     stride: int = SLICE_SECONDS,
     lateness: str | None = None,
+    state_partitions: int | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``slice_counts`` current: distinct licensed photos and result pages per upload slice.
 
     Photos count however late they arrive. A ``lateness`` such as ``"1 day"`` trades that for
-    bounded state, by closing slices that far behind the newest.
+    bounded state, by closing slices that far behind the newest. The first run fixes the number of
+    ``state_partitions``, so choose it for the size that the table will reach.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     counts = warehouse.table(
@@ -134,5 +147,5 @@ def stream_slice_counts(
         .withColumn("end_date", F.col("start_date") + stride - 1)
         .withColumn("pages", ceil_divide(F.col("photos"), PAGE_SIZE))
     )
-    catch_up(warehouse, "slice_counts", changed, counts.upsert, "update")
+    catch_up(warehouse, "slice_counts", changed, counts.upsert, "update", state_partitions)
     return counts.read()

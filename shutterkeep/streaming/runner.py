@@ -1,13 +1,24 @@
 """Running a stream from where its last run stopped to the end of what has arrived."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from shutterkeep.scratch import scratch_scope
+from shutterkeep.session import default_settings
 from shutterkeep.warehouse import Warehouse
 
+# Late rows always count here, so state grows with the data and belongs on disk, not the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def catch_up(
     warehouse: Warehouse,
@@ -15,19 +26,35 @@ def catch_up(
     stream: DataFrame,
     store: Callable[[DataFrame], object],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each new micro-batch to ``store``, and return once there is none left.
 
-    After a stop the last batch may be passed again, so storing it twice must do no harm.
+    After a stop the last batch may be passed again, so storing it twice must do no harm. A batch's
+    scratch data ends with it. The first run fixes the ``state_partitions`` for good; they default
+    to the session's shuffle partitions or else its cores.
     """
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            store(batch)
+
+    spark = warehouse.spark
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(store_batch)
     )
-    with _stream_defaults(warehouse.spark):
-        query = writer.start()
+    cores = str(spark.sparkContext.defaultParallelism)
+    # A stream copies the session's settings when it starts.
+    with default_settings(spark, {**_STATE_ON_DISK, _PARTITIONS: cores}):
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, state_partitions or usual)
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:
@@ -46,27 +73,3 @@ def thin_out_repeats(stream: DataFrame) -> DataFrame:
             yield from rows.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a stream copies them when it starts.
-
-    Late rows always count here, so state grows with the data and belongs on disk, not the heap.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

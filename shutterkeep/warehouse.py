@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shutterkeep.scratch import scratch_folder
 from shutterkeep.sources.folders import Folder
-from shutterkeep.sources.stored import StoredTable
+from shutterkeep.sources.stored import StoredTable, live_loads
 from shutterkeep.sources.tables import SCHEMAS, key_of, read_table
 
 
@@ -35,25 +35,38 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """An input table, with the changes that earlier jobs made to it."""
-        if self._root is None:
+        if self._root is None or not self.has_stored(name):
             return read_table(self.spark, self.data_dir, name)
         return self.maintained(name).read()
 
-    def maintained(self, name: str) -> StoredTable:
-        """An input table for writing. Only the changes are stored; the input is never copied.
+    def given(self, name: str) -> DataFrame:
+        """An input table as ``data_dir`` has it, or empty if it is absent."""
+        if Folder(self.spark, self.data_dir).has(f"{name}.parquet"):
+            return read_table(self.spark, self.data_dir, name)
+        return self._no_rows(SCHEMAS[name])
 
-        Once a job has replaced the table as a whole, ``data_dir`` need not have it at all.
-        """
-        stored = self.table(name, SCHEMAS[name], [key_of(name)])
-        if stored.was_replaced():
-            return stored
-        return self.table(name, read_table(self.spark, self.data_dir, name), [key_of(name)])
+    def maintained(self, name: str, cluster_by: str | None = None) -> StoredTable:
+        """An input table for writing, which ``data_dir`` need not have yet.
 
-    def table(self, name: str, opening: DataFrame | str, keys: Sequence[str] = ()) -> StoredTable:
+        Only the changes are stored; the input is never copied.
+        """
+        return self.table(name, self.given(name), [key_of(name)], cluster_by)
+
+    def table(
+        self,
+        name: str,
+        opening: DataFrame | str,
+        keys: Sequence[str] = (),
+        cluster_by: str | None = None,
+    ) -> StoredTable:
         """A stored table that opens with some rows or, given only a schema, empty."""
         if isinstance(opening, str):
             opening = self._no_rows(opening)
-        return StoredTable(f"{self.root}/tables/{name}", opening, keys)
+        return StoredTable(f"{self.root}/tables/{name}", opening, keys, cluster_by)
+
+    def has_stored(self, name: str) -> bool:
+        """Whether any job has written to this table."""
+        return live_loads(Folder(self.spark, f"{self.root}/tables/{name}")) is not None
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a new version of a derived table, and return it as stored."""
@@ -61,12 +74,7 @@ class Warehouse:
 
     def stored(self, name: str, keys: Sequence[str] = ()) -> DataFrame:
         """The rows that jobs have written to a table. One that is upserted needs its ``keys``."""
-        folder = Folder(self.spark, f"{self.root}/tables/{name}")
-        finished = folder.find("*/_SUCCESS")
-        if not finished:
-            raise FileNotFoundError(f"no job has written {folder.uri} yet")
-        last_load = self.spark.read.parquet(f"{folder.uri}/{finished[-1].partition('/')[0]}")
-        return self.table(name, last_load.limit(0), keys).read()
+        return StoredTable.existing(self.spark, f"{self.root}/tables/{name}", keys).read()
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Set rows aside for a person to look at. Each run gets a numbered folder of its own."""

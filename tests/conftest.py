@@ -29,6 +29,8 @@ def stressed(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return lambda scale="0.001": str(root / f"sf{scale}")
 

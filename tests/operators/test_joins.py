@@ -62,13 +62,14 @@ def test_ignored_keys_are_what_insert_ignore_drops(load):
     assert rows_of(keyed.ignored_keys(*load, ["key"])) == [(1, 1, True, 1), (2, 2, False, 1)]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_the_latest_attempts_are_the_same_with_and_without_broadcast(
+@pytest.mark.parametrize("broadcast_keys", [4, 100])
+def test_wanted_rows_get_their_payloads_whatever_the_broadcast_bound(
     stressed, monkeypatch, broadcast_keys
 ):
     monkeypatch.setattr(payloads, "MAX_BROADCAST_KEYS", broadcast_keys)
-    attempts = skewed(stressed, 3, "id long, seq int").dropna()
-    latest = sorted(dict(rows_of(attempts)).items())
-    assert rows_of(payloads.latest_attempts(attempts, "id", attempts)) == latest
-    wanted = payloads.with_latest_attempt(stressed.range(10), attempts, "id")
-    assert rows_of(wanted) == [row for row in latest if row[0] < 10]
+    attempts = stressed.range(90).selectExpr("id AS seq", "id * 2 AS content")
+    wanted = stressed.range(10).selectExpr("id AS row", "greatest(id, 5) * 10 AS seq")
+    parts = payloads.with_payloads(wanted, attempts)
+    assert sorted(row for part in parts for row in rows_of(part, "row", "content")) == [
+        (row, max(row, 5) * 20) for row in range(9)
+    ]

@@ -4,6 +4,7 @@ import pytest
 
 from shutterkeep.operators.uploads import UploadOptions
 from shutterkeep.plans import archive
+from shutterkeep.plans.archive.folders import COLLECTED_SEQ
 from shutterkeep.plans.archive.uploads import journal_table, store_upload_plan
 from shutterkeep.warehouse import Warehouse
 from tests.support import (
@@ -204,7 +205,7 @@ def test_exported_journals_are_collected_again_unchanged(spark, tables, tmp_path
 
     archive.collect_work_folders(spark, exported, collected)
     entries = archive.journal_latest(spark, exported, collected)
-    assert rows_of(entries, "seq", "folder", "file") == [
+    assert rows_of(entries, entries["seq"] - COLLECTED_SEQ, "folder", "file") == [
         (1, "/s", "b c"), (2, "/s", "a"), (3, "/s", "d")
     ]
 

@@ -1,12 +1,14 @@
 import os
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shutterkeep.scratch import scratch_folder, shared_folder
+from shutterkeep.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from shutterkeep.sources import files
+from shutterkeep.sources.folders import Folder
 from shutterkeep.sources.stored import StoredTable
 from tests.support import files_under, rows_of
 
@@ -33,22 +35,42 @@ def test_loads_add_up_and_earlier_reads_keep_their_contents(table, rows):
 
 
 def test_a_load_that_did_not_finish_is_never_read(table, rows, tmp_path):
-    unfinished = rows((2, "half")).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    )
-    unfinished.parquet(str(tmp_path / "a table" / "0000000001-append"))
+    rows((2, "half")).write.parquet(str(tmp_path / "a table" / "0000000001"))
     with pytest.raises(PySparkException):
         table.append(rows((3, "")).withColumn("value", F.raise_error("lost")))
     table.append(rows((4, "whole")))
     assert rows_of(table.read()) == [(1, "opening"), (4, "whole")]
 
 
-def test_piled_up_changes_are_compacted(table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr("shutterkeep.sources.stored.MAX_PENDING_UPSERTS", 2)
-    for number in range(3):
-        table.upsert(rows((number, "changed")))
-    assert len(list((tmp_path / "a table").glob("*-full"))) == 1
-    assert rows_of(table.read()) == [(number, "changed") for number in range(3)]
+def test_piled_up_loads_are_merged_and_empty_ones_never_read(table, rows, monkeypatch):
+    monkeypatch.setattr("shutterkeep.sources.stored.LOADS_PER_MERGE", 2)
+    for number in range(2, 6):
+        table.append(rows((number, "added")))
+        table.upsert(rows((number % 2, f"change {number}")), removed=rows((2, "")))
+    table.append(rows())
+    assert len({os.path.dirname(file) for file in table.read().inputFiles()}) == 2
+    assert rows_of(table.read()) == [
+        (0, "change 4"), (1, "change 5"), (3, "added"), (4, "added"), (5, "added")
+    ]
+
+
+def test_a_lookup_reads_only_the_ranges_of_its_keys(spark, tmp_path, capsys):
+    table = StoredTable(str(tmp_path), spark.range(0), cluster_by="id")
+    table.append(spark.range(100_000))
+    nearby = table.near(spark.createDataFrame([(7,), (9,), (90_000,)], "id long"))
+    assert rows_of(nearby) == [(7,), (8,), (9,), (90_000,)]
+    nearby.explain("formatted")
+    assert "GreaterThanOrEqual(id,90000)" in capsys.readouterr().out
+
+
+def test_a_scope_frees_all_scratch_but_what_it_keeps(spark, tmp_path):
+    with scratch_scope() as keep:
+        passing = materialize(spark.range(3))
+        kept = keep(passing)
+    assert not os.path.exists(urlsplit(passing.inputFiles()[0]).path)
+    assert kept.count() == 3
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
 
 
 def test_scratch_lies_in_the_shared_folder(spark):

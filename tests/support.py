@@ -104,6 +104,14 @@ def files_under(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+def tamper_with(file):
+    """Change a file's bytes so that only reading it can tell, and return them."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    return file.read_bytes()
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 
@@ -129,6 +137,11 @@ def url_of(photo_id):
     return f"https://img.example.com/{photo_id}_a_o.jpg"
 
 
+def mirrored(photo_id):
+    """Where the mirror keeps the file of ``url_of``."""
+    return "/".join(["/mirror", *f"{photo_id:011d}", f"{photo_id}_a_o.jpg"])
+
+
 def photo(queue_id, photo_id=None, **changes):
     """A sound catalog row."""
     photo_id = 1000 + queue_id if photo_id is None else photo_id

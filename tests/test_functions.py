@@ -92,8 +92,17 @@ CASES = {
         {"./a//b/./": "/run/a/b", "/x/.y": "/x/.y", "../a": "/run/../a", "/.": "/", "/": "/"},
     ),
     "output_folder": (
-        lambda folder: F.left(layout.output_folder(folder), F.lit(11)),
-        {"/stage/a-1": "/stage/a-1", "/a/../..": "/by.digest/", "": "/by.digest/"},
+        layout.output_folder,
+        {
+            "/stage/run.1 é/50%": "/stage/run.1 é/50%",
+            "/a/../urls.txt/": "/a/%=%2E%2E/%=urls%2Etxt/%=",
+            "a/%=": "/%./a/%=%25%3D",
+            "": "",
+        },
+    ),
+    "work_folder": (
+        lambda folder: layout.work_folder(layout.output_folder(folder)),
+        {name: name for name in ("", "..", "/a//\0/%+b", "/%./x", "/" + "é." * 300, "/a" * 50)},
     ),
     "license_url": (
         licenses.license_url,

@@ -13,12 +13,15 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shutterkeep import remote
 from shutterkeep.plans import archive, harvest, mirror
+from shutterkeep.remote import searches
 from shutterkeep.remote.client import NO_ANSWER, Client, Request, Response, send_over_http
 from shutterkeep.shipping import ship_with_tasks
-from tests.support import JPEG, at, files_under, photo, rows_of, task
+from shutterkeep.warehouse import Warehouse
+from tests.support import JPEG, add_file, at, files_under, photo, report_rows, rows_of, task
 
 ship_with_tasks(__name__)
 
@@ -33,10 +36,10 @@ def recording(log, answer, request):
 class Service:
     """Answers calls from any task, and remembers them."""
 
-    def __init__(self, folder, answer, **settings):
+    def __init__(self, folder, answer):
         self.log = folder / uuid.uuid4().hex
         self.log.mkdir()
-        self.client = Client(partial(recording, self.log, answer), 2, retry_pause=0, **settings)
+        self.client = Client(partial(recording, self.log, answer), 2, retry_pause=0)
 
     @property
     def calls(self):
@@ -89,28 +92,35 @@ def answer_search(request):
     return Response(200, json.dumps({"photos": result}).encode())
 
 
-def test_searches_are_paced_resumed_and_feed_the_harvest(spark, tables, tmp_path, out_dir):
-    data_dir = tables(
-        search_tasks=[
+def test_searches_are_paced_resumed_and_feed_the_harvest(spark, tmp_path, out_dir):
+    data_dir = str(tmp_path / "data")
+    add_file(
+        data_dir,
+        "search_tasks",
+        [
             task(1, query="sea & sky"),
             task(2, "slice", start_date=5, end_date=9, worker="old", page_total=2, page_current=2),
             task(3, query="broken"),
             task(4, query="finished", worker="old", page_current=2),
-        ]
+            task(5),
+            task(6, "slice", start_date=5),
+        ],
     )
-    service = Service(tmp_path, answer_search, interval=0.05)
+    service = Service(tmp_path, answer_search)
     search = partial(
         remote.run_remote_searches,
         endpoint="https://api.example.com/",
         api_keys={"a": "key-a", "b": "key-b"},
         client=service.client,
+        interval=0.05,
         calls_per_save=2,
     )
     search(spark, data_dir, out_dir)
     search(spark, data_dir, out_dir)
 
     statuses = rows_of(harvest.task_status(spark, data_dir, out_dir), "task_id", "status")
-    assert statuses == [(1, "done"), (2, "done"), (3, "abandoned"), (4, "done")]
+    assert statuses[:4] == [(1, "done"), (2, "done"), (3, "abandoned"), (4, "done")]
+    assert report_rows(out_dir, "unsearchable_tasks", "task_id") == [(5,), (6,)]
     asked = [parameters_of(call["url"]) for call in service.calls]
     assert sorted((call.get("text", ""), call["page"]) for call in asked) == [
         ("", "2"),
@@ -188,7 +198,7 @@ def test_a_work_folder_goes_out_in_order_and_only_successes_are_journalled(
 
     outcomes, calls = send(lambda request: Response(500 if "busy" in request.url else 200))
     assert outcomes == {
-        "/fine/b": "sent", "/fine/a": "sent", "/busy/c": "failed", "/busy/d": "held_back"
+        "/fine/b": "sent", "/fine/a": "sent", "/busy/c": "failed", "/busy/d": "failed"
     }
     first, second = (call for call in calls if "fine" in call["url"])
     assert (first["body"], second["body"]) == ("bb", "aa")
@@ -198,3 +208,95 @@ def test_a_work_folder_goes_out_in_order_and_only_successes_are_journalled(
 
     outcomes, _ = send(lambda _: Response(200))
     assert outcomes == {"/busy/c": "sent", "/busy/d": "sent"}
+
+
+def test_calls_are_numbered_once_however_many_saves_they_take(spark, tables, out_dir, monkeypatch):
+    numbering = Mock(wraps=searches.assign_ids)
+    monkeypatch.setattr(searches, "assign_ids", numbering)
+    one_page = Response(200, b'{"photos": {"page": 1, "pages": 1, "photo": []}}')
+    tasks = remote.run_remote_searches(
+        spark,
+        tables(search_tasks=[task(n, query=str(n)) for n in range(3)]),
+        out_dir,
+        endpoint="https://api.example.com/",
+        api_keys={"a": "key-a"},
+        client=Client(lambda _: one_page),
+        interval=0,
+        calls_per_save=1,
+    )
+    assert rows_of(tasks, "page_current") == [(2,)] * 3
+    assert numbering.call_count == 1
+
+
+def test_interrupted_downloads_are_fetched_again_from_a_cold_start(spark, tmp_path, out_dir):
+    data_dir = str(tmp_path / "data")
+    add_file(data_dir, "photos", [photo(1, 1), photo(2, 2, original_url="https://h/gone")])
+    add_file(data_dir, "downloads", [(1, "d", -1, at()), (2, "d", -1, at()), (3, "d", 7, at())])
+    partial_file = Path(out_dir, "store", *"0000000001", "1_a_o.jpg")
+    partial_file.parent.mkdir(parents=True)
+    partial_file.write_bytes(JPEG[:3])
+    service = Service(tmp_path, answer_fetch)
+    for expected in ([(1, 0), (2, 1)], []):
+        result = remote.refetch_interrupted_downloads(
+            spark, data_dir, out_dir, client=service.client
+        )
+        assert rows_of(result, "photo_id", "status") == expected
+    assert len(service.calls) == 2 and partial_file.read_bytes() == JPEG
+    ledger = Warehouse(spark, data_dir, out_dir).read("downloads")
+    assert rows_of(ledger, "photo_id", "status") == [(1, 0), (2, 1), (3, 7)]
+
+
+def test_lookups_erase_nothing_but_a_failed_one_bars_uploads(spark, tables, out_dir):
+    known = [("fine", '{"title": "Old"}', None), ("unasked", '{"title": "Other"}', None)]
+    manifest = ("/s", "metadata", "item,file,mediatype,collection\nfine,,image,x")
+    data_dir = tables(archive_items=known, manifests=[manifest])
+    look_up = partial(remote.fetch_archive_items, spark, data_dir, out_dir, endpoint="https://meta")
+    stored = Warehouse(spark, data_dir, out_dir)
+
+    look_up(client=Client(lambda _: Response(500), attempts=1))
+    assert rows_of(stored.read("archive_items")) == known
+    assert archive.upload_plan(spark, data_dir, out_dir).isEmpty()
+    look_up(client=Client(answer_lookup))
+    titles = stored.read("archive_items").selectExpr("get_json_object(metadata, '$.title')")
+    assert rows_of(titles) == [("Kept",), ("Other",)]
+    assert archive.upload_plan(spark, data_dir, out_dir).count() == 1
+
+
+@pytest.fixture
+def upload(spark, tables, tmp_path, out_dir):
+    """Send the files a to c of folder /1 and d of folder /2, all of one item."""
+    header = "item,file,mediatype,collection"
+    data_dir = tables(
+        manifests=[
+            ("/1", "metadata", f"{header}\nx,/a,image,p\n,/b\n,/c"),
+            ("/2", "metadata", f"{header}\nx,/d,image,p"),
+        ],
+        file_listing=[(f"/{name}", 1, 5) for name in "abcd"],
+    )
+    for name in "abcd":
+        (tmp_path / name).write_text(name)
+    settings = {"endpoint": "https://up", "authorization": "made-up", "files_root": str(tmp_path)}
+    return partial(remote.send_archive_uploads, spark, data_dir, out_dir, **settings)
+
+
+def test_a_refused_file_hands_on_its_headers_and_a_busy_archive_is_waited_out(upload, tmp_path):
+    busy = iter([503] * 30)
+    service = Service(tmp_path, lambda sent: Response(400 if "/a" in sent.url else next(busy, 200)))
+    outcomes = rows_of(upload(client=service.client), "target", "outcome")
+    assert [outcome for _, outcome in outcomes] == ["failed", "sent", "sent", "sent"]
+    assert "".join(call["body"] for call in service.calls) == "a" + "b" * 31 + "cd"
+    creating = (call for call in service.calls if "x-amz-auto-make-bucket" in call["headers"])
+    assert {call["body"] for call in creating} == {"a", "b", "d"}
+
+
+def stop_at_c(request):
+    if request.url.endswith("c"):
+        raise SystemError("Stop")
+    return Response(200)
+
+
+def test_a_stopped_upload_repeats_nothing_that_has_a_receipt(upload):
+    with pytest.raises(PySparkException, match="Stop"):
+        upload(client=Client(stop_at_c))
+    resumed = upload(client=Client(lambda _: Response(200)))
+    assert rows_of(resumed, "target") == [("/x/c",), ("/x/d",)]

@@ -1,15 +1,18 @@
 """However a feed is cut up, stopped and replayed, a stream ends at the whole table's result."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shutterkeep import streaming
 from shutterkeep.operators.tasks import HARVEST_START
+from shutterkeep.scratch import shared_folder
 from shutterkeep.sources.batch_files import batch_folder_of
 from shutterkeep.sources.stored import StoredTable
 from shutterkeep.specs import sql_specs
+from shutterkeep.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import (
     Stop,
@@ -17,7 +20,9 @@ from tests.support import (
     assert_same_rows,
     at,
     attempt,
+    entry,
     error_line,
+    page,
     photo,
     rows_of,
     run_sql,
@@ -34,6 +39,8 @@ STREAMS = {
     "stream_ledger_upsert": ("live_ledger", {"fetched_images": None}),
     "stream_stalled_downloads": ("download_verdicts", {"downloads": 3, "fetched_images": 4}),
     "stream_error_alerts": ("error_alerts", {"log_lines": None}),
+    "stream_upload_progress": ("seen_journal_lines", {"log_lines": None}),
+    "stream_enqueue_pages": ("photos", {"search_pages": 0}),
 }
 
 
@@ -61,20 +68,20 @@ def test_stream_matches_its_specification_despite_a_replay(stressed, tables, out
     stop_after, feeds = STREAMS[name]
     job = getattr(streaming, name)
     data_dir = tables(**{table: rows for table, rows in ODD.items() if table not in feeds})
-    more_to_come = {"feeds_ended": False} if name == "stream_stalled_downloads" else {}
+    last = name.replace("stream_stalled", "settle_stalled")
 
     let_arrive(data_dir, feeds, [0])
-    job(stressed, data_dir, out_dir, **more_to_come)
+    job(stressed, data_dir, out_dir)
     let_arrive(data_dir, feeds, [1])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(
         StreamingQueryException, match="Stop"
     ):
         stop_after_writing(patch, stop_after)
-        job(stressed, data_dir, out_dir, **more_to_come)
+        job(stressed, data_dir, out_dir)
     let_arrive(data_dir, feeds, [2, 3])
-    result = job(stressed, data_dir, out_dir, files_per_batch=1)
+    result = getattr(streaming, last)(stressed, data_dir, out_dir, files_per_batch=1)
 
-    assert_same_rows(result.toArrow(), run_sql(data_dir, sql_specs()[name]))
+    assert_same_rows(result.toArrow(), run_sql(data_dir, sql_specs()[last]))
 
 
 def test_late_rows_of_a_batch_follow_in_a_further_list(spark, tables, out_dir):
@@ -103,9 +110,7 @@ def test_late_rows_of_a_batch_follow_in_a_further_list(spark, tables, out_dir):
 
 def test_a_download_is_called_stalled_only_after_its_deadline(spark, tables, out_dir):
     def verdicts_after(**arrivals):
-        result = streaming.stream_stalled_downloads(
-            spark, tables(**arrivals), out_dir, feeds_ended=False
-        )
+        result = streaming.stream_stalled_downloads(spark, tables(**arrivals), out_dir)
         return rows_of(result, "photo_id", "stalled")
 
     running = [(1, "d", -1, at()), (2, "d", -1, at())]
@@ -114,6 +119,37 @@ def test_a_download_is_called_stalled_only_after_its_deadline(spark, tables, out
     assert later == [(1, False), (2, True)]
 
 
+def test_answers_between_runs_count_and_late_ones_are_set_aside(spark, tables, out_dir):
+    def verdicts_after(**arrivals):
+        result = streaming.stream_stalled_downloads(spark, tables(**arrivals), out_dir)
+        return rows_of(result, "photo_id", "stalled")
+
+    assert verdicts_after(downloads=[(1, "d", -1, at()), (2, "d", -1, at())]) == []
+    answers = [attempt(5, 1), attempt(6, 3), attempt(9000, 9)]
+    assert verdicts_after(fetched_images=answers) == [(1, False), (2, True)]
+    late = verdicts_after(downloads=[(3, "d", -1, at())], fetched_images=[attempt(7, 2)])
+    assert late == [(1, False), (2, True), (3, False)]
+    assert rows_of(Warehouse(spark, "", out_dir).stored("late_answers"), "photo_id") == [(2,)]
+
+
+def test_many_batches_leave_few_loads_and_no_scratch(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr("shutterkeep.sources.stored.LOADS_PER_MERGE", 3)
+    for seq in range(9):
+        data_dir = tables(search_pages=[page(seq, 1, [entry(seq), entry(0)])])
+    scratch = Path(urlsplit(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    ingested = streaming.stream_ingest_pages(spark, data_dir, out_dir, files_per_batch=1)
+    assert rows_of(ingested, "photo_id", "queue_id") == [(n, n + 1) for n in range(9)]
+    assert len({Path(file).parent for file in ingested.inputFiles()}) == 2
+    assert set(scratch.iterdir()) == before
+
+
+def test_the_state_has_the_partitions_asked_for(spark, tables, out_dir):
+    data_dir = tables(photos=[photo(1, uploaded_at=HARVEST_START)])
+    streaming.stream_slice_counts(spark, data_dir, out_dir, state_partitions=3)
+    assert len(list(Path(out_dir, "streams/slice_counts/state/0").glob("[0-9]*"))) == 3
+
+
 def test_a_lateness_bound_closes_old_slices(spark, tables, out_dir):
     for queue_id, days in enumerate([0, 9, 0]):
         data_dir = tables(photos=[photo(queue_id, uploaded_at=HARVEST_START + days * 86_400)])
