@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -33,23 +34,34 @@ def load_vocabulary(rank_file: str | None = None) -> Vocabulary:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", packed: bool = False
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    text: str = "text",
+    packed: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and their number ``n_tokens``.
 
     The ids are an array or, if ``packed``, the little-endian unsigned 32-bit integers of which
-    training shards consist. A null or empty text has no tokens. Every row, repeated or not, gives
-    one row, an empty table stays empty, and input columns named like a result are replaced.
+    training shards consist. With ``verify`` they are decoded at once, and ``lossless`` tells
+    whether that gave the text back. A null or empty text has no tokens. Every row, repeated or not,
+    gives one row, an empty table stays empty, and input columns named like a result are replaced.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = vocabulary.encode(texts.to_pylist())
-        counts = list_lengths(ids).astype(np.int64)
-        return pa.StructArray.from_arrays(
-            [counts, _packed(ids) if packed else ids], ["n_tokens", "token_ids"]
-        )
+        results = {
+            "n_tokens": list_lengths(ids).astype(np.int64),
+            "token_ids": _packed(ids) if packed else ids,
+        }
+        if verify:
+            results["lossless"] = pc.equal(vocabulary.decode(ids), texts.cast(pa.binary()))
+        return pa.record_batch(results).to_struct_array()
 
     kind = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    if verify:
+        kind += ", lossless boolean"
     return with_fields(docs, map_slices(text_or_empty(text), encode, kind))
 
 
