@@ -7,8 +7,8 @@ Results are stored as Parquet between stages, so a lost executor never repeats a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterkeep.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from shutterkeep.llm.columns import WORD, boxed, text_or_empty, unboxed
+from shutterkeep.llm.bpe import encode_texts, load_vocabulary
+from shutterkeep.llm.columns import WORD, boxed, unboxed
 from shutterkeep.llm.jaccard import drop_near_duplicates
 from shutterkeep.llm.line_dedup import drop_boilerplate_lines
 from shutterkeep.llm.mixing import mix_sources
@@ -46,13 +46,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; ``lossless`` tells that decoding its ids gives the text back."""
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(docs.select("doc_id", "source", "text"), vocabulary)
-    lossless = F.col("decoded") == text_or_empty("text").cast("binary")
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id", "source", "n_tokens", "token_ids", lossless.alias("lossless")
-    )
+    """Encode every text and decode it again; ``lossless`` tells that it came back unchanged."""
+    texts = docs.select("doc_id", "source", "text")
+    return encode_texts(texts, load_vocabulary(), verify=True).drop("text")
 
 
 STAGES = [
