@@ -41,8 +41,8 @@ def extract_main_text(
     """Per row ``page_id, url, text, n_chars`` and the ``n_template_blocks`` that were dropped.
 
     The text is what varies between the host's pages, without furniture and lists of links, and
-    within ``article`` or ``main`` if the page has any. Character references are decoded, ASCII white
-    space and ``br`` become one space, and blocks are joined in page order by an empty line.
+    within ``article`` or ``main`` if the page has any. Character references are decoded, ASCII
+    white space and ``br`` become one space, and blocks are joined in page order by an empty line.
 
     Null or empty html gives the empty text. Pages are read whole, however long, deep or broken. A
     page without a host, or alone on it, has no template. Copies of a page count once, so that they

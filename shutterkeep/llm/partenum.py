@@ -88,7 +88,8 @@ def sign(sets: ShingleSets, threshold: Fraction) -> Signatures:
     by_band = [_partitions_of(band, threshold) for band in range(bands.max(initial=0) + 1)]
     partitions = np.array(by_band)[bands]
 
-    hashes = sets.hashes[np.repeat(offsets_of(sets.sizes)[owners], sizes) + positions_in_runs(sizes)]
+    first_hashes = offsets_of(sets.sizes)[owners]
+    hashes = sets.hashes[np.repeat(first_hashes, sizes) + positions_in_runs(sizes)]
     fractions = (hashes >> np.uint64(32)).view(np.int64)
     part_of = (fractions * np.repeat(partitions * PARTS, sizes)) >> 32
     contents = np.zeros(partitions.sum() * PARTS, np.uint64)

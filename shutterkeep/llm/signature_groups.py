@@ -63,7 +63,7 @@ class Scheme(NamedTuple):
 
 
 def survey(docs: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each row's ``n_shingles``, its set's ``fingerprint``, and the ``crowded`` signatures it leads."""
+    """Each row's ``n_shingles`` and ``fingerprint``, and the ``crowded`` signatures it leads."""
 
     def survey_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (some for batch in batches for some in slices(batch)):
@@ -150,8 +150,8 @@ def group_members(suspects: DataFrame) -> DataFrame:
 
 def _crowded_signatures(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Values, counts and leaders. Counts only rank signatures, so any will do that all agree on."""
-    crowds = surveyed.select(F.zeroifnull("doc_id").alias("id"), F.explode("crowded").alias("value"))
-    totals = crowds.groupBy("value").agg(F.count("*").alias("slices"), F.min("id"))
+    crowds = surveyed.select("doc_id", F.explode("crowded").alias("value")).fillna({"doc_id": 0})
+    totals = crowds.groupBy("value").agg(F.count("*").alias("slices"), F.min("doc_id"))
     largest = totals.orderBy(F.desc("slices"), "value").limit(MAX_CROWDED).toArrow()
     values, slices_crowded, leaders = (column.to_numpy() for column in largest.columns)
     return values.view(np.uint64), _CROWDED_COUNT + slices_crowded, leaders
@@ -193,7 +193,8 @@ def _suspects_in(
     sets, signatures = scheme.signed(docs)
     counts = np.ones(signatures.values.shape, np.int64)
     leaders = np.zeros_like(counts)
-    for wanted, table in ((_codes(signatures.values, n_shards), shared), (signatures.values, crowded)):
+    codes = _codes(signatures.values, n_shards)
+    for wanted, table in ((codes, shared), (signatures.values, crowded)):
         places = _places_in(wanted, table[0])
         found = places >= 0
         counts[found], leaders[found] = table[1][places[found]], table[2][places[found]]

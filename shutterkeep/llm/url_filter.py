@@ -2,9 +2,10 @@
 
 Trust is personalised PageRank from trusted hosts along the links (Gyöngyi et al., "Combating Web
 Spam with TrustRank", 2004). Distrust is the same walk from blocked hosts against the links
-(Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006): a host answers for whom it links
-to, not for who links to it. Both walks share one join and one aggregation per step, over host edges
-that were summed beforehand, and each step is stored, so a lost executor repeats only that step.
+(Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006): a host answers for whom it
+links to, not for who links to it. Both walks share one join and one aggregation per step, over host
+edges that were summed beforehand, and each step is stored, so a lost executor repeats only that
+step.
 """
 
 import string
@@ -39,7 +40,7 @@ class UrlRule(NamedTuple):
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     return _ascii_lower(F.regexp_extract(text_or_empty(url), "://([^/?#]*)", 1))
 
 
@@ -60,7 +61,7 @@ def host_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> Dat
 def seeds_from_rules(pages: DataFrame, rules: Sequence[UrlRule], *, url: str = "url") -> DataFrame:
     """Seeds ``host, trusted, blocked``: the shares of a host's pages that the rules decide so."""
     located = pages.select(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    ruled = located.where(F.col("host") != "").withColumn("verdict", _fitting_rule(rules)["verdict"])
+    ruled = located.where(F.col("host") != "").withColumn("verdict", _fitting_rule(rules).verdict)
     shares = (
         F.avg(F.col("verdict").eqNullSafe(verdict).cast("int")).alias(name)
         for name, verdict in (("trusted", "allow"), ("blocked", "block"))

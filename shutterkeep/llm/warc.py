@@ -1,9 +1,10 @@
 """Converting legacy ARC collections to deduplicated WARC, and reading WARC as a table.
 
-Payloads never enter a shuffle. One pass indexes the records, Spark picks the original of each digest
-from that narrow table, and a second pass streams every ARC file into its WARC file, told only which
-records become revisits. A task holds one record at a time. Names and bytes of the output depend on
-the input alone and files appear only when complete, so tasks and whole runs can be repeated.
+Payloads never enter a shuffle. One pass indexes the records, Spark picks the original of each
+digest from that narrow table, and a second pass streams every ARC file into its WARC file, told
+only which records become revisits. A task holds one record at a time. Names and bytes of the output
+depend on the input alone and files appear only when complete, so tasks and whole runs can be
+repeated.
 """
 
 import gzip
@@ -67,7 +68,7 @@ def index_arc_files(spark: SparkSession, arc_dir: str) -> DataFrame:
                     yield row | {"problem": record.problem}
 
     files = scan_files(spark, arc_dir).where(F.col("filename").rlike(r"\.arc(\.gz)?$"))
-    return map_rows(_spread(files, files), index, f"{_RECORD}, arc_version int, offset long")
+    return map_rows(_spread(files), index, f"{_RECORD}, arc_version int, offset long")
 
 
 def convert_arc_to_warc(
@@ -106,10 +107,9 @@ def convert_arc_to_warc(
         index = materialize(index_arc_files(spark, arc_dir))
         planned = keep(_with_originals(index, min_revisit_bytes, order))
         revisit = F.when(F.col("original").isNotNull(), F.struct("offset", "original"))
-        files = planned.groupBy("path").agg(F.map_from_entries(F.collect_list(revisit)))
-        sizes = planned.groupBy("path").agg(F.max("offset").alias("size"))
-        written = map_rows(_spread(files.toDF("path", "revisits"), sizes), convert, "path string", 1)
-        written.write.format("noop").mode("append").save()
+        revisits = F.map_from_entries(F.collect_list(revisit)).alias("revisits")
+        files = planned.groupBy("path").agg(revisits, F.max("offset").alias("size"))
+        map_rows(_spread(files), convert, "path string", batch_rows=1).count()
     record_type = F.when(F.col("original").isNotNull(), "revisit").otherwise(F.col("record_type"))
     results = {"record_type": record_type, "refers_to": F.col("original.record_id")}
     return planned.withColumns(results).drop("original")
@@ -140,7 +140,7 @@ def read_warc(spark: SparkSession, warc_dir: str, *, payloads: bool = True) -> D
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     files = scan_files(spark, warc_dir).where(F.col("filename").rlike(r"\.warc(\.gz)?$"))
-    return _spread(files, files).mapInArrow(read, schema)
+    return _spread(files).mapInArrow(read, schema)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -176,9 +176,9 @@ def _with_originals(
     return joined.select(*index.columns, F.when(revisits, F.col("original")).alias("original"))
 
 
-def _spread(files: DataFrame, sizes: DataFrame) -> DataFrame:
+def _spread(files: DataFrame) -> DataFrame:
     """Deal files to tasks by their ``size``, of which their listing's own says nothing."""
-    n_files, n_bytes = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(n_files, 1), max(2 * cores, math.ceil(n_bytes / BYTES_PER_TASK)))
     return files.repartition(tasks, "path")

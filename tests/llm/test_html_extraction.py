@@ -43,7 +43,7 @@ def texts_of(spark, pages):
 
 
 def story(number):
-    return [f"Story {number}", *(f"Paragraph {n} of story {number}." for n in range(2 + number % 3))]
+    return [f"Story {number}", *(f"Passage {n} of story {number}." for n in range(2 + number % 3))]
 
 
 def unmarked_page(number, closing=""):
@@ -62,8 +62,9 @@ def test_single_pages_lose_only_their_furniture(spark):
 
 
 def test_matching_keeps_order_and_prefers_larger_subtrees():
-    one = Slot(parse_page("<div>a</div><section><ul>b</ul><ol>c</ol></section><center>d</center>"))
-    other = Slot(parse_page("<section><ul>b</ul><ol>c</ol></section><div>a</div><center>d</center>"))
+    small, large = "<div>a</div>", "<section><ul>b</ul><ol>c</ol></section>"
+    one = Slot(parse_page(f"{small}{large}<center>d</center>"))
+    other = Slot(parse_page(f"{large}{small}<center>d</center>"))
     assert simple_tree_match(one, other) == (5, [(1, 0, [(0, 0, []), (1, 1, [])]), (2, 2, [])])
 
 

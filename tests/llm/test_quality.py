@@ -30,7 +30,7 @@ def judged(spark, texts, *args, **options):
 def test_counts_equal_a_count_by_hand_on_odd_texts(spark):
     chance = random.Random(1)
     pieces = ["a ", "b ", "é", "😀 ", "#", "\n", "\r\n", "\t", "\x0b", "\xa0", "\x00", "\u2028"]
-    texts = ["".join(chance.choices(pieces[:size], k=80)) for size in range(2, 13) for _ in range(9)]
+    texts = ["".join(chance.choices(pieces[:n], k=80)) for n in range(2, 13) for _ in range(9)]
     very_long = " ".join(str(n % 150_000) for n in range(200_000))
     texts += [None, "", " \n ", "a a a a a", "a a a a a a", "x\nx\nx \n\n\n", very_long]
     assert [tuple(row[name] for name in COUNTS) for row in judged(spark, texts)] == [
@@ -68,7 +68,7 @@ def test_a_value_on_a_bound_passes(spark):
 
 def test_languages_without_a_list_are_not_asked_for_stop_words(spark):
     text = PROSE.replace("the", "että").replace("of", "ja")
-    docs = spark.createDataFrame([("fi", text), ("en", text), (None, text)], "lang string, t string")
+    docs = spark.createDataFrame(zip(["fi", "en", None], [text] * 3), "lang string, t string")
     verdicts = apply_quality_rules(docs, text="t", language="lang")
     assert rows_of(verdicts, "lang", "kept") == [(None, False), ("en", False), ("fi", True)]
 

@@ -80,7 +80,7 @@ def test_the_longest_fitting_rule_overrides_the_scores(stressed):
         UrlRule("allow", "a.example.org", "/es/"),
     ]
     expected = {
-        "http://WWW.Example.ORG/es/X?a=/b": ("www.example.org", "/es/X", "example.org/es/", "block"),
+        "http://M.Example.ORG/es/X?a=/b": ("m.example.org", "/es/X", "example.org/es/", "block"),
         "http://a.example.org/es/": ("a.example.org", "/es/", "a.example.org/es/", "allow"),
         "http://example.org/ES/#x": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
