@@ -1,8 +1,8 @@
 """The n-gram Jaccard self-join: which documents have nearly the same word shingles.
 
-PartEnum signatures put every similar pair into a common group (``signature_groups``), and the groups
-are then checked exactly, in tiles of bounded size. Texts are shuffled once, and after that only
-those of group members, once per tile.
+PartEnum signatures put every similar pair into a common group (``signature_groups``), and the
+groups are then checked exactly, in tiles of bounded size. Texts are shuffled once, and after that
+only those of group members, once per tile.
 
 A group too large for one tile is never compared all against all. Two random cuts into tiles link
 its dense families. Each member then visits only the tiles where a link is still possible and would
@@ -30,7 +30,7 @@ from shutterkeep.llm.signature_groups import (
     survey,
 )
 from shutterkeep.operators.components import connected_components
-from shutterkeep.operators.skew import lookup
+from shutterkeep.operators.skew import MIN_HOT_ROWS_SETTING, lookup
 from shutterkeep.scratch import materialize, scratch_scope
 from shutterkeep.session import default_settings
 from shutterkeep.shipping import ship_with_tasks
@@ -39,13 +39,17 @@ ship_with_tasks(__name__)
 
 WIDTH = 5
 THRESHOLD = 0.75
-# A tile holds about this many shingles. Each set counts ``_SET_WEIGHT`` more, which bounds its rows.
+# A tile holds about this many shingles. Each set counts ``_SET_WEIGHT`` more, to bound its rows.
 TILE_WEIGHT = 500_000
 _SET_WEIGHT = 1_000
 _SIZE_CLASS_RATIO = 1.05
 _SEVERAL = -1
-# Every step is stored, so its shuffle files need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step is stored, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Families of copies are the rule in a corpus, so even modest ones are salted.
+    MIN_HOT_ROWS_SETTING: "200",
+}
 
 
 class SimilarDocuments(NamedTuple):
@@ -77,13 +81,13 @@ def jaccard_components(
     texts, and a row with a null key has no links and a null component. An empty table gives an
     empty result, and other columns are ignored.
     """
-    with default_settings(docs.sparkSession, _FREE_SHUFFLES), scratch_scope() as keep:
+    with default_settings(docs.sparkSession, _SETTINGS), scratch_scope() as keep:
         join = _Join(docs, key, text, threshold, width, tile_weight)
         large = join.members.where(F.col("tiles") > 1)
         links = join.links(_cut(join.members, 0).unionByName(_cut(large, 1)), spanning=True)
         if not large.isEmpty():
             known = connected_components(links, "doc_id", "other_id").toDF("doc_id", "other_id")
-            labelled = large.join(known.withColumnRenamed("other_id", "component"), "doc_id", "left")
+            labelled = large.join(known.toDF("doc_id", "component"), "doc_id", "left")
             further = join.links(join.visits(labelled), spanning=True)
             links = known.unionByName(further.select(*known.columns))
         copies = join.representatives().select("doc_id", "representative_id")
@@ -107,7 +111,7 @@ def jaccard_pairs(
 
     Near copies have as many links as pairs, so prefer components where huge families may occur.
     """
-    with default_settings(docs.sparkSession, _FREE_SHUFFLES), scratch_scope() as keep:
+    with default_settings(docs.sparkSession, _SETTINGS), scratch_scope() as keep:
         join = _Join(docs, key, text, threshold, width, tile_weight)
         large = join.members.where(F.col("tiles") > 1)
         tiles = _cut(join.members.where(F.col("tiles") == 1), 0)
@@ -135,7 +139,7 @@ def drop_near_duplicates(
     stays = (F.col("id") == F.col("component_id")).alias("stays")
     contested = materialize(per_id.where(~stays | (F.col("count") > 1)).select("id", stays))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"))
-    kept = lookup(rows, contested, ["id"], "left_anti").select("row")
+    kept = _hash_joined(rows, contested, "id", "left_anti").select("row")
     repeated = contested.where("stays")
     if not repeated.isEmpty():
         rivals = lookup(rows, repeated, ["id"], "left_semi").groupBy("id")
@@ -155,10 +159,12 @@ class _Join:
         self.scheme = Scheme(width, Fraction(threshold).limit_denominator(10**6))
         self.tile_weight = tile_weight
         self.surveyed = survey(texts, self.scheme)
-        self.suspects = find_suspects(texts, self.surveyed, self.scheme)
-        members = group_members(self.suspects)
+        suspects = find_suspects(texts, self.surveyed, self.scheme)
+        members = group_members(suspects)
         groups = members.groupBy("group").agg(F.count("*").alias("size"), self._tiles("tiles"))
-        self.members = materialize(lookup(members, groups.where("size > 1"), ["group"], "inner"))
+        grouped = lookup(members, groups.where("size > 1"), ["group"], "inner")
+        suspect_texts = suspects.select("set_id", "text")
+        self.members = materialize(_hash_joined(suspect_texts, grouped, "set_id", "inner"))
 
     def representatives(self) -> DataFrame:
         """The ``members`` of ``SimilarDocuments``."""
@@ -171,14 +177,9 @@ class _Join:
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """Check the sets of each ``tile``. If ``spanning``, give only a star per component."""
         scheme = self.scheme
-        texts = self.suspects.select("set_id", "doc_id", "text")
-        return (
-            tiles.join(texts, "set_id")
-            .groupBy("tile")
-            .applyInArrow(
-                lambda tile: _links_in(tile, scheme, spanning),
-                "doc_id long, other_id long, n_common long, n_union long",
-            )
+        return tiles.groupBy("tile").applyInArrow(
+            lambda tile: _links_in(tile, scheme, spanning),
+            "doc_id long, other_id long, n_common long, n_union long",
         )
 
     def visits(self, members: DataFrame) -> DataFrame:
@@ -189,7 +190,9 @@ class _Join:
         """
         sizes = members.groupBy("group", "component").agg(self._tiles("filled"))
         clans = sizes.where("filled > 1").withColumn("clan", F.col("component"))
-        sets = materialize(lookup(self._with_reach(members), clans, ["group", "component"]))
+        texts = materialize(members.select("set_id", "doc_id", "text").distinct())
+        reaching = self._with_reach(members.drop("text"), texts)
+        sets = materialize(lookup(reaching, clans, ["group", "component"]))
         size = F.col("n_shingles")
         residents = sets.where(F.col("reach") >= size).withColumn("class", _size_class(size))
         residents = residents.withColumn("cell", F.xxhash64("group", "class", "clan"))
@@ -213,9 +216,9 @@ class _Join:
             return spread.select(F.xxhash64("cell", "rows", "columns").alias("tile"), "set_id")
 
         both = placed(residents, "rows", "columns").union(placed(visitors, "columns", "rows"))
-        return both.distinct()
+        return both.distinct().join(texts, "set_id").drop("set_id")
 
-    def _with_reach(self, members: DataFrame) -> DataFrame:
+    def _with_reach(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Add the size of the largest set that each member shares enough shingles to link to."""
         width = self.scheme.width
         n_shards = math.ceil(members.agg(F.sum("n_shingles")).first()[0] / SHINGLES_PER_SHARD)
@@ -231,7 +234,6 @@ class _Join:
             holders, counts = np.unique(_sole_holders(*posted)[1], return_counts=True)
             return pa.table({"set_id": holders, "private": counts})
 
-        texts = self.suspects.join(members, "set_id", "left_semi").select("set_id", "text")
         shards = texts.mapInArrow(post, "address long, hashes binary, holders binary")
         counts = shards.groupBy("address").applyInArrow(count_private, "set_id long, private long")
         private = counts.groupBy("set_id").agg(F.sum("private").alias("private"))
@@ -244,10 +246,15 @@ class _Join:
         return F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / self.tile_weight).alias(name)
 
 
+def _hash_joined(texts: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
+    """Facts about documents grow with the corpus, so never broadcast them; never sort texts."""
+    return texts.join(facts.hint("shuffle_hash"), key, how)
+
+
 def _cut(members: DataFrame, seed: int) -> DataFrame:
     """Deal each group's members to its tiles at random."""
     place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "tiles")
-    return members.select(F.xxhash64("group", F.lit(seed), place).alias("tile"), "set_id")
+    return members.select(F.xxhash64("group", F.lit(seed), place).alias("tile"), "doc_id", "text")
 
 
 def _size_class(size: Column) -> Column:
