@@ -1,6 +1,7 @@
 """Moving between Arrow batches and NumPy arrays inside tasks, in pieces of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,16 @@ def slices(values: pa.Array | pa.RecordBatch) -> Iterator:
         yield values
 
 
+def sliced(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator:
+    """The ``slices`` of all batches."""
+    return chain.from_iterable(map(slices, batches))
+
+
 def map_slices(values: Column, work: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """Apply ``work`` to a column slice by slice. No other column leaves the JVM."""
 
     def map_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(work, slices(batch))
+        yield from map(work, sliced(batches))
 
     # The mark only keeps the optimizer from copying the call into every use of its result.
     return F.arrow_udf(map_batches, kind).asNondeterministic()(values)
@@ -71,13 +76,17 @@ def parcels(addresses: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     starts = np.flatnonzero(run_starts(addresses[order]))
-    packed = {
-        name: pa.array([run.tobytes() for run in np.split(column[order], starts)[1:]], pa.binary())
-        for name, column in columns.items()
-    }
+    bounds = np.append(starts, len(order))
+    packed = {name: _as_bytes(column[order], bounds) for name, column in columns.items()}
     return pa.record_batch({"address": addresses[order[starts]].astype(np.int64), **packed})
 
 
+def _as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     """One column of ``parcels`` as a flat array again."""
     return np.frombuffer(b"".join(column.to_pylist()), kind)

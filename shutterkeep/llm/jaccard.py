@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterkeep.llm.arrays import parcels, slices, unpacked
+from shutterkeep.llm.arrays import parcels, sliced, unpacked
 from shutterkeep.llm.columns import text_or_empty
 from shutterkeep.llm.shingles import overlaps, shingle_sets
 from shutterkeep.llm.signature_groups import (
@@ -27,7 +27,7 @@ from shutterkeep.llm.signature_groups import (
     Scheme,
     find_suspects,
     group_members,
-    survey,
+    profile_sets,
 )
 from shutterkeep.operators.components import connected_components
 from shutterkeep.operators.skew import MIN_HOT_ROWS_SETTING, lookup
@@ -93,7 +93,7 @@ def jaccard_components(
         copies = join.representatives().select("doc_id", "representative_id")
         ends = links.select("doc_id", "other_id").union(copies)
         components = connected_components(ends, "doc_id", "other_id").toDF("doc_id", "component")
-        labelled = lookup(join.surveyed.select("doc_id", "n_shingles"), components, ["doc_id"])
+        labelled = lookup(join.profiles.select("doc_id", "n_shingles"), components, ["doc_id"])
         component_id = F.coalesce("component", "doc_id").alias("component_id")
         return keep(labelled.select("doc_id", "n_shingles", component_id))
 
@@ -158,8 +158,8 @@ class _Join:
         texts = docs.select(F.col(key).cast("long"), text_or_empty(text)).toDF("doc_id", "text")
         self.scheme = Scheme(width, Fraction(threshold).limit_denominator(10**6))
         self.tile_weight = tile_weight
-        self.surveyed = survey(texts, self.scheme)
-        suspects = find_suspects(texts, self.surveyed, self.scheme)
+        self.profiles = profile_sets(texts, self.scheme)
+        suspects = find_suspects(texts, self.profiles, self.scheme)
         members = group_members(suspects)
         groups = members.groupBy("group").agg(F.count("*").alias("size"), self._tiles("tiles"))
         grouped = lookup(members, groups.where("size > 1"), ["group"], "inner")
@@ -168,7 +168,7 @@ class _Join:
 
     def representatives(self) -> DataFrame:
         """The ``members`` of ``SimilarDocuments``."""
-        sets = self.surveyed.drop("crowded")
+        sets = self.profiles.drop("crowded")
         least = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
         chosen = F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id"))
         found = lookup(sets, least, ["fingerprint"])
@@ -224,7 +224,7 @@ class _Join:
         n_shards = math.ceil(members.agg(F.sum("n_shingles")).first()[0] / SHINGLES_PER_SHARD)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in (some for batch in batches for some in slices(batch)):
+            for some in sliced(batches):
                 sets = shingle_sets(some["text"], width)
                 hashes, holders = _sole_holders(sets.hashes, some["set_id"].to_numpy()[sets.owners])
                 yield parcels(hashes % np.uint64(n_shards), hashes=hashes, holders=holders)

@@ -99,7 +99,8 @@ class Region:
 def parse_page(html: str) -> Region:
     """The page's regions without furniture. Any string parses, however broken its markup."""
     parser = _Parser()
-    parser.feed(html)
+    # Python refuses to read a number of thousands of digits, which is no character anyway.
+    parser.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html))
     parser.close()
     _prune(parser.root, parser.root.length(), in_article=False)
     return parser.root
@@ -180,9 +181,14 @@ class _Parser(HTMLParser):
 
 
 def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
-    """The words of an element's role, id and class. Numbers differ by page and are left out."""
+    """The words of an element's role, id and class.
+
+    Numbers differ from page to page, and so do names like ``has-comments`` or ``tag-ads``, which
+    tell what an element is about rather than what it is. Both are left out.
+    """
     values = " ".join(attributes.get(name) or "" for name in ("role", "id", "class"))
-    return tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", values))
+    names = re.sub(r"(?<!\S)(has|with|no|tag|category)[-_]\S+", "", values)
+    return tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names))
 
 
 def _prune(region: Region, page_length: int, in_article: bool) -> None:
@@ -199,7 +205,7 @@ def _prune(region: Region, page_length: int, in_article: bool) -> None:
 
 
 def _is_furniture(region: Region, page_length: int) -> bool:
-    """A frame around the article, as in ``with-sidebar`` or a page-wide form, is none."""
+    """A frame around the article, as in ``sidebar-left`` or a page-wide form, is none."""
     if region.hidden or region.tag in FURNITURE_TAGS - {"form"}:
         return True
     if region.tag == "main" or (region.tag != "form" and FURNITURE_WORDS.isdisjoint(region.names)):

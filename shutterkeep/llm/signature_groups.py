@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterkeep.llm.arrays import as_lists, parcels, run_starts, slices, unpacked
+from shutterkeep.llm.arrays import as_lists, parcels, run_starts, sliced, unpacked
 from shutterkeep.llm.partenum import Signatures, sign
 from shutterkeep.llm.shingles import ShingleSets, shingle_sets
 from shutterkeep.operators.skew import lookup
@@ -62,11 +62,11 @@ class Scheme(NamedTuple):
         return sets, sign(sets, self.threshold)
 
 
-def survey(docs: DataFrame, scheme: Scheme) -> DataFrame:
+def profile_sets(docs: DataFrame, scheme: Scheme) -> DataFrame:
     """Each row's ``n_shingles`` and ``fingerprint``, and the ``crowded`` signatures it leads."""
 
-    def survey_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (some for batch in batches for some in slices(batch)):
+    def profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in sliced(batches):
             sets, signatures = scheme.signed(some)
             posted = signatures.posted()
             values = signatures.values[posted]
@@ -85,22 +85,22 @@ def survey(docs: DataFrame, scheme: Scheme) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, fingerprint binary, crowded array<long>"
-    return materialize(docs.mapInArrow(survey_batches, schema))
+    return materialize(docs.mapInArrow(profile_batches, schema))
 
 
-def find_suspects(docs: DataFrame, surveyed: DataFrame, scheme: Scheme) -> DataFrame:
+def find_suspects(docs: DataFrame, profiles: DataFrame, scheme: Scheme) -> DataFrame:
     """The documents that may have a link, with their ``leaders`` and a unique ``set_id``.
 
     Documents are dealt to homes by id, and each home is told the counts of its shared signatures.
     Of the documents with equal sets, a home reports only the least.
     """
-    n_shingles = surveyed.agg(F.sum("n_shingles")).first()[0] or 1
+    n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 1
     n_shards = math.ceil(n_shingles / SHINGLES_PER_SHARD)
     n_homes = _prime_from(math.ceil(n_shingles / SHINGLES_PER_HOME))
-    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_signatures(surveyed))
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_signatures(profiles))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (some for batch in batches for some in slices(batch)):
+        for some in sliced(batches):
             signatures = scheme.signed(some)[1]
             posted = signatures.posted() & (_places_in(signatures.values, crowded.value[0]) < 0)
             codes = _codes(signatures.values[posted], n_shards)
@@ -110,7 +110,7 @@ def find_suspects(docs: DataFrame, surveyed: DataFrame, scheme: Scheme) -> DataF
     def choose(residents: pa.Table, news: pa.Table) -> pa.Table:
         codes = _shards_of(news) << 32 | unpacked(news["keys"], np.uint32)
         shared = codes, unpacked(news["counts"], np.int32), unpacked(news["leaders"], np.int64)
-        batches = (some for batch in residents.to_batches() for some in slices(batch))
+        batches = sliced(residents.to_batches())
         found = (_suspects_in(some, scheme, n_shards, shared, crowded.value) for some in batches)
         suspects = pa.Table.from_batches(found, _SUSPECT).sort_by("doc_id")
         return suspects.take(pc.index_in(suspects["fingerprint"].unique(), suspects["fingerprint"]))
@@ -148,9 +148,9 @@ def group_members(suspects: DataFrame) -> DataFrame:
     return sets.select(F.explode("groups").alias("group"), *member)
 
 
-def _crowded_signatures(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _crowded_signatures(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Values, counts and leaders. Counts only rank signatures, so any will do that all agree on."""
-    crowds = surveyed.select("doc_id", F.explode("crowded").alias("value")).fillna({"doc_id": 0})
+    crowds = profiles.select("doc_id", F.explode("crowded").alias("value")).fillna({"doc_id": 0})
     totals = crowds.groupBy("value").agg(F.count("*").alias("slices"), F.min("doc_id"))
     largest = totals.orderBy(F.desc("slices"), "value").limit(MAX_CROWDED).toArrow()
     values, slices_crowded, leaders = (column.to_numpy() for column in largest.columns)

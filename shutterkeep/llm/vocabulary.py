@@ -1,6 +1,6 @@
 """Byte-level BPE on batches of texts, as the tasks of ``bpe`` and ``token_counts`` run it.
 
-The distinct pre-tokens of a batch are bucketed by length into padded matrices. In each round, every
+The distinct pre-tokens of a batch are bucketed by length into padded matrices. In each step, every
 row merges its leftmost pair of lowest rank, the matrix is compacted by one column, the two pairs
 that changed are looked up in a hash table, and rows with nothing left to merge leave.
 """

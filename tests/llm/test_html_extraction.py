@@ -24,13 +24,14 @@ SINGLE_PAGES = {
     "<p>x</p><form>Name<input></form><div hidden>h</div><p style='display: none'>h</p>": "x",
     "<article><header><h1>T</h1>By A</header><p>x</p><section class=comments><article>"
     "a far longer reader comment</article></section></article><div>teaser</div>": "T\n\nx",
-    "<form><div class=with-sidebar><h1>Title</h1>story<div class=sidebar>s</div></div></form>": (
+    "<form><div class=sidebar-left><h1>Title</h1>story<div class=sidebar>s</div></div></form>": (
         "Title\n\nstory"
     ),
     "<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>See <a href=/c>this</a> page</p>": (
         "See this page"
     ),
     "<table><tr><td>a<td>b<tr><td>c</table></div></p><![odd]>d": "a\n\nb\n\nc\n\nd",
+    "<div class='post has-comments'>&#" + "9" * 5000 + ";</div>": "\ufffd",
     "<div>" * 5000 + "deep": "deep",
     "<div>w</div>" * 20_000: "\n\n".join("w" * 20_000),
 }

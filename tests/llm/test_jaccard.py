@@ -122,8 +122,8 @@ def test_a_shared_passage_makes_no_candidates(spark):
     passage = " ".join(f"shared{n}" for n in range(60))
     texts = [f"{passage} " + " ".join(f"{doc}x{n}" for n in range(150)) for doc in range(200)]
     docs, scheme = table_of(spark, texts), signature_groups.Scheme(5, Fraction(3, 4))
-    surveyed = signature_groups.survey(docs, scheme)
-    assert signature_groups.find_suspects(docs, surveyed, scheme).isEmpty()
+    profiles = signature_groups.profile_sets(docs, scheme)
+    assert signature_groups.find_suspects(docs, profiles, scheme).isEmpty()
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
