@@ -2,6 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before kept.
 Results are stored as Parquet between stages, so a lost executor never repeats an earlier one.
+
+Odd rows have the results that the operators state. All stages read whole texts and keep an empty
+table empty; all but the last pass other columns through unchanged, whatever their names. A null
+text fails the quality rules and is otherwise treated as empty, a null ``source`` loses no lines and
+is mixed as a source of its own, and a row with a null ``doc_id`` is no duplicate of any other.
+Repeated rows stay until the third stage keeps one of them; ties there go to the least id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
