@@ -28,9 +28,9 @@ def with_payloads(wanted: DataFrame, attempts: DataFrame) -> Iterator[DataFrame]
     runs = numbered.groupBy(F.floor(F.col("_rank") / MAX_BROADCAST_KEYS))
     bounds = runs.agg(F.min("_rank"), F.max("_rank"), F.min("seq"), F.max("seq")).collect()
     for _, first, last, low, high in sorted(bounds) or [(0, 0, -1, 0, -1)]:
-        run = numbered.where(F.col("_rank").between(first, last)).drop("_rank")
-        in_range = attempts.where(F.col("seq").between(low, high)).select("seq", "content")
-        yield in_range.join(F.broadcast(run), "seq")
+        in_range = F.col("seq").between(low, high)
+        run = numbered.where(in_range & F.col("_rank").between(first, last)).drop("_rank")
+        yield attempts.where(in_range).select("seq", "content").join(F.broadcast(run), "seq")
 
 
 def write_payloads(wanted: DataFrame, attempts: DataFrame, root: str) -> DataFrame:

@@ -40,11 +40,16 @@ def queue_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("queue", schema, cluster_by="photo_id")
 
 
-def enqueue(warehouse: Warehouse, photos: DataFrame, order: Sequence[str], origin: str) -> None:
-    """Put the photos that the queue lacks at its end. ``photos`` is read more than once."""
+def enqueue(
+    warehouse: Warehouse, photos: DataFrame, order: Sequence[str], origin: str, few: bool = False
+) -> None:
+    """Put the photos that the queue lacks at its end.
+
+    For ``few`` photos, which are then read several times, only their ranges of the queue are read.
+    """
     queue = queue_table(warehouse)
     incoming = photos.select("photo_id", "original_url", *order, F.lit(origin).alias("origin"))
-    new = unseen_rows(queue.near(incoming), incoming, ["photo_id"], order)
+    new = unseen_rows(queue.near(photos) if few else queue.read(), incoming, ["photo_id"], order)
     queue.append(assign_ids(new, order, start=highest(queue.newest(), "id") + 1))
 
 

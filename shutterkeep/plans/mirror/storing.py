@@ -60,10 +60,15 @@ def ledger_download_run(
     Returns the whole ledger, with ``filepath`` for the files of this run.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    return finish_due_downloads(warehouse, warehouse.root)
+
+
+def finish_due_downloads(warehouse: Warehouse, root: str) -> DataFrame:
+    """The work of ``ledger_download_run``, with the store under ``root``."""
     catalog, ledger = warehouse.maintained("photos"), warehouse.maintained("downloads")
     attempts = warehouse.read("fetched_images")
     answered = with_latest_seq(due_photos(catalog.read(), ledger.read()), attempts)
-    results = finish_downloads(answered, attempts, catalog, ledger, warehouse.root)
+    results = finish_downloads(answered, attempts, catalog, ledger, root)
     return ledger.read().join(results.select("photo_id", "filepath"), "photo_id", "left")
 
 

@@ -62,7 +62,7 @@ def stream_ingest_pages(
         together(
             spark,
             lambda: catalog.append(photos.join(catalog.near(photos), "photo_id", "left_anti")),
-            lambda: enqueue(warehouse, photos, ENTRY_ORDER, "search"),
+            lambda: enqueue(warehouse, photos, ENTRY_ORDER, "search", few=True),
         )
 
     arriving = stream_table(spark, data_dir, "search_pages", files_per_batch)

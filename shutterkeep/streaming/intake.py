@@ -14,7 +14,7 @@ from shutterkeep.plans.catalog.intake import (
     unusable_lines,
     unusable_results,
 )
-from shutterkeep.plans.mirror.storing import ledger_download_run
+from shutterkeep.plans.mirror.storing import finish_due_downloads
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.batch_files import write_batch_files
 from shutterkeep.sources.dump import parse_dump
@@ -61,15 +61,16 @@ def sources_to_manifests(
 ) -> DataFrame:
     """Take the dump's files and the streamed search pages through catalog and ledger to manifests.
 
-    Catalog and ledger start empty, unless jobs have already written them in ``out_dir``. Fetched
-    payloads go to the store, and each batch's stored photos into a manifest under ``manifests``;
-    photos without an attempt stay pending. Every stage works from the stored catalog and can be
-    repeated, so a stopped run is simply started again. Unusable dump lines go to the report
-    ``unusable_lines``.
+    Catalog and ledger start empty. So that they hide no existing ones, they are kept apart, and
+    other jobs reach them with ``out_dir/cold_start`` as their output folder. Fetched payloads go to
+    the store, and each batch's stored photos into a manifest under ``manifests``; photos without an
+    attempt stay pending. Every stage works from the stored catalog and can be repeated, so a
+    stopped run is simply started again. Unusable dump lines go to the report ``unusable_lines``.
 
     Returns the catalog with each photo's ``status`` and, if stored, its batch, item and file.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
+    root = Warehouse(spark, data_dir, out_dir).root
+    warehouse = Warehouse(spark, data_dir, f"{root}/cold_start")
     for name in ("photos", "downloads"):
         if not warehouse.has_stored(name):
             warehouse.maintained(name).replace(warehouse.given(name).limit(0))
@@ -77,13 +78,13 @@ def sources_to_manifests(
     warehouse.report("unusable_lines", unusable_lines(lines))
     add_to_catalog(warehouse, dump_candidates(lines, F.col("line_no")))
     stream_enqueue_pages(spark, data_dir, warehouse.root, files_per_batch=files_per_batch)
-    statuses = ledger_download_run(spark, data_dir, warehouse.root).select("photo_id", "status")
+    statuses = finish_due_downloads(warehouse, root).select("photo_id", "status")
 
     photos = build_manifest(catalog_with_origins(warehouse).join(statuses, "photo_id", "left"))
     photos = photos.withColumns({"file": F.col("filepath"), "batch_id": batch_of()})
     stored = F.col("status") == DONE
     batches = assign_batches(photos.where(stored))
-    write_batch_files(batches, f"{warehouse.root}/manifests", [METADATA_FILE])
+    write_batch_files(batches, f"{root}/manifests", [METADATA_FILE])
     described = ["id", "photo_id", "origin", "original_url", "creator", "title", "licenseurl"]
     placed = (F.when(stored, F.col(name)).alias(name) for name in ("batch_id", "item", "file"))
     return photos.select(*described, "status", *placed)

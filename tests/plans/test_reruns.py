@@ -88,7 +88,7 @@ def test_a_dump_photo_and_a_streamed_one_reach_the_manifest(spark, tmp_path, out
     queued = streaming.sources_to_manifests(spark, data_dir, out_dir, dump_dir=str(dump))
     assert rows_of(queued, "id", "origin", "status") == [(1, "dump", None), (2, "search", None)]
     host = Client(lambda _: Response(200, JPEG))
-    remote.fetch_remote_images(spark, data_dir, out_dir, client=host)
+    remote.fetch_remote_images(spark, data_dir, f"{out_dir}/cold_start", client=host)
     stored = streaming.sources_to_manifests(spark, data_dir, out_dir, dump_dir=str(dump))
     assert rows_of(stored, "id", "status") == [(1, 0), (2, 0)]
     with Path(batch_folder_of(f"{out_dir}/manifests", 1), "metadata.csv").open() as manifest:
