@@ -50,7 +50,9 @@ def enqueue(
     queue = queue_table(warehouse)
     incoming = photos.select("photo_id", "original_url", *order, F.lit(origin).alias("origin"))
     new = unseen_rows(queue.near(photos) if few else queue.read(), incoming, ["photo_id"], order)
-    queue.append(assign_ids(new, order, start=highest(queue.newest(), "id") + 1))
+    numbered = assign_ids(new, order, start=highest(queue.newest(), "id") + 1)
+    if not numbered.isEmpty():
+        queue.append(numbered)
 
 
 def measured_attempts(warehouse: Warehouse) -> DataFrame:

@@ -56,10 +56,10 @@ def stream_stalled_downloads(
 
 
 def settle_stalled_downloads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, patience: int = 600
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Run ``stream_stalled_downloads`` a last time, deciding every download that still waits."""
-    return stream_stalled_downloads(spark, data_dir, out_dir, patience=patience, feeds_ended=True)
+    return stream_stalled_downloads(spark, data_dir, out_dir, feeds_ended=True, **options)
 
 
 class _Watch:
