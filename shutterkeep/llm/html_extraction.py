@@ -1,8 +1,10 @@
 """Main-text extraction by wrapper induction.
 
-The pages of one host come from few templates. Their trees are aligned into one wrapper by simple
-tree matching (Yang, "Identifying Syntactic Differences Between Two Programs", 1991). Text that
-stays constant in a slot of the wrapper is template, and the slots that vary hold the content.
+The pages of one host come from few templates. Their whole trees are aligned into one wrapper by
+simple tree matching (Yang, "Identifying Syntactic Differences Between Two Programs", 1991). Text
+that stays constant in a slot of the wrapper is template, and so are the few texts that take turns
+in one, like the menus of a site's sections. The slots that vary hold the content, except where the
+markup declares them to be furniture, such as reader comments.
 
 Pages are shuffled once, by host, and each host is worked through in cohorts of bounded size. Every
 page helps to induce its own cohort's wrapper, and a large host spreads over many tasks.
@@ -11,13 +13,14 @@ page helps to induce its own cohort's wrapper, and a large host spreads over man
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterkeep.functions.columns import long_array
 from shutterkeep.llm.columns import text_or_empty
-from shutterkeep.llm.page_trees import Block, Region, parse_page
+from shutterkeep.llm.page_trees import Block, Region, drop_furniture, parse_page
 from shutterkeep.llm.url_filter import host_of
 from shutterkeep.operators.skew import BUCKETS, bucket_of
 from shutterkeep.shipping import map_rows, ship_with_tasks
@@ -30,6 +33,8 @@ COHORT_PAGES = 512
 COHORT_CHARS = 16 << 20
 # Text is constant if it fills its slot on this share of the distinct pages that have the slot.
 CONSTANT_SHARE = 0.8
+# Texts take turns in a slot if those that recur make up this share of what it shows.
+ROTATING_SHARE = 0.5
 # On fewer pages, only a region that is constant as a whole counts, and never the longest.
 SURE_PAGES = 12
 MAX_LINK_SHARE = 0.5
@@ -46,8 +51,9 @@ def extract_main_text(
 
     Null or empty html gives the empty text. Pages are read whole, however long, deep or broken. A
     page without a host, or alone on it, has no template. Copies of a page count once, so that they
-    do not make their article constant. Every row gives one row, even with a null or repeated
-    integer ``key``; an empty table gives an empty result, and other columns are ignored.
+    do not make their article constant, and near copies keep their ``article`` whole. Every row
+    gives one row, even with a null or repeated integer ``key``; an empty table gives an empty
+    result, and other columns are ignored.
     """
     rows = pages.select(F.col(key).cast("long"), url, text_or_empty(html), host_of(F.col(url)))
     rows = rows.toDF("page_id", "url", "html", "host")
@@ -135,6 +141,7 @@ def _extract(pages: Iterator[dict]) -> Iterator[dict]:
             template = _template_of(trees)
             for page, tree in zip(cohort, trees):
                 dropped = _drop_template(tree, template)
+                drop_furniture(tree)
                 yield page | {"text": "\n\n".join(_content_of(tree)), "dropped": dropped}
 
 
@@ -150,42 +157,75 @@ def _cohorts(pages: Iterable[dict], max_pages: int) -> Iterator[list[dict]]:
     yield full + cohort
 
 
-def _template_of(trees: list[Region]) -> dict[Region, tuple[set[str], int]]:
-    """For each region, the constant texts of its slot and the number of pages that show it."""
+class _Filling(NamedTuple):
+    """How many distinct pages fill a slot, and with which texts of the template."""
+
+    n_pages: int
+    constant: set[str]
+    rotating: set[str]
+
+
+def _template_of(trees: list[Region]) -> dict[Region, _Filling]:
+    """Induce the wrapper of some pages, and give each region the filling of its slot."""
     if not trees:
         return {}
     wrapper = Slot(trees[0])
     for tree in trees[1:]:
         wrapper.absorb(Slot(tree))
-    distinct = {tuple(block.text for _, block in tree.walk()): tree for tree in trees}
+    distinct = {tuple(block.text for _, block in _unmarked(tree)): tree for tree in trees}
     page_of = {region: tree for tree in distinct.values() for region, _ in tree.walk()}
     template = {}
     for slot in wrapper.walk():
         voting = (region for region in slot.regions if region in page_of)
         seen = {(page_of[region], block.text) for region in voting for block in region.blocks}
-        n_pages = len({page for page, _ in seen})
-        needed = max(2, CONSTANT_SHARE * n_pages)
-        constant = {text for text, n in Counter(text for _, text in seen).items() if n >= needed}
-        template |= dict.fromkeys(slot.regions, (constant, n_pages))
+        template |= dict.fromkeys(slot.regions, _filling_of(seen))
     return template
 
 
-def _drop_template(tree: Region, template: dict[Region, tuple[set[str], int]]) -> int:
+def _filling_of(seen: set[tuple[Region, str]]) -> _Filling:
+    n_pages = len({page for page, _ in seen})
+    recurring = {text: n for text, n in Counter(text for _, text in seen).items() if n > 1}
+    constant = {text for text, n in recurring.items() if n >= CONSTANT_SHARE * n_pages}
+    rotates = n_pages >= SURE_PAGES and sum(recurring.values()) >= ROTATING_SHARE * len(seen)
+    return _Filling(n_pages, constant, set(recurring) if rotates else set())
+
+
+def _drop_template(tree: Region, template: dict[Region, _Filling]) -> int:
+    """Remove a page's template blocks and count them.
+
+    The *story* is the longest region, or the article around it. Texts may recur there, as the cells
+    of a table do, and in the repeats of that region. An article that is mostly constant is no
+    template but one of many near copies.
+    """
     lengths: Counter[Region] = Counter()
     for region, block in tree.walk():
-        lengths[region] += len(block.text)
-    dropped, longest = 0, max(lengths, key=lengths.get, default=None)
-    for region in lengths:
-        constant, n_pages = template[region]
+        lengths[region] += 0 if region.furniture else len(block.text)
+    longest = max(lengths, key=lengths.get, default=tree)
+    articles = (a for a in _outermost(tree, "article") if any(r is longest for r, _ in a.walk()))
+    article = next(articles, None)
+    story = list(_unmarked(article or longest))
+    in_story = {region for region, _ in story}
+    shared = sum(len(b.text) for region, b in story if b.text in template[region].constant)
+    is_near_copy = article is not None and 2 * shared > sum(map(lengths.get, in_story))
+
+    dropped = 0
+    for region in lengths.keys() - in_story if is_near_copy else lengths:
+        n_pages, constant, rotating = template[region]
+        may_recur = region in in_story or template[region] is template[longest]
+        texts = constant if may_recur else rotating or constant
         blocks = region.blocks
-        n_constant = sum(block.text in constant for block in blocks)
-        if n_pages >= SURE_PAGES or (n_constant == len(blocks) and region is not longest):
-            kept = (p for p in region.parts if not (isinstance(p, Block) and p.text in constant))
+        n_template = sum(block.text in texts for block in blocks)
+        if n_pages >= SURE_PAGES or (n_template == len(blocks) and region is not longest):
+            kept = (p for p in region.parts if not (isinstance(p, Block) and p.text in texts))
             region.parts = list(kept)
-            dropped += n_constant
+            dropped += n_template
     return dropped
 
 
+def _unmarked(scope: Region) -> Iterator[tuple[Region, Block]]:
+    return ((region, block) for region, block in scope.walk() if not region.furniture)
+
+
 def _content_of(tree: Region) -> Iterator[str]:
     """The remaining blocks, from the article alone if one holds a fair share of them."""
     scopes = [tree]

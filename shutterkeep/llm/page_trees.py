@@ -2,7 +2,7 @@
 
 Regions are the elements that lay a page out. Paragraphs, headings and list items only end a block,
 and inline markup leaves no trace. Regions that the markup itself declares to be furniture are
-pruned here, because adverts, teasers and comments vary from page to page just as articles do.
+marked here, because adverts, teasers and comments may vary from page to page just as articles do.
 """
 
 import re
@@ -65,6 +65,7 @@ class Region:
     def __init__(self, tag: str, names: tuple[str, ...] = (), hidden: bool = False):
         self.tag, self.names, self.hidden = tag, names, hidden
         self.label = (tag, *names)
+        self.furniture = False
         self.parts: list[Block | Region] = []
 
     @property
@@ -97,15 +98,22 @@ class Region:
 
 
 def parse_page(html: str) -> Region:
-    """The page's regions without furniture. Any string parses, however broken its markup."""
+    """The page's regions that hold text. Any string parses, however broken its markup."""
     parser = _Parser()
     # Python refuses to read a number of thousands of digits, which is no character anyway.
     parser.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html))
     parser.close()
-    _prune(parser.root, parser.root.length(), in_article=False)
+    _mark_furniture(parser.root, parser.root.length(), in_article=False)
     return parser.root
 
 
+def drop_furniture(region: Region) -> None:
+    """Remove the regions beneath that their markup declares to be furniture."""
+    region.parts = [part for part in region.parts if isinstance(part, Block) or not part.furniture]
+    for child in region.children:
+        drop_furniture(child)
+
+
 class _Open(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
@@ -191,17 +199,20 @@ def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
     return tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names))
 
 
-def _prune(region: Region, page_length: int, in_article: bool) -> None:
+def _mark_furniture(region: Region, page_length: int, in_article: bool) -> None:
+    """Regions without text go, and an article's headline is lifted out of its header."""
     in_article = in_article or region.tag in ("article", "main")
     parts, region.parts = region.parts, []
     for part in parts:
         if isinstance(part, Block):
             region.parts.append(part)
-        elif not _is_furniture(part, page_length):
-            _prune(part, page_length, in_article)
-            region.parts += [part] if part.parts else []
-        elif in_article and "header" in part.label and not part.hidden:
+            continue
+        part.furniture = region.furniture or _is_furniture(part, page_length)
+        is_header = part.furniture and "header" in part.label and not part.hidden
+        if is_header and in_article and not region.furniture:
             region.parts += [block for _, block in part.walk() if block.tag == "h1"]
+        _mark_furniture(part, page_length, in_article)
+        region.parts += [part] if part.parts else []
 
 
 def _is_furniture(region: Region, page_length: int) -> bool:

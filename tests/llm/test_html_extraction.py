@@ -2,8 +2,11 @@
 
 import html
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shutterkeep.llm.html_extraction import Slot, extract_main_text, simple_tree_match
 from shutterkeep.llm.page_trees import parse_page
@@ -89,6 +92,43 @@ def test_copies_do_not_make_their_article_constant(spark):
     ]
 
 
+def test_many_near_copies_keep_their_article(spark):
+    shared = "<h1>One story</h1><p>Told in the same words on every page.</p>"
+    pages = [("http://h/", f"<div>Hi</div><article>{shared}Day {n}</article>") for n in range(30)]
+    assert texts_of(spark, pages) == [
+        f"One story\n\nTold in the same words on every page.\n\nDay {n}" for n in range(30)
+    ]
+
+
+def test_rotating_texts_are_template_but_recurring_cells_of_the_story_are_not(spark):
+    def page(number):
+        table = f"<table><tr><td>Grade {number % 3}</table>"
+        return f"<section>Buy product {number % 5}</section>{unmarked_page(number, table)}"
+
+    assert texts_of(spark, [("http://h/", page(n)) for n in range(40)]) == [
+        "\n\n".join([*story(n), f"Grade {n % 3}"]) for n in range(40)
+    ]
+
+
+def test_a_story_in_repeated_regions_survives_being_published_twice(spark):
+    def page(number, edition):
+        return "".join(f"<div>{block}</div>" for block in story(number)) + f"<center>{edition}"
+
+    pages = [("http://h/", page(n, edition)) for n in range(20) for edition in ("Web", "Print")]
+    assert texts_of(spark, pages) == ["\n\n".join(story(n // 2)) for n in range(40)]
+
+
+def test_the_wrapper_finds_the_samples_furniture_without_its_markup(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir('0.1')}/pages.parquet")
+    unnamed = F.regexp_replace(F.regexp_replace("html", r"&copy; \S+", "h"), ' class="ad"', "")
+    for tag, plain in {"nav": "center", "footer": "figure", "article": "section"}.items():
+        unnamed = F.regexp_replace(unnamed, f"(</?){tag}>", f"$1{plain}>")
+    one_site = pages.withColumns({"html": unnamed, "url": F.lit("http://h/")})
+    learned, true = (rows_of(extract_main_text(p), "page_id", "text") for p in (one_site, pages))
+    assert all(article in text for (_, text), (_, article) in zip(learned, true))
+    assert len(set(learned) & set(true)) > 0.9 * len(true)
+
+
 def test_null_keys_clashing_columns_and_empty_tables(spark):
     rows = [(None, None, f"<div>Shared</div><p>Story 😀{n}</p>", "old", "h") for n in (1, 1, 2)]
     pages = spark.createDataFrame(
@@ -108,4 +148,8 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
 
     pages = pq.read_table(f"{sample_dir('0.1')}/pages.parquet").to_pylist()
     expected = sorted((page["page_id"], article_of(page["html"])) for page in pages)
-    assert rows_of(page_main_text(spark, sample_dir("0.1")), "page_id", "text") == expected
+    found = page_main_text(spark, sample_dir("0.1")).collect()
+    assert sorted((page["page_id"], page["text"]) for page in found) == expected
+    sizes = Counter(urlsplit(page["url"]).netloc for page in found)
+    of_large_hosts = [page for page in found if sizes[urlsplit(page["url"]).netloc] >= 100]
+    assert sum(page["n_template_blocks"] > 0 for page in of_large_hosts) > len(of_large_hosts) / 2
