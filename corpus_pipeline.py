@@ -47,8 +47,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, thin and shuffle so that each source weighs the square root of its text's length."""
-    rows = _working_on(docs, "doc_id", "source")
-    return mix_sources(rows, size=F.octet_length("row.text")).select("row.*")
+    rows = _working_on(docs, "doc_id", "source", "text")
+    return mix_sources(rows, size=F.octet_length("text")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def mix_sources(
     size: Column | str | None = None,
     source: str = "source",
     key: str = "doc_id",
+    text: str = "text",
     seed: int = 0,
 ) -> DataFrame:
     """Repeat or leave out documents so that each source's expected share is its weight.
@@ -38,18 +39,21 @@ def mix_sources(
     1, and the ``shuffle_key`` that the rows are sorted by. Neither depends on partitioning.
 
     The null source is a source like any other. A null or negative size adds no volume, but its row
-    is drawn like the rest; a source without any volume is left out. Rows with the same ``key``,
-    null included, draw the same number and lie side by side. An empty table stays empty, texts of
-    any length pass unchanged, and input columns named like a result are replaced.
+    is drawn like the rest; a source without any volume is left out. A row is drawn by its source,
+    its ``key`` and, if there is that column, its ``text``, so a null or frequent key neither ties
+    documents together nor crowds a task. Rows equal in all three draw the same number and lie side
+    by side. An empty table stays empty, texts of any length pass unchanged, and input columns named
+    like a result are replaced.
     """
     if epochs <= 0 or temperature <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("epochs and temperature must be positive, and no weight negative")
+    identity = [source, key, text] if text in docs.columns else [source, key]
     rows = boxed(
         docs,
         # Arrays that hold null are equal in a join, although nulls are not.
         source=F.array(F.col(source).cast("string")),
         size=F.lit(1.0) if size is None else F.greatest(size, F.lit(0)).cast("double"),
-        draw=F.xxhash64(F.lit(seed), source, key),
+        draw=F.xxhash64(F.lit(seed), *identity),
     )
     rates = _repetition_rates(rows, weights, temperature, epochs)
     rated = lookup(rows.drop("size"), rates, ["source"], "inner")

@@ -55,6 +55,23 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(spark):
     assert sum(a == b for a, b in pairwise(ids)) < 10
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_are_drawn_and_placed_apart(spark, doc_id):
+    docs = spark.range(6000).select(
+        F.lit(doc_id).cast("long").alias("doc_id"),
+        F.lit("web").alias("source"),
+        F.hex("id").alias("text"),
+    )
+    rows = mix_sources(docs).collect()
+    assert len({row["shuffle_key"] for row in rows}) == len(rows) == pytest.approx(6000, rel=0.05)
+    assert len({row["text"] for row in rows}) == pytest.approx(6000 * (1 - 1 / math.e), rel=0.05)
+
+
+def test_repeated_rows_draw_alike(spark):
+    docs = spark.createDataFrame([(1, "a", "x")] * 3, "doc_id long, source string, text string")
+    assert set(Counter(rows_of(mix_sources(docs, epochs=9), "copy_no")).values()) == {3}
+
+
 def test_odd_rows_have_defined_results(spark):
     schema = "doc_id long, source string, text string, rate string, draw int, row int"
     texts = [(None, "a", "x" * 10**6), (None, "a", None), (None, "a", ""), (1, "hollow", "")]
@@ -62,7 +79,7 @@ def test_odd_rows_have_defined_results(spark):
     mixed = mix_sources(docs, size=F.length("text"), epochs=9)
     copies = Counter(rows_of(mixed, F.length("text"), "source", "rate", "draw", "row"))
     assert set(copies) == {(length, "a", 9.0, 1, 2) for length in (None, 0, 10**6)}
-    assert len(set(copies.values())) == 1
+    assert len(set(copies.values())) > 1
     assert mix_sources(docs.limit(0)).isEmpty() and mix_sources(docs, {}).isEmpty()
 
 
