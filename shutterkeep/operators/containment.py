@@ -28,20 +28,23 @@ def join_contained(texts: DataFrame, queries: DataFrame) -> DataFrame:
     """Replace each text's ``words`` by the ``query_id`` of every query whose words it has.
 
     Both sides hold an array of distinct ``words``, and are read several times. Texts have a unique
-    ``text_id``. No two queries have the same words, and one without any matches nothing.
+    ``text_id``, and their other columns should be narrow, as every probe carries them. No two
+    queries have the same words, and one without any matches nothing.
 
     Each query is filed under its rarest word, and a text probes with each of its own. Where too
     many queries share that key, it is extended by their next rarest word, and so on. A common word
-    therefore never pairs all its texts with all its queries, and yet no match is missed.
+    therefore never pairs all its texts with all its queries, and yet no match is missed. Only a
+    query with words beyond its key is checked against the text.
     """
+    wordings = texts.select("text_id", "words")
     pending = _rarest_words_first(queries, texts).withColumn("_key", F.lit(""))
     probes = _longer_probes(texts.withColumn("_key", F.lit("")))
+    has_more_words = F.size("_rest") > 0
     all_filed, all_probes = [], []
     while True:
         pending = pending.withColumns(
             {"_key": _longer_key(F.col("_rest")[0]), "_rest": F.slice("_rest", 2, F.size("_rest"))}
         )
-        has_more_words = F.size("_rest") > 0
         sharing = pending.where(has_more_words).groupBy("_key").count()
         crowded = materialize(sharing.where(F.col("count") > MAX_QUERIES_PER_KEY))
         all_probes.append(probes)
@@ -53,15 +56,17 @@ def join_contained(texts: DataFrame, queries: DataFrame) -> DataFrame:
         all_filed.append(flagged.where(~goes_deeper).drop("count"))
         pending = materialize(flagged.where(goes_deeper).drop("count"))
         continuing = materialize(lookup(probes, crowded, ["_key"], "left_semi"))
-        probes = _longer_probes(lookup(continuing, texts, ["text_id"], "inner"))
+        probes = _longer_probes(lookup(continuing, wordings, ["text_id"], "inner"))
 
     filed = reduce(DataFrame.unionByName, all_filed)
     candidates = lookup(reduce(DataFrame.unionByName, all_probes), filed, ["_key"], "inner")
-    return (
-        candidates.join(texts, "text_id")
+    checked = (
+        candidates.where(has_more_words)
+        .join(wordings, "text_id")
         .where(F.size(F.array_except("_rest", "words")) == 0)
-        .drop("_key", "_rest", "words")
+        .drop("words")
     )
+    return candidates.where(~has_more_words).unionByName(checked).drop("_key", "_rest")
 
 
 def _longer_key(word: Column) -> Column:
@@ -71,11 +76,11 @@ def _longer_key(word: Column) -> Column:
 def _longer_probes(keyed_texts: DataFrame) -> DataFrame:
     """Continue each key with every other word of its text.
 
-    A probe names its text only by id; carrying the words along would cost their number squared.
+    A probe leaves the words behind; carrying them along would cost their number squared.
     """
     unused = F.explode(F.array_except("words", F.split("_key", " ")))
-    extended = keyed_texts.select("text_id", "_key", unused.alias("_word"))
-    return extended.select("text_id", _longer_key(F.col("_word")).alias("_key"))
+    extended = keyed_texts.withColumn("_word", unused)
+    return extended.withColumn("_key", _longer_key(F.col("_word"))).drop("words", "_word")
 
 
 def _rarest_words_first(queries: DataFrame, texts: DataFrame) -> DataFrame:

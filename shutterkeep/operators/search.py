@@ -15,6 +15,8 @@ from shutterkeep.operators.ordering import group_size, rows_before, with_running
 from shutterkeep.scratch import materialize
 
 PAGE_SIZE = 500
+# Equal titles are merged within runs of this many unique ids, which bounds each list of photos.
+IDS_PER_RUN = 100_000
 
 
 def match_prefixes(catalog: DataFrame, grid: DataFrame) -> DataFrame:
@@ -36,11 +38,17 @@ def match_slices(catalog: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def match_terms(catalog: DataFrame, queries: DataFrame) -> DataFrame:
-    """``query_id`` and ``photo_id`` of the licensed photos whose title has all words of a query."""
-    titles = filter_licensed(catalog).select(
-        F.col("id").alias("text_id"), "photo_id", words("title").alias("words")
+    """``query_id`` and ``photo_id`` of the licensed photos whose title has all words of a query.
+
+    Titles with the same words are matched once per run of ids, and their photos share the result.
+    """
+    titles = (
+        filter_licensed(catalog)
+        .groupBy(words("title").alias("words"), F.floor(F.col("id") / IDS_PER_RUN))
+        .agg(F.min("id").alias("text_id"), F.collect_set("photo_id").alias("photos"))
     )
-    return join_contained(materialize(titles), queries).select("query_id", "photo_id")
+    matches = join_contained(materialize(titles.select("text_id", "photos", "words")), queries)
+    return matches.select("query_id", F.explode("photos").alias("photo_id"))
 
 
 def paginate_results(

@@ -1,5 +1,6 @@
 import pytest
 
+from shutterkeep.operators import search
 from shutterkeep.plans import catalog, harvest
 from shutterkeep.warehouse import Warehouse
 from tests.support import (
@@ -183,3 +184,15 @@ def test_a_later_harvest_is_filtered_without_the_catalog(spark, tables, tmp_path
     add_file(tmp_path / "later", "search_pages", [page(1, 1, [entry(10), entry(11)])])
     found = harvest.known_photo_prefilter(spark, str(tmp_path / "later"), out_dir, rebuild=False)
     assert rows_of(found, "photo_id", "maybe_known") == [(10, True), (11, False)]
+
+
+@pytest.mark.parametrize("ids_per_run", [2, 1000])
+def test_photos_with_the_same_words_share_their_matches(stressed, tables, monkeypatch, ids_per_run):
+    monkeypatch.setattr(search, "IDS_PER_RUN", ids_per_run)
+    titles = ["red sea", "Sea  RED", "sea", "red sea sea", "red", ""]
+    photos = [photo(n, n, title=title) for n, title in enumerate(titles, 1)]
+    photos += [photo(7, 1, title="red sea"), photo(8, 3, title="red")]
+    data_dir = tables(photos=photos, search_tasks=[task(1, query="sea"), task(2, query="sea red")])
+    assert rows_of(harvest.search_by_term(stressed, data_dir), "task_id", "photo_id") == [
+        (1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2), (2, 4)
+    ]
