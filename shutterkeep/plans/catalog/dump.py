@@ -43,8 +43,9 @@ def dump_import(
     warehouse = Warehouse(spark, dump_dir, out_dir)
     extracted = extract_dump(read_lines(spark, dump_dir, line_end), lenient)
     rejected = ~F.col("accepted")
-    narrow = materialize(extracted.withColumn("line", F.when(rejected, F.col("line"))).drop("file"))
-    warehouse.report("rejected_dump_lines", narrow.where(rejected).select("line_no.file", "line"))
+    evidence = {name: F.when(rejected, F.col(name)) for name in ("file", "line")}
+    narrow = materialize(extracted.withColumns(evidence))
+    warehouse.report("rejected_dump_lines", narrow.where(rejected).select(*evidence))
     loaded = _through_export(warehouse, narrow.where("accepted"), "line_no", "exports/dump")
     enqueue(warehouse, loaded, ["line_no"], "dump")
     return queue_table(warehouse).read().drop("origin")

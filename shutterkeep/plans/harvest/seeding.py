@@ -27,7 +27,7 @@ from shutterkeep.operators.terms import (
 )
 from shutterkeep.plans.loading import append_numbered, append_unseen
 from shutterkeep.sources.tables import of_kind
-from shutterkeep.sources.text_files import read_lines
+from shutterkeep.sources.text_files import scan_lines
 from shutterkeep.warehouse import Warehouse
 
 
@@ -90,7 +90,7 @@ def seed_term_tasks(
         "term_tasks",
         "query_id bigint, query string, worker string, page_total int, page_current int"
     )
-    lines = unique_lines(filter_query_log(read_lines(spark, log_dir, line_end)), keep)
+    lines = unique_lines(filter_query_log(scan_lines(spark, log_dir, line_end)), keep)
     term = F.lower("query") if ignore_case else F.col("query")
     order = ["shuffle_key", "line"]
     new = unseen_rows(

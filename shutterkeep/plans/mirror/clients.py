@@ -8,7 +8,7 @@ from shutterkeep.operators.skew import lookup
 from shutterkeep.scratch import materialize
 from shutterkeep.sources.error_log import error_events, parse_error_log
 from shutterkeep.sources.tables import of_kind
-from shutterkeep.sources.text_files import read_lines
+from shutterkeep.sources.text_files import scan_lines
 from shutterkeep.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def error_log_summary(
 
     Lines that are no event go to the report ``unparsed_error_lines``.
     """
-    lines = read_lines(spark, log_dir, line_end).select("file", "line")
+    lines = scan_lines(spark, log_dir, line_end)
     unparsed = parse_error_log(lines).where(F.col("failed_at").isNull()).select("file", "line")
     Warehouse(spark, log_dir, out_dir).report("unparsed_error_lines", unparsed)
     return (

@@ -2,33 +2,50 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shutterkeep.functions.columns import once
 from shutterkeep.functions.text import replace_each
+from shutterkeep.operators.skew import lookup
 
 NULL_FIELD = r"\N"
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def scan_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Read the text files at or beneath ``path`` as ``file`` and ``line``, in no order."""
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Read the text files at or beneath ``path`` as ``file``, ``line_no`` and ``line``.
 
-    ``line_no`` is a sort key rather than a count, so large files stay splittable and nothing is
-    shuffled. Files sort by path, shorter paths first, which puts ``part-9`` before ``part-10``.
+    ``line_no`` is a sort key of three numbers rather than a count, so large files stay splittable.
+    Files sort by path, shorter paths first, which puts ``part-9`` before ``part-10``.
     """
-    file = F.col("_metadata.file_path")
-    line_no = F.struct(
-        F.length(file).alias("path_length"),
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return lines.select(file.alias("file"), line_no.alias("line_no"), F.col("value").alias("line"))
+    lines = scan_lines(spark, path, line_end)
+    places = {"split": F.col("_metadata.file_block_start"), "at": F.monotonically_increasing_id()}
+    ranked = lookup(lines.withColumns(places), _file_ranks(lines), ["file"])
+    rank = F.coalesce("rank", F.raise_error(F.concat(F.lit("unlisted file "), "file")))
+    line_no = F.struct(rank.alias("file_rank"), "split", "at")
+    return ranked.select("file", line_no.alias("line_no"), "line")
+
+
+def _file_ranks(lines: DataFrame) -> DataFrame:
+    """Number the files that the scan has listed. Spark spells a URI without a host in two ways."""
+    uris = sorted(lines.inputFiles(), key=lambda uri: (len(uri), uri))
+    ranks = {
+        spelling: rank
+        for rank, uri in enumerate(uris)
+        for spelling in (uri, uri.replace(":///", ":/", 1))
+    }
+    table = pa.table({"file": list(ranks), "rank": list(ranks.values())})
+    return lines.sparkSession.createDataFrame(table, "file string, rank int")
 
 
 def tsv_line(columns: Sequence[str]) -> Column:

@@ -75,7 +75,8 @@ def sources_to_manifests(
         if not warehouse.has_stored(name):
             warehouse.maintained(name).replace(warehouse.given(name).limit(0))
     lines = parse_dump(read_lines(spark, dump_dir, line_end))
-    warehouse.report("unusable_lines", unusable_lines(lines))
+    located = lines.withColumn("line_no", F.struct("file", "line_no.split", "line_no.at"))
+    warehouse.report("unusable_lines", unusable_lines(located))
     add_to_catalog(warehouse, dump_candidates(lines, F.col("line_no")))
     stream_enqueue_pages(spark, data_dir, warehouse.root, files_per_batch=files_per_batch)
     statuses = finish_due_downloads(warehouse, root).select("photo_id", "status")

@@ -37,6 +37,17 @@ def test_lines_keep_their_order_across_splits_and_numbered_files(spark, tmp_path
     assert [int(row.line) for row in lines] == list(range(8000, 11000))
 
 
+def test_sort_keys_are_numbers_whatever_the_files_are_called(stressed, tmp_path):
+    names = ["a b", "a+b", "a%20b", "café #1 of many"]
+    for name in names:
+        (tmp_path / name).write_text(f"{name}\n" * 3)
+    lines = read_lines(stressed, str(tmp_path))
+    assert "string" not in dict(lines.dtypes)["line_no"]
+    assert rows_of(lines, "line_no.file_rank", "line") == sorted(
+        [*enumerate(["a+b", "a b", "a%20b", "café #1 of many"])] * 3
+    )
+
+
 def test_lenient_splitting_rescues_spaced_lines_but_shifts_double_spaces(spark):
     spaced = dump_line(1, "url", dict.fromkeys(range(2, 15), "x")).replace("\t", "   ")
     shifted = dump_line(2, "url", {7: "a  b", 14: "page"})
