@@ -10,6 +10,7 @@ Pages are shuffled once, by host, and each host is worked through in cohorts of
 page helps to induce its own cohort's wrapper, and a large host spreads over many tasks.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -18,17 +19,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterkeep.functions.columns import long_array
 from shutterkeep.llm.columns import text_or_empty
 from shutterkeep.llm.page_trees import Block, Region, drop_furniture, parse_page
 from shutterkeep.llm.url_filter import host_of
-from shutterkeep.operators.skew import BUCKETS, bucket_of
+from shutterkeep.scratch import materialize
 from shutterkeep.shipping import map_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A host is split over tasks in runs of about this many pages, and a run into cohorts.
 PAGES_PER_RUN = 256
+PAGES_PER_TASK = 2048
+# Only hosts with over one in this many pages are split, so their broadcast list is no longer.
+MAX_SPLIT_HOSTS = 500_000
 COHORT_PAGES = 512
 COHORT_CHARS = 16 << 20
 # Text is constant if it fills its slot on this share of the distinct pages that have the slot.
@@ -57,13 +60,7 @@ def extract_main_text(
     """
     rows = pages.select(F.col(key).cast("long"), url, text_or_empty(html), host_of(F.col(url)))
     rows = rows.toDF("page_id", "url", "html", "host")
-    sizes = dict(rows.groupBy(bucket_of(["host"])).count().collect())
-    # Only a host that stands out from its bucket's fair share of the rows is split.
-    run_pages = max(PAGES_PER_RUN, 2 * sum(sizes.values()) // BUCKETS)
-    runs = long_array(1 + sizes.get(bucket, 0) // run_pages for bucket in range(BUCKETS))
-    place = F.xxhash64("page_id", "url")
-    dealt = rows.withColumn("run", F.pmod(place, runs[bucket_of(["host"])]))
-    dealt = dealt.repartition("host", "run").sortWithinPartitions("host", "run", place)
+    dealt = _dealt_in_runs(rows)
     texts = map_rows(dealt, _extract, "page_id long, url string, text string, dropped long", 200)
     return texts.select(
         "page_id",
@@ -74,6 +71,22 @@ def extract_main_text(
     )
 
 
+def _dealt_in_runs(rows: DataFrame) -> DataFrame:
+    """Add each page's ``run`` within its host, and sort the runs into tasks of bounded size."""
+    n_pages = rows.count()
+    rows = rows.withColumns({"site": F.xxhash64("host"), "place": F.xxhash64(*rows.columns)})
+    is_large = F.col("count") > max(PAGES_PER_RUN, n_pages / MAX_SPLIT_HOSTS)
+    large_hosts = materialize(rows.groupBy("site").count().where(is_large))
+    run = F.zeroifnull(F.pmod("place", F.ceil(F.col("count") / PAGES_PER_RUN)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        rows.join(F.broadcast(large_hosts), "site", "left")
+        .withColumn("run", run)
+        .repartition(max(cores, math.ceil(n_pages / PAGES_PER_TASK)), "site", "run")
+        .sortWithinPartitions("site", "run", "place")
+    )
+
+
 class Slot:
     """A node of a wrapper: the regions aligned to it, and the slots beneath."""
 

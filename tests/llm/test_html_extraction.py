@@ -8,7 +8,12 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from shutterkeep.llm.html_extraction import Slot, extract_main_text, simple_tree_match
+from shutterkeep.llm.html_extraction import (
+    PAGES_PER_TASK,
+    Slot,
+    extract_main_text,
+    simple_tree_match,
+)
 from shutterkeep.llm.page_trees import parse_page
 from shutterkeep.llm.queries import page_main_text
 from tests.support import rows_of
@@ -84,6 +89,17 @@ def test_a_large_host_also_loses_constant_lines_inside_its_articles(stressed):
     assert texts_of(stressed, pages) == ["\n\n".join(story(n)) for n in range(1500)]
 
 
+def test_tasks_stay_small_with_a_hot_host_and_null_ids(spark):
+    pages = spark.range(20 * PAGES_PER_TASK).select(
+        F.lit(None).alias("page_id"),
+        F.concat(F.lit("http://h"), F.when(F.col("id") % 3 > 0, "x").otherwise(F.hex("id"))),
+        F.hex("id"),
+    )
+    texts = extract_main_text(pages.toDF("page_id", "url", "html"))
+    sizes = dict(texts.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == pages.count() and max(sizes) < 2 * PAGES_PER_TASK
+
+
 def test_copies_do_not_make_their_article_constant(spark):
     copies = [("http://a/", "<p>The same story</p>")] * 30
     dated = [("http://b/", f"<div>Day {n}</div><section>The same story</section>") for n in (1, 2)]
