@@ -6,34 +6,35 @@ that stays constant in a slot of the wrapper is template, and so are the few tex
 in one, like the menus of a site's sections. The slots that vary hold the content, except where the
 markup declares them to be furniture, such as reader comments.
 
-Pages are shuffled once, by host, and each host is worked through in cohorts of bounded size. Every
-page helps to induce its own cohort's wrapper, and a large host spreads over many tasks.
+Pages are read twice. The first pass reduces each to its layout and the hashes of its texts. A
+host's distinct layouts are aligned in runs, and the runs' wrappers in turn, until one is left. Its
+texts are counted over all pages of the host. The second pass drops what was found to be template.
+A large host spreads over many tasks, and the pages themselves are shuffled only once.
 """
 
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterkeep.llm.columns import text_or_empty
 from shutterkeep.llm.page_trees import Block, Region, drop_furniture, parse_page
 from shutterkeep.llm.url_filter import host_of
-from shutterkeep.scratch import materialize
+from shutterkeep.operators.skew import lookup
+from shutterkeep.scratch import materialize, scratch_scope
 from shutterkeep.shipping import map_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A host is split over tasks in runs of about this many pages, and a run into cohorts.
-PAGES_PER_RUN = 256
+# A host's layouts are aligned in runs of about this many, and so are the wrappers of those runs.
+TREES_PER_RUN = 256
 PAGES_PER_TASK = 2048
-# Only hosts with over one in this many pages are split, so their broadcast list is no longer.
-MAX_SPLIT_HOSTS = 500_000
-COHORT_PAGES = 512
-COHORT_CHARS = 16 << 20
 # Text is constant if it fills its slot on this share of the distinct pages that have the slot.
 CONSTANT_SHARE = 0.8
 # Texts take turns in a slot if those that recur make up this share of what it shows.
@@ -60,7 +61,13 @@ def extract_main_text(
     """
     rows = pages.select(F.col(key).cast("long"), url, text_or_empty(html), host_of(F.col(url)))
     rows = rows.toDF("page_id", "url", "html", "host")
-    dealt = _dealt_in_runs(rows)
+    rows = rows.withColumn("place", F.xxhash64(*rows.columns))
+    with scratch_scope() as keep:
+        marks = keep(_template_marks(_filled_slots(rows.where(F.col("host") != ""))))
+    n_pages = rows.count()
+    dealt = _dealt(rows.drop("host"), n_pages, "place").join(
+        _dealt(marks, n_pages, "place"), "place", "left"
+    )
     texts = map_rows(dealt, _extract, "page_id long, url string, text string, dropped long", 200)
     return texts.select(
         "page_id",
@@ -71,20 +78,101 @@ def extract_main_text(
     )
 
 
-def _dealt_in_runs(rows: DataFrame) -> DataFrame:
-    """Add each page's ``run`` within its host, and sort the runs into tasks of bounded size."""
-    n_pages = rows.count()
-    rows = rows.withColumns({"site": F.xxhash64("host"), "place": F.xxhash64(*rows.columns)})
-    is_large = F.col("count") > max(PAGES_PER_RUN, n_pages / MAX_SPLIT_HOSTS)
-    large_hosts = materialize(rows.groupBy("site").count().where(is_large))
-    run = F.zeroifnull(F.pmod("place", F.ceil(F.col("count") / PAGES_PER_RUN)))
+def _dealt(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Deal the rows by a key into tasks of bounded size."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return (
-        rows.join(F.broadcast(large_hosts), "site", "left")
-        .withColumn("run", run)
-        .repartition(max(cores, math.ceil(n_pages / PAGES_PER_TASK)), "site", "run")
-        .sortWithinPartitions("site", "run", "place")
+    return rows.repartition(max(cores, math.ceil(n_rows / PAGES_PER_TASK)), key)
+
+
+def _filled_slots(pages: DataFrame) -> DataFrame:
+    """The hashed ``texts`` that each page shows in slot number ``at`` of its layout.
+
+    ``layout_slot`` names that slot, and ``host_slot`` the slot of the host's wrapper to which it is
+    aligned. Of the copies of a page, only one ``votes``.
+    """
+    pages = pages.select("place", F.xxhash64("host").alias("site"), "html")
+    schema = "place long, site long, copy long, outline string, texts array<array<long>>"
+    names = {"layout": F.xxhash64("site", "outline"), "row": F.monotonically_increasing_id()}
+    sketches = materialize(map_rows(pages, _sketch, schema, 200).withColumns(names))
+    voter = F.max_by("row", "place").alias("voter")
+    copies = sketches.groupBy("site", "copy").agg(voter, F.count("*").alias("n_copies"))
+    sketched = lookup(sketches, materialize(copies.where(F.col("n_copies") > 1)), ["site", "copy"])
+    filled = lookup(sketched, _aligned_layouts(sketches), ["layout"]).select(
+        "place",
+        "site",
+        "layout",
+        "slots",
+        (F.coalesce("voter", "row") == F.col("row")).alias("votes"),
+        F.posexplode("texts").alias("at", "texts"),
     )
+    return materialize(
+        filled.where(F.array_size("texts") > 0).select(
+            "place",
+            "at",
+            "votes",
+            "texts",
+            F.xxhash64("layout", "at").alias("layout_slot"),
+            F.xxhash64("site", F.get("slots", F.col("at"))).alias("host_slot"),
+        )
+    )
+
+
+def _aligned_layouts(sketches: DataFrame) -> DataFrame:
+    """For each ``layout``, the numbers that its ``slots`` have in the one wrapper of its host."""
+    trees = sketches.select("site", F.col("layout").alias("tree"), "outline")
+    trees = materialize(trees.distinct())
+    schema = "site long, tree long, wrapper long, moves array<int>, outline string"
+    run = F.pmod("tree", F.ceil(F.col("count") / TREES_PER_RUN))
+    layouts = None
+    while True:
+        sizes = materialize(trees.groupBy("site").count())
+        n_trees, most = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        runs = lookup(trees, sizes, ["site"]).withColumn("wrapper", F.xxhash64("site", run))
+        runs = _dealt(runs, n_trees, "wrapper").sortWithinPartitions("wrapper", "tree")
+        aligned = materialize(map_rows(runs, _align, schema, 200))
+        moves = aligned.where(F.col("tree").isNotNull()).select("tree", "wrapper", "moves")
+        if layouts is not None:
+            moved = F.transform("slots", lambda at: F.get("moves", at)).alias("slots")
+            moves = materialize(lookup(layouts, moves, ["tree"]).select("layout", "wrapper", moved))
+        layouts = moves.toDF("layout", "tree", "slots")
+        if most <= TREES_PER_RUN:
+            return layouts.drop("tree")
+        wrappers = aligned.where(F.col("tree").isNull())
+        trees = wrappers.select("site", F.col("wrapper").alias("tree"), "outline")
+
+
+def _template_marks(filled: DataFrame) -> DataFrame:
+    """The ``marks`` of each page: those of its texts that are constant or rotate in their slot.
+
+    A slot is judged on all pages of its host. It is also judged on those of each layout that has
+    ``SURE_PAGES``, or the content of a common layout would hide the template of a rarer one.
+    """
+    texts = filled.withColumn("text", F.explode("texts")).drop("texts")
+    recurring = lookup(texts, _recurring(texts, "host_slot"), ["host_slot", "text"], "left_semi")
+    either_slot = F.explode(F.array("host_slot", "layout_slot"))
+    shown = materialize(recurring).withColumn("slot", either_slot)
+    counts = _recurring(shown, "slot")
+    slots = filled.where("votes").withColumn("slot", either_slot).groupBy("slot")
+    totals = slots.agg(F.count("*").alias("n_pages"), F.sum(F.array_size("texts")).alias("n_texts"))
+    totals = totals.join(counts.groupBy("slot").agg(F.sum("count").alias("n_recurring")), "slot")
+    sure = F.col("n_pages") >= SURE_PAGES
+    judged = lookup(counts, materialize(totals), ["slot"], "inner").select(
+        "slot",
+        "text",
+        sure.alias("sure"),
+        (F.col("count") >= CONSTANT_SHARE * F.col("n_pages")).alias("constant"),
+        (sure & (F.col("n_recurring") >= ROTATING_SHARE * F.col("n_texts"))).alias("rotating"),
+    )
+    template = materialize(judged.where(F.col("constant") | F.col("rotating")))
+    marked = lookup(shown, template, ["slot", "text"], "inner")
+    marked = marked.where(F.col("sure") | (F.col("slot") == F.col("host_slot")))
+    mark = F.struct("at", "text", "sure", "constant")
+    return marked.groupBy("place").agg(F.collect_set(mark).alias("marks"))
+
+
+def _recurring(texts: DataFrame, slot: str) -> DataFrame:
+    """The texts that fill a slot on several distinct pages, with the ``count`` of those pages."""
+    return materialize(texts.where("votes").groupBy(slot, "text").count().where(F.col("count") > 1))
 
 
 class Slot:
@@ -100,6 +188,18 @@ class Slot:
         self.children = list(shapes.values())
         self.shape = hash((self.label, *shapes))
 
+    @classmethod
+    def from_outline(cls, outline: list) -> "Slot":
+        """The tree that an ``outline`` describes, without any text."""
+        label, *children = outline
+        slot = cls(Region(label[0], tuple(label[1:])))
+        slot.children = list(map(cls.from_outline, children))
+        return slot
+
+    def outline(self) -> list:
+        """The label, followed by the outlines of the slots directly beneath."""
+        return [self.label, *(child.outline() for child in self.children)]
+
     def absorb(self, other: "Slot", pairs: list | None = None) -> None:
         """Align another tree to this one. What has no match is inserted where it stood."""
         self.regions += other.regions
@@ -147,60 +247,79 @@ def simple_tree_match(one: Slot, other: Slot) -> tuple[int, list]:
     return score + 1, pairs[::-1]
 
 
+def _sketch(pages: Iterator[dict]) -> Iterator[dict]:
+    """Each page's ``outline``, its ``texts`` slot by slot, and a hash that each ``copy`` shares."""
+    for page in pages:
+        tree = parse_page(page["html"])
+        layout = Slot(tree)
+        yield page | {
+            "copy": _hash("\n".join(block.text for _, block in _unmarked(tree))),
+            "outline": json.dumps(layout.outline()),
+            "texts": [list(_texts_in(slot)) for slot in layout.walk()],
+        }
+
+
+def _align(trees: Iterator[dict]) -> Iterator[dict]:
+    """The ``outline`` of each run's wrapper, and per tree the ``moves`` of its slots into it."""
+    for (site, name), run in groupby(trees, lambda tree: (tree["site"], tree["wrapper"])):
+        wrapper, moves = None, {}
+        for tree in run:
+            root = Slot.from_outline(json.loads(tree["outline"]))
+            slots = list(root.walk())
+            moves[tree["tree"]] = [0] * len(slots)
+            for at, slot in enumerate(slots):
+                slot.regions = [(tree["tree"], at)]
+            if wrapper is None:
+                wrapper = root
+            else:
+                wrapper.absorb(root)
+        for number, slot in enumerate(wrapper.walk()):
+            for origin, at in slot.regions:
+                moves[origin][at] = number
+        yield {"site": site, "wrapper": name, "outline": json.dumps(wrapper.outline())}
+        yield from ({"tree": origin, "wrapper": name, "moves": to} for origin, to in moves.items())
+
+
 def _extract(pages: Iterator[dict]) -> Iterator[dict]:
-    for (host, _), run in groupby(pages, lambda page: (page["host"], page["run"])):
-        for cohort in _cohorts(run, COHORT_PAGES if host else 1):
-            trees = [parse_page(page["html"]) for page in cohort]
-            template = _template_of(trees)
-            for page, tree in zip(cohort, trees):
-                dropped = _drop_template(tree, template)
-                drop_furniture(tree)
-                yield page | {"text": "\n\n".join(_content_of(tree)), "dropped": dropped}
-
-
-def _cohorts(pages: Iterable[dict], max_pages: int) -> Iterator[list[dict]]:
-    """Cut a run into cohorts. A short rest joins the cohort before it, to have pages to compare."""
-    full, cohort, chars = [], [], 0
     for page in pages:
-        cohort.append(page)
-        chars += len(page["html"])
-        if len(cohort) == max_pages or chars > COHORT_CHARS:
-            yield full
-            full, cohort, chars = cohort, [], 0
-    yield full + cohort
+        tree = parse_page(page["html"])
+        dropped = _drop_template(tree, _template_of(tree, page["marks"])) if page["marks"] else 0
+        drop_furniture(tree)
+        yield page | {"text": "\n\n".join(_content_of(tree)), "dropped": dropped}
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _texts_in(slot: Slot) -> dict[int, str]:
+    return {_hash(block.text): block.text for region in slot.regions for block in region.blocks}
 
 
 class _Filling(NamedTuple):
-    """How many distinct pages fill a slot, and with which texts of the template."""
+    """Whether enough pages fill a slot, a page's template texts in it, and the constant ones."""
 
-    n_pages: int
+    sure: bool
+    texts: set[str]
     constant: set[str]
-    rotating: set[str]
-
-
-def _template_of(trees: list[Region]) -> dict[Region, _Filling]:
-    """Induce the wrapper of some pages, and give each region the filling of its slot."""
-    if not trees:
-        return {}
-    wrapper = Slot(trees[0])
-    for tree in trees[1:]:
-        wrapper.absorb(Slot(tree))
-    distinct = {tuple(block.text for _, block in _unmarked(tree)): tree for tree in trees}
-    page_of = {region: tree for tree in distinct.values() for region, _ in tree.walk()}
-    template = {}
-    for slot in wrapper.walk():
-        voting = (region for region in slot.regions if region in page_of)
-        seen = {(page_of[region], block.text) for region in voting for block in region.blocks}
-        template |= dict.fromkeys(slot.regions, _filling_of(seen))
-    return template
 
 
-def _filling_of(seen: set[tuple[Region, str]]) -> _Filling:
-    n_pages = len({page for page, _ in seen})
-    recurring = {text: n for text, n in Counter(text for _, text in seen).items() if n > 1}
-    constant = {text for text, n in recurring.items() if n >= CONSTANT_SHARE * n_pages}
-    rotates = n_pages >= SURE_PAGES and sum(recurring.values()) >= ROTATING_SHARE * len(seen)
-    return _Filling(n_pages, constant, set(recurring) if rotates else set())
+def _template_of(tree: Region, marks: list[dict]) -> dict[Region, _Filling]:
+    """Give each region of a page the filling of its slot."""
+    by_slot: dict[int, list[dict]] = {}
+    for mark in marks:
+        by_slot.setdefault(mark["at"], []).append(mark)
+    template = {}
+    for at, slot in enumerate(Slot(tree).walk()):
+        texts = _texts_in(slot)
+        found = [mark for mark in by_slot.get(at, ()) if mark["text"] in texts]
+        filling = _Filling(
+            any(mark["sure"] for mark in found),
+            {texts[mark["text"]] for mark in found},
+            {texts[mark["text"]] for mark in found if mark["constant"]},
+        )
+        template |= dict.fromkeys(slot.regions, filling)
+    return template
 
 
 def _drop_template(tree: Region, template: dict[Region, _Filling]) -> int:
@@ -223,12 +342,12 @@ def _drop_template(tree: Region, template: dict[Region, _Filling]) -> int:
 
     dropped = 0
     for region in lengths.keys() - in_story if is_near_copy else lengths:
-        n_pages, constant, rotating = template[region]
+        sure, recurring, constant = template[region]
         may_recur = region in in_story or template[region] is template[longest]
-        texts = constant if may_recur else rotating or constant
+        texts = constant if may_recur else recurring
         blocks = region.blocks
         n_template = sum(block.text in texts for block in blocks)
-        if n_pages >= SURE_PAGES or (n_template == len(blocks) and region is not longest):
+        if sure or (n_template == len(blocks) and region is not longest):
             kept = (p for p in region.parts if not (isinstance(p, Block) and p.text in texts))
             region.parts = list(kept)
             dropped += n_template

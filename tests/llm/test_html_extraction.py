@@ -89,6 +89,32 @@ def test_a_large_host_also_loses_constant_lines_inside_its_articles(stressed):
     assert texts_of(stressed, pages) == ["\n\n".join(story(n)) for n in range(1500)]
 
 
+def test_rare_layouts_on_a_hot_host_lose_their_template(spark):
+    def minor(number):
+        advert = f"<section>Buy product {number % 5}</section>"
+        return advert + unmarked_page(number, "<p>Please donate</p>")
+
+    minority = [minor(n) for n in range(40)]
+    rare = [f"<figure>Our gallery</figure><ol>Caption of picture {n}</ol>" for n in range(3)]
+    majority = [f"<center>Shop</center><div>Item {n}</div>" for n in range(6000)]
+    assert texts_of(spark, [("http://h/", page) for page in minority + rare + majority]) == [
+        *("\n\n".join(story(n)) for n in range(40)),
+        *(f"Caption of picture {n}" for n in range(3)),
+        *(f"Item {n}" for n in range(6000)),
+    ]
+
+
+def test_adverts_are_counted_over_all_pages_and_layouts_of_a_host(stressed):
+    def page(number):
+        name = "".join(chr(ord("q") + int(digit)) for digit in str(number))
+        advert = f"<section>Buy product {number % 400}</section>"
+        return f"{advert}{unmarked_page(number)}<ol class={name}>Note {number}</ol>"
+
+    assert texts_of(stressed, [("http://h/", page(n)) for n in range(1200)]) == [
+        "\n\n".join([*story(n), f"Note {n}"]) for n in range(1200)
+    ]
+
+
 def test_tasks_stay_small_with_a_hot_host_and_null_ids(spark):
     pages = spark.range(20 * PAGES_PER_TASK).select(
         F.lit(None).alias("page_id"),
