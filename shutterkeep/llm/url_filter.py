@@ -10,6 +10,7 @@ step.
 
 import string
 from collections.abc import Sequence
+from itertools import count
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,8 @@ from shutterkeep.llm.columns import boxed, text_or_empty, unboxed
 from shutterkeep.operators.skew import lookup
 from shutterkeep.scratch import materialize, scratch_scope
 
-# The damping and the number of steps are those of the TrustRank paper.
+# The damping is that of the TrustRank paper.
 DAMPING = 0.85
-MAX_STEPS = 20
 TOLERANCE = 1e-3
 # A host is blocked if its distrust is over this many times its trust, and over this share of the
 # distrust of an average host, below which one stray link would count as evidence.
@@ -75,15 +75,19 @@ def propagate_trust(
     *,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    max_steps: int = MAX_STEPS,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Each reached ``host`` with its ``trust`` and ``distrust``, computed now.
 
     ``links`` and ``seeds`` are like the results of ``host_links`` and ``seeds_from_rules``. A walk
     starts with mass 1 on its seeds, by their weights, and loses what reaches a dead end. Steps end
-    when the scores together move by less than ``tolerance``. Repeated links or seeds add up; those
-    with a null, a weight that is not positive, or equal ends are ignored. No seeds give no rows.
+    when each walk's scores together move by less than ``tolerance`` times the blocking floor, which
+    is ``MIN_DISTRUST`` of the mean score, or after ``max_steps`` if given. Repeated links or seeds
+    add up; those with a null, a weight that is not positive, or equal ends are ignored. No seeds
+    give no rows.
     """
+    if max_steps is None and not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("without max_steps, damping must lie in [0, 1) and tolerance be positive")
     with scratch_scope() as keep:
         sound = links.where((F.col("source") != F.col("target")) & (F.col("weight") > 0))
         both_ways = F.stack(
@@ -96,9 +100,9 @@ def propagate_trust(
         starts = seeds.select("host", walks.alias("trusting", "weight")).dropna()
         starts = _as_shares(starts.where(F.col("weight") > 0), ["trusting"], "host")
         scores = starts.withColumnRenamed("share", "score")
-        for _ in range(max_steps):
+        for step in count() if max_steps is None else range(max_steps):
             scores = materialize(_step(scores, edges, starts, damping))
-            if (scores.agg(F.sum("change")).first()[0] or 0.0) < tolerance:
+            if _has_settled(scores, tolerance, max_change=2 * damping**step):
                 break
         totals = (
             F.sum(F.when(F.col("trusting") == trusting, F.col("score")).otherwise(0.0)).alias(name)
@@ -176,3 +180,18 @@ def _step(scores: DataFrame, edges: DataFrame, starts: DataFrame, damping: float
     )
     change = F.abs(F.sum("mass") - F.sum("before")).alias("change")
     return masses.groupBy("trusting", "host").agg(F.sum("mass").alias("score"), change)
+
+
+def _has_settled(scores: DataFrame, tolerance: float, max_change: float) -> bool:
+    """Whether each walk's last step was small against its floor.
+
+    Changes are summed, as many small ones may meet in one host later. What exceeds ``max_change``,
+    the most that this step can move, is rounding error and must not keep the walk going.
+    """
+    walks = scores.groupBy("trusting").agg(F.sum("change"), F.sum("score"), F.count("*")).collect()
+    # A host in both walks counts twice, which only makes the bound stricter.
+    n_hosts = sum(n for *_, n in walks)
+    return all(
+        min(change, max_change) <= tolerance * MIN_DISTRUST * mass / n_hosts
+        for _, change, mass, _ in walks
+    )

@@ -72,6 +72,26 @@ def test_hosts_answer_for_their_own_links_only(spark):
     ]
 
 
+def verdicts_of(spark, hosts, links, seeds):
+    scores = propagate_trust(
+        spark.createDataFrame(links, LINKS), spark.createDataFrame(seeds, SEEDS)
+    )
+    pages = spark.createDataFrame([(f"http://{host}/",) for host in hosts], "url string")
+    return dict(rows_of(judge_urls(pages, [], scores), "host", "verdict"))
+
+
+def test_unlinked_seeds_do_not_end_the_walk_early(spark):
+    chain = [(f"h{n + 1}", f"h{n}", 1) for n in range(3)]
+    seeds = [("h0", 0.0, 1.0), *((f"island{n}", 0.0, 1.0) for n in range(5000))]
+    assert verdicts_of(spark, ["h3"], chain, seeds) == {"h3": "block"}
+
+
+def test_distrust_goes_as_far_as_it_stays_above_the_floor(spark):
+    chain = [(f"h{n + 1}", f"h{n}", 1) for n in range(23)]
+    seeds = [("h0", 0.0, 1.0)]
+    assert verdicts_of(spark, ["h22", "h23"], chain, seeds) == {"h22": "block", "h23": "allow"}
+
+
 def test_the_longest_fitting_rule_overrides_the_scores(stressed):
     rules = [
         UrlRule("allow", "org", "/"),
