@@ -41,10 +41,7 @@ def fetch_archive_items(
     Returns whether each item ``exists`` and whether its ``lookup_failed``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    rows = forward_fill_manifests(
-        metadata_manifests(warehouse), default_item, item_optional=default_item is not None
-    )
-    items = rows.select("item").dropna().distinct()
+    items = named_items(warehouse, default_item)
 
     def look_up(wanted: Iterator[dict]) -> Iterator[dict]:
         for row in wanted:
@@ -53,6 +50,19 @@ def fetch_archive_items(
 
     spread = items.repartition(spark.sparkContext.defaultParallelism, "item")
     answers = map_rows(spread, look_up, "item string, body string", batch_rows=100)
+    return record_lookups(warehouse, answers)
+
+
+def named_items(warehouse: Warehouse, default_item: str | None = None) -> DataFrame:
+    """Each ``item`` that a usable manifest names, once."""
+    rows = forward_fill_manifests(
+        metadata_manifests(warehouse), default_item, item_optional=default_item is not None
+    )
+    return rows.select("item").dropna().distinct()
+
+
+def record_lookups(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
+    """Store each ``item``'s answer, a JSON ``body`` or null if none came, and give its outcome."""
     answered = materialize(_as_archive_items(answers))
     outcomes = archived_metadata(answered).select("item", "exists", "lookup_failed")
     succeeded = answered.join(outcomes.where("lookup_failed"), "item", "left_anti")
