@@ -1,9 +1,12 @@
 """Fetching original images from the photo service's file servers."""
 
+import math
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from itertools import islice
+from time import monotonic
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +30,15 @@ ship_with_tasks(__name__)
 
 IMAGE_CLIENT = Client(attempts=3, retry_pause=5)
 CONNECTIONS = 12
-# A lost executor repeats only its running tasks, and a stop only so many tasks per core.
-PHOTOS_PER_TASK = 200
+# A lost executor repeats only its running tasks, and a stop only so many tasks per core. Tasks end
+# by the clock: a save costs several Spark jobs, so no number of photos suits slow and fast hosts.
+SECONDS_PER_TASK = 15
 TASKS_PER_CORE = 4
+# The photos that a task does not get to are dealt again, so it is offered only so many.
+MAX_PHOTOS_PER_TASK = 50_000
+# A connection hands its payloads over for writing once it holds this much.
+BYTES_PER_CONNECTION = 8 << 20
+_QUEUED_PHOTOS = 2_000
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
@@ -45,7 +54,7 @@ def fetch_remote_images(
     """Fetch the original of every pending photo, and record each attempt in ``fetched_images``.
 
     Every task keeps ``connections`` requests in flight, and payloads go straight to storage without
-    a shuffle. They are saved every ``photos_per_save`` photos, by default a few hundred per core.
+    a shuffle. They are saved about once a minute, and after ``photos_per_save`` photos at most.
     Videos are left out, and so are photos whose last attempt succeeded, which lets a new run
     continue a stopped one and retry its failures.
 
@@ -116,16 +125,24 @@ def _fetch_and_record(
     photos_per_save: int | None = None,
 ) -> None:
     attempts, cores = _attempts_table(warehouse), warehouse.spark.sparkContext.defaultParallelism
-    per_save = photos_per_save or PHOTOS_PER_TASK * TASKS_PER_CORE * cores
+    per_save = photos_per_save or MAX_PHOTOS_PER_TASK * TASKS_PER_CORE * cores
     first_seq = highest(attempts.read(), "seq") + 1
     numbered = materialize(assign_ids(photos, order, "seq", first_seq))
-    for start in range(first_seq, first_seq + numbered.count(), per_save):
-        some = numbered.where(F.col("seq").between(start, start + per_save - 1))
-        spread = some.repartition(max(cores, per_save // PHOTOS_PER_TASK), "seq")
-        sizes_table(warehouse).append(attempts.append(_fetch(spread, client, connections)))
-
-
-def _fetch(photos: DataFrame, client: Client, connections: int) -> DataFrame:
+    stop = first_seq + numbered.count()
+    for start in range(first_seq, stop, per_save):
+        left = min(per_save, stop - start)
+        in_range = F.col("seq").between(start, start + left - 1)
+        while left > 0:
+            recorded = attempts.read().where(in_range).select("seq")
+            waiting = numbered.where(in_range).join(recorded, "seq", "left_anti")
+            tasks = min(TASKS_PER_CORE * cores, math.ceil(left / connections))
+            spread = waiting.repartition(tasks, "seq").sortWithinPartitions("seq")
+            saved = attempts.append(_fetch(spread, client, connections, SECONDS_PER_TASK))
+            left -= sizes_table(warehouse).append(saved).count()
+
+
+def _fetch(photos: DataFrame, client: Client, connections: int, seconds: float) -> DataFrame:
+    """Attempt the photos that each task gets to in so many seconds, and at least its first."""
     downloader = photos.sparkSession.sparkContext.applicationId
 
     def attempt(photo: dict) -> dict:
@@ -139,10 +156,28 @@ def _fetch(photos: DataFrame, client: Client, connections: int) -> DataFrame:
             "size": len(response.body) if response.ok else 0,
         }
 
+    def attempt_share(queue: deque[dict], deadline: float) -> list[dict]:
+        share, held = [], 0
+        while not share or (held < BYTES_PER_CONNECTION and monotonic() < deadline):
+            try:
+                photo = queue.popleft()
+            except IndexError:
+                break
+            share.append(attempt(photo))
+            held += share[-1]["size"]
+        return share
+
     def attempt_all(rows: Iterator[dict]) -> Iterator[dict]:
+        queue, deadline = deque(islice(rows, _QUEUED_PHOTOS)), monotonic() + seconds
         with ThreadPoolExecutor(connections) as pool:
-            while some := list(islice(rows, 4 * connections)):
-                yield from pool.map(attempt, some)
+            while queue:
+                for share in pool.map(lambda _: attempt_share(queue, deadline), range(connections)):
+                    yield from share
+                if monotonic() >= deadline:
+                    break
+                queue.extend(islice(rows, _QUEUED_PHOTOS - len(queue)))
+        # Spark reuses a Python worker only if it has read all its input.
+        deque(rows, maxlen=0)
 
     schema = f"{SCHEMAS['fetched_images']}, http_status int, size bigint"
     return map_rows(photos, attempt_all, schema, batch_rows=4 * connections)

@@ -17,11 +17,22 @@ from pyspark.errors import PySparkException
 
 from shutterkeep import remote
 from shutterkeep.plans import archive, harvest, mirror
-from shutterkeep.remote import searches
+from shutterkeep.remote import images, searches
 from shutterkeep.remote.client import NO_ANSWER, Client, Request, Response, send_over_http
 from shutterkeep.shipping import ship_with_tasks
 from shutterkeep.warehouse import Warehouse
-from tests.support import JPEG, add_file, at, files_under, photo, report_rows, rows_of, task
+from tests.support import (
+    JPEG,
+    Stop,
+    add_file,
+    at,
+    files_under,
+    photo,
+    report_rows,
+    rows_of,
+    task,
+    url_of,
+)
 
 ship_with_tasks(__name__)
 
@@ -161,6 +172,47 @@ def test_fetching_again_retries_only_failures_and_feeds_the_ledger(
     assert list(files_under(f"{out_dir}/store").values()) == [JPEG]
 
 
+def test_a_fast_host_is_not_held_up_by_many_small_saves(spark, tables, out_dir):
+    ids = range(1, 1_000 * spark.sparkContext.defaultParallelism)
+    data_dir = tables(photos=[photo(n, n) for n in ids])
+    echo = Client(lambda request: Response(200, request.url.encode()))
+    remote.fetch_remote_images(spark, data_dir, out_dir, client=echo)
+    assert len(list(Path(out_dir, "tables/fetched_images").iterdir())) == 1
+    stored = Warehouse(spark, data_dir, out_dir).read("fetched_images")
+    assert rows_of(stored, "seq", "photo_id", "content") == [
+        (n, n, url_of(n).encode()) for n in ids
+    ]
+
+
+def test_tasks_out_of_time_save_what_they_have_and_lose_no_photo(
+    spark, tables, tmp_path, out_dir, monkeypatch
+):
+    monkeypatch.setattr(images, "SECONDS_PER_TASK", 0)
+    tasks = images.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    ids = range(1, 2 * tasks + 2)
+    data_dir, service = tables(photos=[photo(n, n) for n in ids]), Service(tmp_path, answer_fetch)
+    fetch = partial(remote.fetch_remote_images, client=service.client, connections=1)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(images, "sizes_table", lambda _: Mock(**{"append.side_effect": Stop}))
+        fetch(spark, data_dir, out_dir)
+    saved = Warehouse(spark, data_dir, out_dir).read("fetched_images").count()
+    assert 0 < saved == len(service.calls) <= tasks
+
+    result = fetch(spark, data_dir, out_dir)
+    assert rows_of(result, "photo_id", "outcome") == [(n, "fetched") for n in ids]
+    assert sorted(call["url"] for call in service.calls) == sorted(map(url_of, ids))
+
+
+def test_full_connections_hand_over_their_payloads_and_go_on(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr(images, "BYTES_PER_CONNECTION", 1)
+    monkeypatch.setattr(images, "_QUEUED_PHOTOS", 3)
+    ids = range(1, 50 * spark.sparkContext.defaultParallelism)
+    data_dir, client = tables(photos=[photo(n, n) for n in ids]), Client(answer_fetch)
+    result = remote.fetch_remote_images(spark, data_dir, out_dir, client=client, connections=2)
+    assert rows_of(result, "photo_id", "size") == [(n, len(JPEG)) for n in ids]
+    assert len(list(Path(out_dir, "tables/fetched_images").iterdir())) == 1
+
+
 def answer_lookup(request):
     known = {"metadata": {"title": "Kept"}, "files": [{"name": "old", "size": 1, "mtime": "5"}]}
     return Response(200, json.dumps(known if request.url.endswith("/fine") else {}).encode())
