@@ -104,6 +104,29 @@ def test_only_changed_files_are_written_again(spark, tmp_path):
     assert files_under(tmp_path) == {"same": b"aa", "changed": b"bb"}
 
 
+def test_a_task_takes_in_its_files_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    size = F.when(F.col("id") == 7, 3 << 20).otherwise(1 << 18)
+    contents = spark.range(100, numPartitions=1).select(
+        F.concat(F.lit("/"), "id").alias("path"),
+        F.repeat(F.lit("x"), size).cast("binary").alias("content"),
+    )
+    map_in_arrow = type(contents).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 8 << 20:
+            raise MemoryError(f"{batch.nbytes} bytes at once")
+        return batch
+
+    def map_small_batches(frame, work, schema):
+        return map_in_arrow(frame, lambda batches: work(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(contents), "mapInArrow", map_small_batches)
+    assert rows_of(files.write_files(contents, str(tmp_path)), "error") == [(None,)] * 100
+    sizes = {name: len(content) for name, content in files_under(tmp_path).items()}
+    assert sizes == {str(n): 3 << 20 if n == 7 else 1 << 18 for n in range(100)}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_a_text_file_that_cannot_be_written_stops_the_job(spark, tmp_path):
     lists = spark.createDataFrame([("/..", ["a"])], "path string, lines array<string>")
     with pytest.raises(OSError):
