sources_to_manifests: keep one parsed copy of each source

Symptom: The dump's files were read and split twice, and the candidates of both sources were written to scratch and scanned three times each.
Evidence: On the large input the event log shows two text scans of 150,000 lines, a second copy of 259,192 search entries, and 812,032 rows read to find key ranges, 293,648 of them for a catalog that was still empty.
Fix: Store the parsed dump once, as the pages already are, and take report and candidates from those copies. Look for key ranges only once the catalog has rows. stream_enqueue_pages loses its second copy too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 930 s, shuffle 1.39 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 167 -> 149 MB; at 6 GB of input CPU 3288 -> 2208 s, shuffle 15.26 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 21.27 -> 18.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 922 -> 1047 s, shuffle 1.39 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 167 -> 149 MB.

@@ -47,7 +47,7 @@ def enqueue_all_sources(
     together(
         spark,
         lambda: warehouse.report("unusable_sources", unusable.union(unusable_results(pages))),
-        lambda: add_to_catalog(warehouse, candidates),
+        lambda: add_to_catalog(warehouse, materialize(candidates)),
     )
     return catalog_with_origins(warehouse).drop("filepath")
 
@@ -69,7 +69,7 @@ def unusable_lines(parsed: DataFrame) -> DataFrame:
     reason = F.when(~F.col("well_formed"), "malformed_line").when(
         F.col("license").isNull(), "unlicensed_line"
     )
-    return _set_aside(parsed, reason, "line_no").dropna()
+    return _set_aside(parsed, reason, "line_no").dropna(subset="reason")
 
 
 def unusable_results(parsed: DataFrame) -> DataFrame:
@@ -83,10 +83,14 @@ def add_to_catalog(warehouse: Warehouse, candidates: DataFrame) -> None:
     """Append the first candidate by ``place`` of each photo that the catalog lacks.
 
     Origins are written first. After a stop between the writes, the same ids get theirs anew.
+    ``candidates`` is read more than once, so materialize first whatever is costly to compute.
     """
-    catalog, found = warehouse.maintained("photos", "photo_id"), materialize(candidates)
-    new = unseen_rows(catalog.near(found), found, ["photo_id"], ["place"])
-    numbered = assign_ids(new, ["place"], start=highest(catalog.newest(), "id") + 1)
+    catalog = warehouse.maintained("photos", "photo_id")
+    last_id = highest(catalog.newest(), "id")
+    # Key ranges cost two passes over the candidates, and an empty catalog has nothing to skip.
+    known = catalog.near(candidates) if last_id else catalog.read()
+    new = unseen_rows(known, candidates, ["photo_id"], ["place"])
+    numbered = assign_ids(new, ["place"], start=last_id + 1)
     _origins_table(warehouse).upsert(numbered)
     catalog.append(numbered)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shutterkeep.operators.attribution import build_manifest
 from shutterkeep.operators.batches import assign_batches, batch_of
+from shutterkeep.operators.catalog import DETAILS
 from shutterkeep.operators.downloads import DONE
 from shutterkeep.plans.catalog.intake import (
     add_to_catalog,
@@ -75,6 +76,8 @@ def sources_to_manifests(
         if not warehouse.has_stored(name):
             warehouse.maintained(name).replace(warehouse.given(name).limit(0))
     lines = parse_dump(read_lines(spark, dump_dir, line_end))
+    needed = ["file", "line_no", "well_formed", "photo_id", *DETAILS, "uploaded_at"]
+    lines = materialize(lines.select(*needed))
     located = lines.withColumn("line_no", F.struct("file", "line_no.split", "line_no.at"))
     warehouse.report("unusable_lines", unusable_lines(located))
     add_to_catalog(warehouse, dump_candidates(lines, F.col("line_no")))
