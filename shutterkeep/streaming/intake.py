sources_to_manifests: join only what the manifests need

Symptom: The join of catalog, origins, ledger and this run's file paths ran in full twice, for the manifests and again for the result.
Evidence: On the large input the manifest write read all 314,487 origins and shuffled the catalog to meet them, although no manifest names an origin. Both passes also joined file paths that were then dropped.
Fix: Build manifests from the catalog and the ledger's stored photos alone, and read statuses straight from the ledger.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 930 s, shuffle 1.39 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 167 -> 149 MB; at 6 GB of input CPU 3288 -> 2208 s, shuffle 15.26 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 21.27 -> 18.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 922 -> 1047 s, shuffle 1.39 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 167 -> 149 MB.

@@ -82,13 +82,19 @@ def sources_to_manifests(
     warehouse.report("unusable_lines", unusable_lines(located))
     add_to_catalog(warehouse, dump_candidates(lines, F.col("line_no")))
     stream_enqueue_pages(spark, data_dir, warehouse.root, files_per_batch=files_per_batch)
-    statuses = finish_due_downloads(warehouse, root).select("photo_id", "status")
+    finish_due_downloads(warehouse, root)
 
-    photos = build_manifest(catalog_with_origins(warehouse).join(statuses, "photo_id", "left"))
-    photos = photos.withColumns({"file": F.col("filepath"), "batch_id": batch_of()})
+    statuses = warehouse.read("downloads").select("photo_id", "status")
     stored = F.col("status") == DONE
-    batches = assign_batches(photos.where(stored))
-    write_batch_files(batches, f"{root}/manifests", [METADATA_FILE])
+    # Manifests name no origin, so only the result pays for that join.
+    items = _as_items(warehouse.read("photos").join(statuses.where(stored), "photo_id"))
+    write_batch_files(assign_batches(items), f"{root}/manifests", [METADATA_FILE])
+    photos = _as_items(catalog_with_origins(warehouse).join(statuses, "photo_id", "left"))
     described = ["id", "photo_id", "origin", "original_url", "creator", "title", "licenseurl"]
     placed = (F.when(stored, F.col(name)).alias(name) for name in ("batch_id", "item", "file"))
     return photos.select(*described, "status", *placed)
+
+
+def _as_items(photos: DataFrame) -> DataFrame:
+    """Add ``batch_id`` and the manifest's columns, in which ``file`` is the path in the store."""
+    return build_manifest(photos).withColumns({"file": F.col("filepath"), "batch_id": batch_of()})

@@ -86,6 +86,16 @@ def test_key_ranges_are_sought_only_once_the_catalog_has_rows(harvest):
     assert harvest.key_ranges.call_count == 1
 
 
+def test_only_the_result_reads_the_origins(harvest):
+    files = [file for rows in harvest.written for file in rows.inputFiles()]
+    assert not any("/photo_origins/" in file for file in files)
+
+
+def test_the_result_reads_just_catalog_origins_and_ledger(harvest):
+    tables = {Path(file).parents[1].name for file in harvest.photos.inputFiles()}
+    assert tables == {"photos", "photo_origins", "downloads"}
+
+
 def test_the_first_usable_row_of_each_photo_is_queued(harvest):
     assert rows_of(harvest.photos, "id", "photo_id", "origin", "title", "status", "item") == [
         (1, 9, "dump", "First", 0, "open-0002-9"),
