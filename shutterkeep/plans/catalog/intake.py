sources_to_manifests: append origins instead of merging them

Symptom: Reading the origins sorted and merged all of them by id, although an id repeats only after a stopped run.
Evidence: On ten times the large input, outside the tool, that sort was the job's largest task: 117 MB at first, and 134 MB once a task drew a few more rows.
Fix: Append the origins of new ids, and upsert only where a stop left ids behind. stream_enqueue_pages and enqueue_all_sources do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 930 s, shuffle 1.39 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 167 -> 149 MB; at 6 GB of input CPU 3288 -> 2208 s, shuffle 15.26 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 21.27 -> 18.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 922 -> 1047 s, shuffle 1.39 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 167 -> 149 MB.

@@ -91,7 +91,12 @@ def add_to_catalog(warehouse: Warehouse, candidates: DataFrame) -> None:
     known = catalog.near(candidates) if last_id else catalog.read()
     new = unseen_rows(known, candidates, ["photo_id"], ["place"])
     numbered = assign_ids(new, ["place"], start=last_id + 1)
-    _origins_table(warehouse).upsert(numbered)
+    # Every later read has to merge upserts by key, so only ids that a stop left behind get one.
+    origins = _origins_table(warehouse)
+    if origins.read().where(F.col("id") > last_id).isEmpty():
+        origins.append(numbered)
+    else:
+        origins.upsert(numbered)
     catalog.append(numbered)
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrameWriter
 from shutterkeep import streaming
 from shutterkeep.sources import stored
 from shutterkeep.sources.batch_files import batch_folder_of
+from shutterkeep.warehouse import Warehouse
 from tests.support import (
+    Stop,
     attempt,
     dump_line,
     entry,
@@ -20,6 +22,7 @@ from tests.support import (
     page,
     report_rows,
     rows_of,
+    stop_before_writing,
     url_of,
     write_tables,
 )
@@ -96,6 +99,25 @@ def test_the_result_reads_just_catalog_origins_and_ledger(harvest):
     assert tables == {"photos", "photo_origins", "downloads"}
 
 
+def test_the_origins_of_an_unbroken_run_need_no_merging(harvest, capsys):
+    harvest.photos.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_origins_that_a_stop_left_behind_are_replaced(spark, tables, tmp_path, out_dir):
+    data_dir, dump = tables(search_pages=[page(1, 1, [entry(5)])]), tmp_path / "dump.txt"
+    lines = [dump_line(n, url_of(n), {17: BY}) for n in (1, 2, 3)]
+    dump.write_text("\n".join(lines))
+    warehouse = Warehouse(spark, data_dir, f"{out_dir}/cold_start")
+    warehouse.publish("photos", warehouse.given("photos"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_before_writing(patch, "photos")
+        streaming.sources_to_manifests(spark, data_dir, out_dir, dump_dir=str(dump))
+    dump.write_text(lines[0])
+    photos = streaming.sources_to_manifests(spark, data_dir, out_dir, dump_dir=str(dump))
+    assert rows_of(photos, "id", "photo_id", "origin") == [(1, 1, "dump"), (2, 5, "search")]
+
+
 def test_the_first_usable_row_of_each_photo_is_queued(harvest):
     assert rows_of(harvest.photos, "id", "photo_id", "origin", "title", "status", "item") == [
         (1, 9, "dump", "First", 0, "open-0002-9"),
